@@ -15,8 +15,16 @@ directly to choose another.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsmart.operators import marts
+from newsmart import functions as fn
+from newsmart import schemas
+from newsmart.functions import UNKNOWN_CATEGORY
+from newsmart.operators import categorize as cat
+from newsmart.operators import dictionary, marts
+from newsmart.plans import load
+from newsmart.sources import fs
+from newsmart.sources.store import TableStore
 
 # Run instant of the daily refresh the reports are evaluated at.
 REPORT_AS_OF = "2024-04-01T00:30:00Z"
@@ -74,3 +82,166 @@ def weekday_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows of the source mart."""
     return marts.mart_preview(marts.category_to_source_stat(read_table(spark, tables_dir, "news"), REPORT_AS_OF))
+
+
+# ---------------------------------------------------------------- dictionary and categorisation
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_news")
+
+
+def _mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "category_mapping")
+
+
+def mapping_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A starting dictionary built from the (tag, category) pairs of the given dictionary."""
+    return dictionary.mapping_seed(_mapping(spark, tables_dir))
+
+
+def mapping_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary rows whose category is not pending."""
+    return dictionary.mapping_active(_mapping(spark, tables_dir))
+
+
+def mapping_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary rows that cannot take effect as written."""
+    return dictionary.mapping_audit(_mapping(spark, tables_dir))
+
+
+def tag_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw tag with its normalised form and key."""
+    return dictionary.tag_normalize(_raw(spark, tables_dir))
+
+
+def categorize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw item with the category of its first dictionary tag."""
+    return cat.categorize(_raw(spark, tables_dir), _mapping(spark, tables_dir))
+
+
+def route_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted raw items routed to news or the quarantine."""
+    return cat.route_news(cat.stage_items(_raw(spark, tables_dir), _mapping(spark, tables_dir)))
+
+
+def register_unknown_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending dictionary rows for the tags of wholly unmatched raw items."""
+    mapping = _mapping(spark, tables_dir)
+    categorized = cat.categorize(_raw(spark, tables_dir), mapping)
+    return dictionary.unknown_tags(categorized.where(F.col("canonical_category") == UNKNOWN_CATEGORY), mapping)
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New news rows from the raw layer: one per key absent from news."""
+    staged = cat.stage_items(_raw(spark, tables_dir), _mapping(spark, tables_dir))
+    new_rows = cat.insert_if_absent(cat.news_candidates(staged), read_table(spark, tables_dir, "news"))
+    return schemas.conform(new_rows, schemas.NEWS)
+
+
+def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw item with its key, acceptance and rejection reason."""
+    return cat.validate_rows(_raw(spark, tables_dir))
+
+
+def raw_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw items without exact repeats within a portion."""
+    return cat.raw_distinct(_raw(spark, tables_dir))
+
+
+def quarantine_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows that can be retried, with their tag lists."""
+    return cat.quarantine_decode(read_table(spark, tables_dir, "uncategorized_news"))
+
+
+def quarantine_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine keys already loaded into news."""
+    return cat.quarantine_resolved(read_table(spark, tables_dir, "uncategorized_news"), read_table(spark, tables_dir, "news"))
+
+
+def quarantine_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine without rows whose key is in news, published as a new snapshot."""
+    store = _work_store(spark, tables_dir, ["uncategorized_news"], "purge")
+    keys = read_table(spark, tables_dir, "news").select("news_hash")
+    store.replace("uncategorized_news", cat.quarantine_purge(store.read("uncategorized_news"), keys))
+    return store.read("uncategorized_news")
+
+
+# ---------------------------------------------------------------- keys, hosts and times
+
+
+def news_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business key of every raw item with a title and URL."""
+    raw = _raw(spark, tables_dir).where(F.col("Title").isNotNull() & F.col("Url").isNotNull())
+    return raw.select("portion", "Title", "Url", fn.news_hash("Title", "Url").alias("news_hash"))
+
+
+def url_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source host of every distinct news URL."""
+    urls = read_table(spark, tables_dir, "news").select("url").distinct()
+    return urls.select("url", fn.url_host("url").alias("source_id"))
+
+
+def timestamp_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw publication-time text with the instant it denotes."""
+    texts = _raw(spark, tables_dir).select("PublishedDateTime").where(F.col("PublishedDateTime").isNotNull()).distinct()
+    return texts.select("PublishedDateTime", fn.parse_timestamp("PublishedDateTime").alias("published_datetime"))
+
+
+def timestamp_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication times rendered as UTC ISO text and database text."""
+    news = read_table(spark, tables_dir, "news").where(F.col("published_datetime").isNotNull())
+    return news.select(
+        "news_hash",
+        fn.format_iso_utc("published_datetime").alias("iso_text"),
+        fn.format_db_text("published_datetime").alias("db_text"),
+    )
+
+
+# ---------------------------------------------------------------- loads
+
+
+def _work_store(spark: SparkSession, tables_dir: str, names: list[str], label: str) -> TableStore:
+    """A fresh store holding copies of the named tables; the given folder stays untouched."""
+    store = TableStore(spark, fs.fresh_dir(spark, label))
+    for name in names:
+        store.replace(name, read_table(spark, tables_dir, name))
+    return store
+
+
+def _loaded_store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
+    store = TableStore(spark, fs.fresh_dir(spark, label))
+    tables = {name: read_table(spark, tables_dir, name) for name in load.BASE_TABLES}
+    return load.start_store(store, tables)
+
+
+def prepare_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load unread raw portions; returns news after the load."""
+    store = _loaded_store(spark, tables_dir, "prepare")
+    load.prepare_news(store, _raw(spark, tables_dir))
+    return store.read("news")
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run statistics of one load of the unread portions."""
+    store = _loaded_store(spark, tables_dir, "load-counts")
+    return load.prepare_news(store, _raw(spark, tables_dir)).as_frame(spark)
+
+
+def recategorize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retry the quarantine against the dictionary; returns the quarantine after the retry."""
+    store = _loaded_store(spark, tables_dir, "recategorize")
+    load.recategorize(store)
+    return store.read("uncategorized_news")
+
+
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First full load of every raw portion into empty tables; returns news."""
+    store = TableStore(spark, fs.fresh_dir(spark, "initial-load"))
+    load.initial_load(store, _raw(spark, tables_dir), _mapping(spark, tables_dir))
+    return store.read("news")
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows a load would read: those of portions not yet marked loaded."""
+    return load.unread_portions(_raw(spark, tables_dir), read_table(spark, tables_dir, "portion_log"))

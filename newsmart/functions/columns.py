@@ -28,8 +28,22 @@ URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
-# RFC-822 date after the optional weekday: day, month, year, time, zone.
-RFC822_PATTERN = "d MMM yyyy HH:mm[:ss] [Z][z]"
+# RFC-822 date after the optional weekday: day, month, year, time, numeric zone.
+RFC822_PATTERN = "d MMM yyyy HH:mm[:ss] Z"
+
+# Fixed offsets of the RFC-822 zone names (they never follow daylight saving).
+RFC822_ZONES = {
+    "UT": "+0000",
+    "GMT": "+0000",
+    "EST": "-0500",
+    "EDT": "-0400",
+    "CST": "-0600",
+    "CDT": "-0500",
+    "MST": "-0700",
+    "MDT": "-0600",
+    "PST": "-0800",
+    "PDT": "-0700",
+}
 RFC822_SHAPE = (
     r"^(?:[A-Za-z]{3},\s*)?\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}(?::\d{2})? "
     r"(?:[+-]\d{4}|GMT|UT|[ECMP][SD]T)$"
@@ -86,7 +100,12 @@ def parse_timestamp(text: Column | str) -> Column:
     t = F.trim(_col(text))
     iso = F.when(t.rlike(ISO_INSTANT_SHAPE), F.try_to_timestamp(t, F.lit(ISO_INSTANT_PATTERN)))
     rfc_body = F.regexp_replace(t, r"^[A-Za-z]{3},\s*", "")
-    rfc = F.when(t.rlike(RFC822_SHAPE), F.try_to_timestamp(rfc_body, F.lit(RFC822_PATTERN)))
+    zones = F.create_map(*[F.lit(x) for kv in RFC822_ZONES.items() for x in kv])
+    zone_offset = F.try_element_at(zones, F.regexp_extract(rfc_body, r" ([A-Z]+)$", 1))
+    numeric = F.when(
+        zone_offset.isNotNull(), F.concat(F.regexp_replace(rfc_body, r" [A-Z]+$", ""), F.lit(" "), zone_offset)
+    ).otherwise(rfc_body)
+    rfc = F.when(t.rlike(RFC822_SHAPE), F.try_to_timestamp(numeric, F.lit(RFC822_PATTERN)))
     return F.coalesce(iso, rfc)
 
 
@@ -166,9 +185,8 @@ def tags_to_json(tags: Column | str) -> Column:
 def tags_from_json(text: Column | str) -> Column:
     """JSON text to a tag list; null unless the text is a JSON array of strings."""
     t = _col(text)
-    parsed = F.from_json(t, "array<string>", {"mode": "PERMISSIVE"})
-    # from_json also accepts a bare object as a one-element array; require '['.
-    return F.when(F.ltrim(t).startswith("["), parsed)
+    shape = F.schema_of_variant(F.try_parse_json(t))
+    return F.when(shape.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.from_json(t, "array<string>"))
 
 
 def portion_number(file_name: Column | str) -> Column:
