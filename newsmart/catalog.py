@@ -22,8 +22,8 @@ from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
 from newsmart.operators import dictionary, marts
-from newsmart.plans import load
-from newsmart.sources import fs
+from newsmart.plans import collect, load
+from newsmart.sources import feeds, fs, landing
 from newsmart.sources.store import TableStore
 
 # Run instant of the daily refresh the reports are evaluated at.
@@ -245,3 +245,81 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows a load would read: those of portions not yet marked loaded."""
     return load.unread_portions(_raw(spark, tables_dir), read_table(spark, tables_dir, "portion_log"))
+
+
+# ---------------------------------------------------------------- landing folder
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing folder's newest portion files, one row per line."""
+    return read_table(spark, tables_dir, "raw_lines")
+
+
+def _portion_bounds(lines: DataFrame) -> tuple[int | None, int | None]:
+    row = landing.portions_in(lines).agg(F.min("portion"), F.max("portion")).first()
+    return row[0], row[1]
+
+
+def raw_portion_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable lines of landing portions numbered at least the oldest one present."""
+    lines = _lines(spark, tables_dir)
+    low, _ = _portion_bounds(lines)
+    return landing.scan_portions(lines, min_portion=low if low is not None else 0)
+
+
+def raw_portion_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable lines of a chosen list of portions: the oldest and the newest present."""
+    lines = _lines(spark, tables_dir)
+    low, high = _portion_bounds(lines)
+    return landing.scan_portions(lines, portions=[p for p in {low, high} if p is not None])
+
+
+def raw_portion_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the newest raw portion's items again as the next portion number and read it back."""
+    raw = _raw(spark, tables_dir)
+    newest = raw.agg(F.max("portion")).first()[0]
+    batch = raw.where(F.col("portion") == F.lit(newest))
+    store = _work_store(spark, tables_dir, ["portion_log"], "landing")
+    landing_dir = fs.join(store.root, "landing")
+    number = landing.next_portion_number(
+        spark, landing_dir, store.read("portion_log"), raw, landing.portions_in(_lines(spark, tables_dir))
+    )
+    landing.write_portion(spark, batch, landing_dir, number)
+    store.append("portion_log", landing.landing_record(spark, number))
+    back = landing.scan_portions(landing.read_lines(spark, landing_dir), portions=[number])
+    return back.select(F.col("portion").cast("int").alias("portion"), "Categories", "Title", "Url", "PublishedDateTime")
+
+
+# ---------------------------------------------------------------- feeds
+
+
+def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entry of every fetched RSS or Atom document."""
+    return feeds.feed_items(read_table(spark, tables_dir, "feed_fetches"))
+
+
+def feed_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch attempts that yield no feed document, with the reason."""
+    return feeds.fetch_errors(read_table(spark, tables_dir, "feed_fetches"))
+
+
+def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: attempts, failures, last good fetch and entries per good document."""
+    return feeds.feed_health(read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "feed_fetches"))
+
+
+def collect_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the fetched documents as portion 0 of a new landing folder; returns the landed items."""
+    store = TableStore(spark, fs.fresh_dir(spark, "collect"))
+    landing_dir = fs.join(store.root, "landing")
+    run = collect.land_run(spark, read_table(spark, tables_dir, "feed_fetches"), landing_dir, store, portion=0)
+    back = landing.scan_portions(landing.read_lines(spark, landing_dir), portions=[run.portion])
+    return back.select(F.col("portion").cast("int").alias("portion"), "Categories", "Title", "Url", "PublishedDateTime")
+
+
+def feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download every feed of the feed list once; one row per attempt, failures included."""
+    listed = read_table(spark, tables_dir, "feeds")
+    return feeds.fetch_feeds(listed, partitions=8, timeout=10.0).select(
+        "feed_url", "fetched_at", "http_status", F.length("body").alias("body_chars"), "error"
+    )

@@ -44,6 +44,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(_fs(spark, src).rename(_path(spark, src), _path(spark, dst)))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run."""
+    _fs(spark, path).delete(_path(spark, path), True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file (a marker or a note), failing if it already exists."""
     fs = _fs(spark, path)
