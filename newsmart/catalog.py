@@ -14,6 +14,8 @@ directly to choose another.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from newsmart import functions as fn
 from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
-from newsmart.operators import dictionary, marts
+from newsmart.operators import audits, dictionary, marts, sketches, trends
 from newsmart.plans import collect, load
 from newsmart.sources import feeds, fs, landing
 from newsmart.sources.store import TableStore
@@ -323,3 +325,124 @@ def feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.fetch_feeds(listed, partitions=8, timeout=10.0).select(
         "feed_url", "fetched_at", "http_status", F.length("body").alias("body_chars"), "error"
     )
+
+
+# ---------------------------------------------------------------- trends
+
+# Reporting window of the anomaly report: the quarter the bundled tables cover.
+ANOMALY_WINDOW = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+
+
+def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "news")
+
+
+def category_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per category and UTC hour, with shares."""
+    return trends.category_hourly_profile(_news(spark, tables_dir))
+
+
+def category_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of each day's news."""
+    return trends.category_daily_share(_news(spark, tables_dir))
+
+
+def category_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling volume per category, gaps counted as zero."""
+    return trends.category_rolling_7day(_news(spark, tables_dir))
+
+
+def category_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily change of each category's count."""
+    return trends.category_day_over_day(_news(spark, tables_dir))
+
+
+def category_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank of categories by volume per day."""
+    return trends.category_daily_rank(_news(spark, tables_dir))
+
+
+def source_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per source host and day, with categories covered."""
+    return trends.source_daily_volume(_news(spark, tables_dir))
+
+
+def top_sources_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five biggest source hosts of each category."""
+    return trends.top_sources_per_category(_news(spark, tables_dir))
+
+
+def source_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source host: first and last publication, active days, volume."""
+    return trends.source_activity_span(_news(spark, tables_dir))
+
+
+def source_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days a source published far more or fewer news than usual in the quarter."""
+    return trends.source_anomaly_days(_news(spark, tables_dir), *ANOMALY_WINDOW)
+
+
+def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's daily news per category from the last four weeks."""
+    return trends.daily_volume_forecast(_news(spark, tables_dir), REPORT_AS_OF)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def news_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base-table rows whose key is not the hash of title and URL."""
+    return audits.news_key_audit(_news(spark, tables_dir), read_table(spark, tables_dir, "uncategorized_news"))
+
+
+def title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs stored in news under more than one row."""
+    return audits.title_changes(_news(spark, tables_dir))
+
+
+def refetch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each source re-serves stories across portions."""
+    return audits.refetch_duplicates(_raw(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: raw items landing late or before publication."""
+    return audits.late_arrival_report(_raw(spark, tables_dir), read_table(spark, tables_dir, "portion_log"))
+
+
+def pending_tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 unmapped tags that would release most quarantined items."""
+    return audits.pending_tag_frequency(read_table(spark, tables_dir, "uncategorized_news"), _mapping(spark, tables_dir))
+
+
+def tag_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each source's raw items the dictionary categorises."""
+    return audits.tag_match_coverage(_raw(spark, tables_dir), _mapping(spark, tables_dir))
+
+
+def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine size and state by publication month."""
+    return audits.quarantine_backlog(read_table(spark, tables_dir, "uncategorized_news"), _mapping(spark, tables_dir), _news(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_sources_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct source hosts per category."""
+    return sketches.approx_distinct_sources_per_category(_news(spark, tables_dir))
+
+
+def approx_daily_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily counts per category."""
+    return sketches.approx_daily_count_quantiles(_news(spark, tables_dir))
+
+
+def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags making up at least 1% of all raw tag occurrences."""
+    return sketches.approx_top_tags(_raw(spark, tables_dir))
+
+
+def approx_distinct_titles_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct titles per source host."""
+    return sketches.approx_distinct_titles_per_source(_raw(spark, tables_dir))

@@ -16,7 +16,7 @@ def _instant(v: dt.datetime) -> str:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
