@@ -23,7 +23,7 @@ from newsmart import functions as fn
 from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
-from newsmart.operators import audits, dictionary, marts, sketches, trends
+from newsmart.operators import audits, dictionary, graph, marts, sketches, suggest, trends
 from newsmart.plans import collect, load
 from newsmart.sources import feeds, fs, landing
 from newsmart.sources.store import TableStore
@@ -446,3 +446,44 @@ def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_titles_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct titles per source host."""
     return sketches.approx_distinct_titles_per_source(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- graphs and learning
+
+
+def tag_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag pairs that occur together on at least two raw items."""
+    return graph.tag_pair_counts(_raw(spark, tables_dir))
+
+
+def tag_category_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested categories for unmapped tags from the tag co-occurrence graph."""
+    fs.work_root(spark)
+    pairs = graph.tag_pair_counts(_raw(spark, tables_dir)).checkpoint()
+    return graph.tag_category_propagation(pairs, _mapping(spark, tables_dir))
+
+
+def story_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News rows that report one story, grouped transitively."""
+    fs.work_root(spark)
+    return graph.story_clusters(_news(spark, tables_dir))
+
+
+def quarantine_category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned category suggestion for every quarantined item.
+
+    The hold-out accuracy and the majority-class share are written to the
+    ``suggest_quality`` table of the session store and logged.
+    """
+    model = suggest.train(_news(spark, tables_dir))
+    quality = spark.createDataFrame(
+        [(model.holdout_rows, model.holdout_accuracy, model.baseline_share)],
+        "holdout_rows long, holdout_accuracy double, baseline_share double",
+    )
+    from newsmart.plans import refresh
+
+    refresh.default_store(spark).replace("suggest_quality", quality)
+    spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("newsmart").warn(
+        f"quarantine_category_suggest: hold-out accuracy {model.holdout_accuracy:.4f}, majority share {model.baseline_share:.4f}"
+    )
+    return suggest.suggest(model, read_table(spark, tables_dir, "uncategorized_news"))
