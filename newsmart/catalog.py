@@ -24,7 +24,8 @@ from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
 from newsmart.operators import audits, dictionary, graph, marts, sketches, suggest, trends
-from newsmart.plans import collect, load
+from newsmart.plans import collect, daily, export, load, refresh
+from newsmart.streaming import counts, ingest
 from newsmart.sources import feeds, fs, landing
 from newsmart.sources.store import TableStore
 
@@ -487,3 +488,76 @@ def quarantine_category_suggest(spark: SparkSession, tables_dir: str) -> DataFra
         f"quarantine_category_suggest: hold-out accuracy {model.holdout_accuracy:.4f}, majority share {model.baseline_share:.4f}"
     )
     return suggest.suggest(model, read_table(spark, tables_dir, "uncategorized_news"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder read as a file stream."""
+    schema = read_table(spark, tables_dir, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def stream_raw_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every landing line, classified as the lines arrive."""
+    root = fs.fresh_dir(spark, "line-validation")
+    query = ingest.start_line_validation(
+        table_stream(spark, tables_dir, "raw_lines"),
+        output_dir=fs.join(root, "status"),
+        quarantine_dir=fs.join(root, "quarantine"),
+        checkpoint_dir=fs.join(root, "checkpoint"),
+    )
+    query.awaitTermination()
+    return spark.read.parquet(fs.join(root, "status")).select("file_name", "line_no", "status", "reason")
+
+
+def stream_category_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per category and day, kept by a stateful stream over news."""
+    store = TableStore(spark, fs.fresh_dir(spark, "stream-day-counts"))
+    aggregate = counts.category_day_counts(table_stream(spark, tables_dir, "news"))
+    counts.start_publishing(aggregate, store, "category_daily_count", fs.join(store.root, "_checkpoint")).awaitTermination()
+    return store.read("category_daily_count")
+
+
+def stream_source_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source host: latest publication and volume, kept by a stateful stream over news."""
+    store = TableStore(spark, fs.fresh_dir(spark, "stream-last-seen"))
+    aggregate = counts.source_last_seen(table_stream(spark, tables_dir, "news"))
+    counts.start_publishing(aggregate, store, "source_last_seen", fs.join(store.root, "_checkpoint")).awaitTermination()
+    return store.read("source_last_seen")
+
+
+# ---------------------------------------------------------------- composed runs
+
+
+def refresh_marts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the three marts from one scan of news; returns each mart's row count."""
+    store = TableStore(spark, fs.fresh_dir(spark, "marts"))
+    published = refresh.refresh_marts(_news(spark, tables_dir), REPORT_AS_OF, store)
+    rows = [(name, df.count()) for name, df in published.items()]
+    return spark.createDataFrame(rows, "mart string, rows long")
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sequence over copies of the tables; returns what each step did.
+
+    The given fetch log stands for today's download, the raw layer is
+    ``raw_news`` plus the landing lines of ``raw_lines``.
+    """
+    store = _loaded_store(spark, tables_dir, "daily")
+    landing_dir = fs.join(store.root, "landing")
+    earlier = landing.scan_portions(_lines(spark, tables_dir), min_portion=0).select(
+        F.col("portion").cast("int").alias("portion"), "Categories", "Title", "Url", "PublishedDateTime"
+    )
+    raw_layer = schemas.conform(_raw(spark, tables_dir), schemas.RAW_NEWS).unionByName(schemas.conform(earlier, schemas.RAW_NEWS))
+    return daily.daily_refresh(
+        spark, store, landing_dir, raw_layer, REPORT_AS_OF, fetches=read_table(spark, tables_dir, "feed_fetches")
+    )
+
+
+def news_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export news partitioned by day and category, and read the export back."""
+    store = TableStore(spark, fs.fresh_dir(spark, "export"))
+    export.export_news(_news(spark, tables_dir), store)
+    return export.read_export(store)

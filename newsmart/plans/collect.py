@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from newsmart import schemas
 from newsmart.sources import feeds as feed_source
@@ -53,6 +54,7 @@ def collect_feeds(spark: SparkSession, feed_list: DataFrame, landing_dir: str, s
     start = store.read("feed_fetches", feed_source.FETCH_LOG).agg(F.max("fetch_id")).first()[0] or 0
     numbered = fetched.withColumn("fetch_id", F.monotonically_increasing_id() + F.lit(int(start) + 1))
     run_id = dt.datetime.now(dt.timezone.utc)
-    store.append("feed_fetches", schemas.conform(numbered.withColumn("run_at", F.lit(run_id)), feed_source.FETCH_LOG.add("run_at", "timestamp")))
+    logged = StructType(feed_source.FETCH_LOG.fields + [StructField("run_at", TimestampType(), False)])
+    store.append("feed_fetches", schemas.conform(numbered.withColumn("run_at", F.lit(run_id)), logged))
     run = store.read("feed_fetches").where(F.col("run_at") == F.lit(run_id))
     return land_run(spark, run, landing_dir, store)

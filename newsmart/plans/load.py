@@ -118,10 +118,25 @@ def mark_loaded(store: TableStore, portions: DataFrame, now: dt.datetime) -> Non
     store.replace("portion_log", schemas.conform(merged, schemas.PORTION_LOG))
 
 
+def load_batch(store: TableStore, raw: DataFrame, now: dt.datetime | None = None) -> LoadRun:
+    """Load a batch of raw items (portion plus the four raw fields) into the base tables.
+
+    Steps run in a fixed order, each idempotent: news first, then the
+    quarantine, then pending tags, and the load record last.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc)
+    mapping = store.read("category_mapping", schemas.CATEGORY_MAPPING)
+    staged = cat.stage_items(raw, mapping).checkpoint(eager=True)
+    return _load_staged(store, staged, now)
+
+
 def prepare_news(store: TableStore, raw: DataFrame, now: dt.datetime | None = None) -> LoadRun:
-    """Load unread portions of ``raw`` into the store's base tables."""
+    """Load the portions of ``raw`` that the store's load record does not mark as loaded."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    staged = stage_unread(store, raw)
+    return _load_staged(store, stage_unread(store, raw), now)
+
+
+def _load_staged(store: TableStore, staged: DataFrame, now: dt.datetime) -> LoadRun:
     unmatched = staged.where(F.col("canonical_category") == UNKNOWN_CATEGORY)
     summary = staged.agg(
         F.countDistinct("portion").alias("portions_read"),
