@@ -142,3 +142,13 @@ def test_tags_to_json_round_trip(spark):
     df = spark.createDataFrame([(tags,)], "t array<string>")
     back = df.select(fn.tags_from_json(fn.tags_to_json("t")).alias("r")).first()["r"]
     assert list(back) == tags
+
+
+def test_jdbc_key_ranges_cover_the_key_space():
+    from newsmart.sources.jdbc import key_range_predicates
+
+    assert key_range_predicates("k", 1) == ["1 = 1"]
+    four = key_range_predicates("k", 4)
+    assert four[0] == "k < '4'" and four[-1] == "k >= 'c'" and len(four) == 4
+    many = key_range_predicates("k", 32)
+    assert len(many) == 32 and many[0] == "k < '08'" and many[-1] == "k >= 'f8'"
