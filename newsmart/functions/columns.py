@@ -97,7 +97,7 @@ def parse_timestamp(text: Column | str) -> Column:
     weekday and with a numeric offset, GMT, UT or a North-American zone code.
     The shape is checked first, so nothing is read leniently.
     """
-    t = F.trim(_col(text))
+    t = _col(text)
     iso = F.when(t.rlike(ISO_INSTANT_SHAPE), F.try_to_timestamp(t, F.lit(ISO_INSTANT_PATTERN)))
     rfc_body = F.regexp_replace(t, r"^[A-Za-z]{3},\s*", "")
     zones = F.create_map(*[F.lit(x) for kv in RFC822_ZONES.items() for x in kv])
