@@ -165,8 +165,20 @@ def quarantine_candidates(staged: DataFrame) -> DataFrame:
     return first.select("news_hash", "title", "url", "published_datetime", F.col("tags_json").alias("categories"))
 
 
-def insert_if_absent(candidates: DataFrame, target: DataFrame, key: str = "news_hash") -> DataFrame:
+# Most candidate keys probed against the target through a broadcast. A daily
+# batch is small next to the fact table: probing the target with the batch's
+# keys reads only its key column and never shuffles it. Larger batches use a
+# shuffled anti-join.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def insert_if_absent(candidates: DataFrame, target: DataFrame, key: str = "news_hash",
+                     broadcast_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
     """Candidate rows whose key is not in the target table (keys compare exactly)."""
+    keys = candidates.select(key)
+    if keys.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        present = target.select(key).join(F.broadcast(keys), key, "left_semi")
+        return candidates.join(present, key, "left_anti")
     return candidates.join(target.select(key), key, "left_anti")
 
 
