@@ -1,0 +1,29 @@
+"""The size-gated fast paths and their fallbacks must agree exactly."""
+
+import os
+
+from frames import diff
+
+from newsmart.operators import categorize as cat
+
+
+def test_dictionary_join_path_equals_inline_map(spark, data_dir, monkeypatch):
+    sf = os.path.join(data_dir, "odd")
+    raw = spark.read.parquet(os.path.join(sf, "raw_news.parquet"))
+    mapping = spark.read.parquet(os.path.join(sf, "category_mapping.parquet"))
+    inline = cat.categorize(raw, mapping).toPandas()
+    monkeypatch.setattr(cat, "INLINE_DICTIONARY_LIMIT", 0)
+    joined = cat.categorize(raw, mapping).toPandas()
+    assert diff(joined, inline) is None
+
+
+def test_shuffled_anti_join_equals_broadcast_probe(spark, data_dir):
+    sf = os.path.join(data_dir, "odd")
+    raw = spark.read.parquet(os.path.join(sf, "raw_news.parquet"))
+    mapping = spark.read.parquet(os.path.join(sf, "category_mapping.parquet"))
+    news = spark.read.parquet(os.path.join(sf, "news.parquet"))
+    candidates = cat.news_candidates(cat.stage_items(raw, mapping))
+    probed = cat.insert_if_absent(candidates, news).toPandas()
+    shuffled = cat.insert_if_absent(candidates, news, broadcast_limit=0).toPandas()
+    assert diff(probed, shuffled) is None
+    assert not set(probed.news_hash) & set(news.toPandas().news_hash)
