@@ -127,9 +127,10 @@ def source_anomaly_days(news: DataFrame, start: dt.date, end: dt.date, threshold
     """Days on which a source published far more or fewer news than usual.
 
     Every calendar day from ``start`` to ``end`` counts (zero where none).
-    Mean and population standard deviation come from per-source sums, so
-    days without news need no rows; zero days are only listed for sources
-    whose mean lies more than ``threshold`` deviations above zero.
+    Mean and population standard deviation come from the days with news,
+    with the days without news added analytically, so they need no rows;
+    zero days are only listed for sources whose mean lies more than
+    ``threshold`` deviations above zero.
     """
     n_days = (end - start).days + 1
     day = utc_date("published_datetime")
@@ -137,13 +138,18 @@ def source_anomaly_days(news: DataFrame, start: dt.date, end: dt.date, threshold
         F.col("source_id").isNotNull() & (F.col("published_date") >= F.lit(start)) & (F.col("published_date") <= F.lit(end))
     )
     daily = in_range.groupBy("source_id", "published_date").agg(F.count(F.lit(1)).alias("news_qty"))
-    moments = daily.groupBy("source_id").agg(
-        F.sum("news_qty").alias("s1"), F.sum(F.col("news_qty") * F.col("news_qty")).alias("s2")
+    means = daily.groupBy("source_id").agg(
+        (F.sum("news_qty") / F.lit(n_days)).alias("mean"), F.count(F.lit(1)).alias("active")
     )
-    stats = moments.select(
+    # Two-pass variance: squared deviations of the active days, plus the
+    # days without news, each contributing mean squared.
+    deviations = daily.join(means, "source_id").groupBy("source_id", "mean", "active").agg(
+        F.sum(F.pow(F.col("news_qty") - F.col("mean"), 2)).alias("ss")
+    )
+    stats = deviations.select(
         "source_id",
-        (F.col("s1") / F.lit(n_days)).alias("mean"),
-        F.sqrt(F.greatest(F.col("s2") / F.lit(n_days) - F.pow(F.col("s1") / F.lit(n_days), 2), F.lit(0.0))).alias("sd"),
+        "mean",
+        F.sqrt((F.col("ss") + (F.lit(n_days) - F.col("active")) * F.pow(F.col("mean"), 2)) / F.lit(n_days)).alias("sd"),
     ).where(F.col("sd") > 0)
     busy = daily.join(stats, "source_id")
     quiet_sources = stats.where(F.col("mean") > F.lit(threshold) * F.col("sd"))
