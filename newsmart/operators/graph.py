@@ -21,15 +21,17 @@ from newsmart.operators.dictionary import mapping_active
 
 
 def item_tag_sets(raw: DataFrame) -> DataFrame:
-    """Each item (distinct title and URL) with the sorted set of its lower-cased tags."""
+    """Each item (distinct title and URL) with the sorted set of its lower-cased tags.
+
+    ``collect_set`` de-duplicates on every task before the shuffle, so a story
+    re-served many times ships one small set per task.
+    """
     tags = (
         raw.where(F.col("Title").isNotNull() & F.col("Url").isNotNull())
         .select("Title", "Url", F.explode("Categories").alias("tag"))
         .where(F.col("tag").isNotNull())
-        .select("Title", "Url", normalize_tag("tag").alias("tag"))
-        .distinct()
     )
-    return tags.groupBy("Title", "Url").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    return tags.groupBy("Title", "Url").agg(F.array_sort(F.collect_set(normalize_tag("tag"))).alias("tags"))
 
 
 def tag_pair_counts(raw: DataFrame, min_items: int = 2) -> DataFrame:

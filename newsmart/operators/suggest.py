@@ -2,7 +2,8 @@
 
 A multinomial naive Bayes model over hashed word counts of the title and
 the URL (host and path words carry the section, such as ``/sport/``) is
-trained with Spark ML on ``news``. Training is one distributed aggregation
+trained with Spark ML on ``news``; the baseline it must beat is the share of
+the most frequent category on the hold-out. Training is one distributed aggregation
 per class; scoring is a narrow map over the quarantine.
 """
 
@@ -12,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark import StorageLevel
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -40,28 +42,35 @@ def is_holdout(key: str = "news_hash"):
 
 
 def train(news: DataFrame, smoothing: float = 0.5) -> SuggestModel:
-    """Fit on news outside the hold-out and measure accuracy on the hold-out."""
-    labelled = _text(news.select("news_hash", "title", "url", "canonical_category"))
-    training = labelled.where(~is_holdout())
-    holdout = labelled.where(is_holdout())
-    pipeline = Pipeline(
+    """Fit on news outside the hold-out and measure accuracy on the hold-out.
+
+    The feature stages are fitted once on the training rows; the featurised
+    rows are kept in executor memory for the classifier and the evaluation.
+    """
+    labelled = _text(news.select("news_hash", "title", "url", "canonical_category")).withColumn("_holdout", is_holdout())
+    training = labelled.where(~F.col("_holdout"))
+    features = Pipeline(
         stages=[
             StringIndexer(inputCol="canonical_category", outputCol="label", handleInvalid="keep"),
             RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=FEATURES),
-            IDF(inputCol="tf", outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES),
         ]
-    )
-    model = pipeline.fit(training)
-    scored = model.transform(holdout)
-    stats = scored.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("hits")).first()
-    majority = training.groupBy("canonical_category").count().agg(F.max("count")).first()[0] or 0
-    base = holdout.groupBy("canonical_category").count().agg(F.max("count")).first()[0] or 0
-    n = stats["n"] or 0
-    accuracy = (stats["hits"] or 0) / n if n else 0.0
-    baseline = base / n if n else (majority and 1.0)
-    return SuggestModel(model, float(accuracy), float(baseline), int(n))
+    ).fit(training)
+    featurized = features.transform(labelled).select("label", "features", "_holdout").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classifier = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial").fit(
+            featurized.where(~F.col("_holdout"))
+        )
+        scored = classifier.transform(featurized.where(F.col("_holdout")))
+        per_label = scored.groupBy("label").agg(
+            F.count(F.lit(1)).alias("n"), F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("hits")
+        ).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"), F.max("n").alias("largest")).first()
+    finally:
+        featurized.unpersist()
+    n = per_label["n"] or 0
+    accuracy = (per_label["hits"] or 0) / n if n else 0.0
+    baseline = (per_label["largest"] or 0) / n if n else 0.0
+    return SuggestModel(PipelineModel(stages=features.stages + [classifier]), float(accuracy), float(baseline), int(n))
 
 
 def suggest(model: SuggestModel, quarantine: DataFrame) -> DataFrame:
