@@ -47,3 +47,17 @@ def test_hot_source_marts_and_clusters(spark):
     assert len(clusters) == 1000 and clusters.cluster_size.eq(1000).all() and clusters.cluster_id.nunique() == 1
     top = trends.top_sources_per_category(news).toPandas()
     assert set(top[top["rank"] == 1].source_id) == {"hot.example"}
+
+
+def test_salted_story_clusters_equal_unsalted(spark):
+    rows = []
+    for i in range(2000):
+        url = "https://hot.example/same" if i % 3 == 0 else f"https://s.example/{i // 2}"
+        rows.append((f"h{i:05d}", f"title {i % 50}", url, dt.datetime(2024, 1, 1 + i % 5, 10, tzinfo=UTC), "c"))
+    news = spark.createDataFrame(rows, "news_hash string, title string, url string, published_datetime timestamp, canonical_category string")
+    plain = graph.story_clusters(news).toPandas()
+    salted = graph.story_clusters(news, hot_rows=10).toPandas()
+    from frames import diff
+
+    assert len(plain) > 0
+    assert diff(salted, plain) is None
