@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmart.functions import UNKNOWN_CATEGORY, news_hash, normalize_tag, parse_timestamp, tags_from_json, url_host, utc_month
 from newsmart.operators.categorize import categorize
 from newsmart.operators.dictionary import mapping_active
+from newsmart.operators.joins import broadcast_if_small
 
 
 def news_key_audit(news: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def late_arrival_report(raw: DataFrame, portion_log: DataFrame) -> DataFrame:
         F.col("ts").isNotNull()
     )
     lag_seconds = (F.unix_micros("landed_at") - F.unix_micros("ts")) / F.lit(1_000_000)
-    joined = dated.join(landed, "portion").withColumn("lag", lag_seconds)
+    joined = dated.join(broadcast_if_small(landed), "portion").withColumn("lag", lag_seconds)
     return joined.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("dated_rows"),
         F.count_if(F.col("lag") > 24 * 3600).alias("late_rows"),
@@ -70,15 +71,13 @@ def pending_tag_frequency(quarantine: DataFrame, mapping: DataFrame, top: int =
         .where(F.col("tag").isNotNull())
     )
     active = mapping_active(mapping).select(F.col("raw_category").alias("tag")).distinct()
-    counted = tags.join(active, "tag", "left_anti").groupBy("tag").agg(F.count(F.lit(1)).alias("items"))
+    counted = tags.join(broadcast_if_small(active), "tag", "left_anti").groupBy("tag").agg(F.count(F.lit(1)).alias("items"))
     leaders = counted.orderBy(F.col("items").desc(), F.col("tag").asc()).limit(top)
     known = mapping.select(F.col("raw_category").alias("tag")).distinct().withColumn("in_dictionary", F.lit(True))
     ranked = leaders.join(known, "tag", "left").select(
         "tag", "items", F.coalesce("in_dictionary", F.lit(False)).alias("in_dictionary")
     )
     # At most ``top`` rows remain, so numbering them in one window is cheap.
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("items").desc(), F.col("tag").asc())
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "tag", "items", "in_dictionary")
 

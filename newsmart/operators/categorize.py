@@ -23,6 +23,7 @@ from newsmart.functions import (
     text_length,
 )
 from newsmart.operators.dictionary import lookup_pairs
+from newsmart.operators.joins import broadcast_if_small
 
 # Largest active dictionary inlined into the plan as a map literal. Larger
 # dictionaries are looked up with a join of the exploded tags instead.
@@ -59,7 +60,7 @@ def _categorize_by_join(items: DataFrame, pairs: DataFrame, tags_col: str, out_c
     with_id = items.withColumn("_item_id", F.monotonically_increasing_id())
     exploded = with_id.select("_item_id", F.posexplode(tags_col).alias("_pos", "_tag")).where(F.col("_tag").isNotNull())
     matched = (
-        exploded.join(pairs, normalize_tag("_tag") == F.col("raw_category"))
+        exploded.join(broadcast_if_small(pairs), normalize_tag("_tag") == F.col("raw_category"))
         .groupBy("_item_id")
         .agg(F.min_by("canonical_category", "_pos").alias("_first"))
     )

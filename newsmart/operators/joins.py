@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit under which a per-key side table (load record, dictionary) is
+# broadcast. Beyond it the join shuffles, and adaptive execution handles skew.
+SMALL_SIDE_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has no more than ``rows`` rows (reads at most rows + 1)."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def broadcast_if_small(df: DataFrame, rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``rows`` rows, else unchanged."""
+    return F.broadcast(df) if has_at_most(df, rows) else df

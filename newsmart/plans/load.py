@@ -28,6 +28,7 @@ from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY, tags_to_json
 from newsmart.operators import categorize as cat
 from newsmart.operators import dictionary
+from newsmart.operators.joins import broadcast_if_small
 from newsmart.sources.store import TableStore
 
 BASE_TABLES = ["news", "uncategorized_news", "category_mapping", "portion_log"]
@@ -58,7 +59,9 @@ class LoadRun:
 def unread_portions(raw: DataFrame, portion_log: DataFrame) -> DataFrame:
     """Raw rows whose portion has no load time in the record (absent counts as unread)."""
     loaded = portion_log.where(F.col("loaded_at").isNotNull()).select(F.col("portion").cast("int").alias("portion"))
-    return raw.join(loaded, "portion", "left_anti")
+    # One row per fetch run: broadcast it, so a portion holding a large share
+    # of the raw rows never lands on one task.
+    return raw.join(broadcast_if_small(loaded), "portion", "left_anti")
 
 
 def read_state(store: TableStore) -> dict[str, DataFrame]:
