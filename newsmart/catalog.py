@@ -42,22 +42,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def category_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: total, mean per active day, busiest day and previous-day count."""
-    from newsmart.plans import refresh
-
     return refresh.publish_mart(spark, "category_stat", marts.category_stat(read_table(spark, tables_dir, "news"), REPORT_AS_OF))
 
 
 def days_to_category_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News per category and weekday."""
-    from newsmart.plans import refresh
-
     return refresh.publish_mart(spark, "days_to_category_stat", marts.days_to_category_stat(read_table(spark, tables_dir, "news")))
 
 
 def category_to_source_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous-day and all-time news per source host and category."""
-    from newsmart.plans import refresh
-
     mart = marts.category_to_source_stat(read_table(spark, tables_dir, "news"), REPORT_AS_OF)
     return refresh.publish_mart(spark, "category_to_source_stat", mart)
 
@@ -129,10 +123,18 @@ def route_news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_unknown_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pending dictionary rows for the tags of wholly unmatched raw items."""
-    mapping = _mapping(spark, tables_dir)
+    """Pending dictionary rows for the tags of wholly unmatched raw items.
+
+    The rows are appended to a copy of the dictionary; existing rows never change.
+    """
+    store = _work_store(spark, tables_dir, ["category_mapping"], "register-tags")
+    mapping = store.read("category_mapping")
     categorized = cat.categorize(_raw(spark, tables_dir), mapping)
-    return dictionary.unknown_tags(categorized.where(F.col("canonical_category") == UNKNOWN_CATEGORY), mapping)
+    new_rows = dictionary.unknown_tags(categorized.where(F.col("canonical_category") == UNKNOWN_CATEGORY), mapping)
+    store.replace("registered_tags", new_rows)
+    registered = store.read("registered_tags")
+    store.append("category_mapping", dictionary.new_keys_only(registered, mapping))
+    return registered
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,10 +266,16 @@ def _portion_bounds(lines: DataFrame) -> tuple[int | None, int | None]:
 
 
 def raw_portion_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readable lines of landing portions numbered at least the oldest one present."""
+    """Readable lines of landing portions numbered at least the oldest one present.
+
+    Malformed lines are reported in the session store's ``malformed_lines``
+    table, with their file and line number.
+    """
     lines = _lines(spark, tables_dir)
     low, _ = _portion_bounds(lines)
-    return landing.scan_portions(lines, min_portion=low if low is not None else 0)
+    low = low if low is not None else 0
+    refresh.default_store(spark).replace("malformed_lines", landing.malformed_lines(lines, min_portion=low))
+    return landing.scan_portions(lines, min_portion=low)
 
 
 def raw_portion_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,8 +489,6 @@ def quarantine_category_suggest(spark: SparkSession, tables_dir: str) -> DataFra
         [(model.holdout_rows, model.holdout_accuracy, model.baseline_share)],
         "holdout_rows long, holdout_accuracy double, baseline_share double",
     )
-    from newsmart.plans import refresh
-
     refresh.default_store(spark).replace("suggest_quality", quality)
     spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("newsmart").warn(
         f"quarantine_category_suggest: hold-out accuracy {model.holdout_accuracy:.4f}, majority share {model.baseline_share:.4f}"
