@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsmart import schemas
 from newsmart.plans import collect, load, refresh
@@ -32,7 +33,10 @@ def daily_refresh(
 
     ``fetches`` is an already downloaded fetch run; without it the feeds of
     ``feed_list`` are downloaded. ``raw_layer`` holds the raw items of earlier
-    portions; the new portion is read back from the landing folder.
+    portions; landed portions not yet loaded (today's and any left by a run
+    that stopped) are read back from the landing folder. The load record's
+    portion numbers are a short list of fetch runs, read on the driver to
+    choose the files.
     """
     log = store.read("portion_log", schemas.PORTION_LOG)
     portion = landing.next_portion_number(spark, landing_dir, log, raw_layer)
@@ -40,7 +44,11 @@ def daily_refresh(
         run = collect.land_run(spark, fetches, landing_dir, store, portion=portion)
     else:
         run = collect.collect_feeds(spark, feed_list, landing_dir, store)
-    landed = landing.scan_portions(landing.read_lines(spark, landing_dir), portions=[run.portion]).select(
+    # Every landed portion the load record does not mark as loaded, including
+    # any landed by an earlier run that stopped before its load.
+    loaded = {r[0] for r in store.read("portion_log", schemas.PORTION_LOG).where(F.col("loaded_at").isNotNull()).select("portion").collect()}
+    unread = sorted(set(landing.portion_files(spark, landing_dir).values()) - loaded)
+    landed = landing.scan_portions(landing.read_lines(spark, landing_dir, portions=unread)).select(
         "portion", "Categories", "Title", "Url", "PublishedDateTime"
     )
     raw = schemas.conform(raw_layer, schemas.RAW_NEWS).unionByName(schemas.conform(landed, schemas.RAW_NEWS))
