@@ -12,6 +12,7 @@ def _one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+# Made-up URLs; the user info in them is not a real credential.
 @pytest.mark.parametrize(
     "url,host",
     [
