@@ -567,3 +567,59 @@ def news_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, fs.fresh_dir(spark, "export"))
     export.export_news(_news(spark, tables_dir), store)
     return export.read_export(store)
+
+
+# ---------------------------------------------------------------- mart building blocks
+
+
+def category_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time news per category."""
+    return marts.category_total(_news(spark, tables_dir))
+
+
+def category_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean news per active day and category."""
+    return marts.category_daily_average(_news(spark, tables_dir))
+
+
+def category_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per category on the day before the run date."""
+    return marts.category_last_day(_news(spark, tables_dir), REPORT_AS_OF)
+
+
+def category_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's busiest day."""
+    return marts.category_peak_day(_news(spark, tables_dir))
+
+
+def category_weekday_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per category and weekday."""
+    return marts.category_weekday_count(_news(spark, tables_dir))
+
+
+def source_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time news per source host and category."""
+    return marts.source_total(_news(spark, tables_dir))
+
+
+def source_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per source host and category on the day before the run date."""
+    return marts.source_last_day(_news(spark, tables_dir), REPORT_AS_OF)
+
+
+def category_metrics_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category mart assembled from four separately computed metrics."""
+    return marts.category_stat_by_joins(_news(spark, tables_dir), REPORT_AS_OF)
+
+
+def source_metrics_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source mart assembled from last-day and all-time counts."""
+    return marts.category_to_source_stat_by_joins(_news(spark, tables_dir), REPORT_AS_OF)
+
+
+def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The base tables of a store exposed to SQL by name, queried with ``spark.sql``."""
+    store = _loaded_store(spark, tables_dir, "views")
+    names = store.register_views(["news", "uncategorized_news", "category_mapping", "portion_log"])
+    union = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in names)
+    return spark.sql(union)

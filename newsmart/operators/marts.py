@@ -131,6 +131,66 @@ def mart_preview(source_mart: DataFrame, rows: int = 20) -> DataFrame:
     ).limit(rows)
 
 
+
+# ---- Separately computed metrics, and the join form that lines them up.
+# The single-scan marts above are what refreshes use; these building blocks
+# serve reports that need one metric, and cross-check the marts.
+
+
+def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace missing counts (after an outer join) with 0."""
+    return df.na.fill(0, columns)
+
+
+def category_total(news: DataFrame) -> DataFrame:
+    """All-time news per category."""
+    return news.groupBy("canonical_category").agg(F.count(F.lit(1)).alias("news_total"))
+
+
+def category_daily_average(news_or_daily: DataFrame) -> DataFrame:
+    """Mean daily count per category over the days that have news (null times form one day)."""
+    daily = news_or_daily if "published_date" in news_or_daily.columns else category_daily_count(news_or_daily)
+    return daily.groupBy("canonical_category").agg(F.avg("news_qty").alias("news_average_per_day"))
+
+
+def category_last_day(news: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """News per category on the last day; categories without any have no row."""
+    return last_day_filter(news, as_of).groupBy("canonical_category").agg(F.count(F.lit(1)).alias("news_total_last_day"))
+
+
+def category_peak_day(news_or_daily: DataFrame) -> DataFrame:
+    """Each category's busiest day: most news, then dated before undated, then earliest.
+
+    The window runs over daily counts (a few hundred rows per category).
+    """
+    daily = news_or_daily if "published_date" in news_or_daily.columns else category_daily_count(news_or_daily)
+    order = Window.partitionBy("canonical_category").orderBy(
+        F.col("news_qty").desc(), F.col("published_date").asc_nulls_last()
+    )
+    top = daily.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    return top.select("canonical_category", F.col("published_date").alias("max_news_day"))
+
+
+def category_weekday_count(news: DataFrame) -> DataFrame:
+    """News per category and weekday name (null times give a null weekday)."""
+    day = weekday_name(utc_date("published_datetime"))
+    return news.groupBy("canonical_category", day.alias("day_of_week")).agg(F.count(F.lit(1)).alias("news_quantity"))
+
+
+def source_total(news: DataFrame) -> DataFrame:
+    """All-time news per (source host, category)."""
+    return news.groupBy(url_host("url").alias("source_id"), "canonical_category").agg(F.count(F.lit(1)).alias("news_total"))
+
+
+def source_last_day(news: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """Last-day news per (source host, category); pairs without any have no row."""
+    return (
+        last_day_filter(news, as_of)
+        .groupBy(url_host("url").alias("source_id"), "canonical_category")
+        .agg(F.count(F.lit(1)).alias("news_total_for_last_day"))
+    )
+
+
 def category_metrics_join(*metrics: DataFrame) -> DataFrame:
     """Line up separately computed per-category metrics with full outer joins."""
     out = metrics[0]
@@ -139,6 +199,32 @@ def category_metrics_join(*metrics: DataFrame) -> DataFrame:
     return out
 
 
+def category_stat_by_joins(news: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """The category mart as four metrics lined up by category (the cross-check form)."""
+    daily = category_daily_count(news)
+    joined = category_metrics_join(
+        category_total(news), category_daily_average(daily), category_peak_day(daily), category_last_day(news, as_of)
+    )
+    return schemas.conform(zero_fill(joined, ["news_total_last_day"]), schemas.CATEGORY_STAT)
+
+
+def source_metrics_join(last_day: DataFrame, totals: DataFrame) -> DataFrame:
+    """Line up last-day and all-time counts by (source, category); a null source matches a null source."""
+    a, b = last_day.alias("a"), totals.alias("b")
+    cond = F.col("a.source_id").eqNullSafe(F.col("b.source_id")) & (F.col("a.canonical_category") == F.col("b.canonical_category"))
+    joined = a.join(b, cond, "full").select(
+        F.coalesce("a.source_id", "b.source_id").alias("source_id"),
+        F.coalesce("a.canonical_category", "b.canonical_category").alias("canonical_category"),
+        "a.news_total_for_last_day",
+        "b.news_total",
+    )
+    return schemas.conform(zero_fill(joined, ["news_total_for_last_day", "news_total"]), schemas.CATEGORY_TO_SOURCE_STAT)
+
+
+def category_to_source_stat_by_joins(news: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """The source mart as two metrics lined up by (source, category) (the cross-check form)."""
+    return source_metrics_join(source_last_day(news, as_of), source_total(news))
+
 # Reference SQL (DuckDB) for the marts, over a view ``news``; ``{last_day}`` is
 # the ISO date before the run's as-of date.
 CATEGORY_SOURCE_DAY_COUNTS_SQL = r"""
@@ -213,3 +299,38 @@ SELECT * FROM (
 ORDER BY source_id ASC NULLS FIRST, canonical_category ASC NULLS FIRST
 LIMIT 20
 """
+
+CATEGORY_TOTAL_SQL = """
+SELECT canonical_category, count(*) AS news_total FROM news GROUP BY 1
+"""
+
+CATEGORY_DAILY_AVERAGE_SQL = """
+SELECT canonical_category, avg(qty) AS news_average_per_day FROM (
+  SELECT canonical_category, CAST(timezone('UTC', published_datetime) AS DATE) AS d, count(*) AS qty FROM news GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+CATEGORY_LAST_DAY_SQL = """
+SELECT canonical_category, count(*) AS news_total_last_day FROM news
+WHERE CAST(timezone('UTC', published_datetime) AS DATE) = DATE '{last_day}' GROUP BY 1
+"""
+
+CATEGORY_PEAK_DAY_SQL = """
+SELECT canonical_category, d AS max_news_day FROM (
+  SELECT canonical_category, d, row_number() OVER (PARTITION BY canonical_category ORDER BY qty DESC, d ASC NULLS LAST) AS rn
+  FROM (SELECT canonical_category, CAST(timezone('UTC', published_datetime) AS DATE) AS d, count(*) AS qty FROM news GROUP BY 1, 2))
+WHERE rn = 1
+"""
+
+SOURCE_TOTAL_SQL = r"""
+SELECT NULLIF(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)', 1), '') AS source_id,
+       canonical_category, count(*) AS news_total
+FROM news GROUP BY 1, 2
+"""
+
+SOURCE_LAST_DAY_SQL = r"""
+SELECT NULLIF(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)', 1), '') AS source_id,
+       canonical_category, count(*) AS news_total_for_last_day
+FROM news WHERE CAST(timezone('UTC', published_datetime) AS DATE) = DATE '{last_day}'
+GROUP BY 1, 2
+"""

@@ -193,12 +193,20 @@ def feed_health(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def union_items(*item_sets: DataFrame) -> DataFrame:
+    """Merge the raw items of several feeds or fetch logs into one batch of distinct items."""
+    merged = item_sets[0].select("Categories", "Title", "Url", "PublishedDateTime")
+    for more in item_sets[1:]:
+        merged = merged.unionByName(more.select("Categories", "Title", "Url", "PublishedDateTime"))
+    return merged.dropDuplicates()
+
+
 def run_items(fetches: DataFrame, portion: int) -> DataFrame:
     """The distinct raw items of one fetch run, tagged with their portion number.
 
     Items equal in all four fields (nulls equal, list order matters) appear once.
     """
-    items = feed_items(fetches).select("Categories", "Title", "Url", "PublishedDateTime").dropDuplicates()
+    items = union_items(feed_items(fetches))
     return items.select(F.lit(int(portion)).cast("int").alias("portion"), "*")
 
 

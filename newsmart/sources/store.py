@@ -85,3 +85,12 @@ class TableStore:
     def copy_from(self, name: str, source: DataFrame) -> str:
         """Start a table as a copy of another table's rows."""
         return self.replace(name, source)
+
+    def register_views(self, names: list[str]) -> list[str]:
+        """Expose the current snapshots of the named tables to ``spark.sql`` as temporary views."""
+        registered = []
+        for name in names:
+            if self.exists(name):
+                self.read(name).createOrReplaceTempView(name)
+                registered.append(name)
+        return registered

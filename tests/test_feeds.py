@@ -114,3 +114,10 @@ def test_fetch_from_files_survives_a_broken_feed(spark, scratch):
     got = {r["feed_url"]: r for r in feeds.fetch_feeds(listed, partitions=2, timeout=5).collect()}
     assert got["file://" + good]["body"].startswith("<rss")
     assert got["file://" + os.path.join(scratch, "missing.xml")]["body"] is None
+
+
+def test_union_items_keeps_one_copy_of_equal_items(spark):
+    # Made-up items from two feeds; the second repeats one of the first exactly.
+    a = spark.createDataFrame([(["x"], "t", "u1", None), (["x", "y"], "t", "u2", "2024-01-01T00:00:00Z")], "Categories array<string>, Title string, Url string, PublishedDateTime string")
+    b = spark.createDataFrame([(["x"], "t", "u1", None), (["y", "x"], "t", "u2", "2024-01-01T00:00:00Z")], "Categories array<string>, Title string, Url string, PublishedDateTime string")
+    assert feeds.union_items(a, b).count() == 3

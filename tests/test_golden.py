@@ -118,3 +118,26 @@ def test_category_stat_null_day_and_ties(spark):
     assert sorted((r["day_of_week"] or "", r["news_quantity"]) for r in week) == [("", 2), ("Mon", 2)]
     source = marts.category_to_source_stat(news, "2024-01-02T00:30:00Z").where(F.col("source_id").isNull()).collect()
     assert [(r["canonical_category"], r["news_total"]) for r in source] == [("e", 1)]
+
+
+def test_join_forms_equal_single_scan_marts(spark, data_dir):
+    import os
+
+    for folder in ["sf0.01", "odd"]:
+        news = spark.read.parquet(os.path.join(data_dir, folder, "news.parquet"))
+        as_of = "2024-04-01T00:30:00Z"
+        assert diff(marts.category_stat_by_joins(news, as_of).toPandas(), marts.category_stat(news, as_of).toPandas()) is None
+        assert (
+            diff(marts.category_to_source_stat_by_joins(news, as_of).toPandas(), marts.category_to_source_stat(news, as_of).toPandas())
+            is None
+        )
+
+
+def test_sql_views_expose_store_tables(spark, data_dir):
+    import os
+
+    from newsmart import catalog
+
+    got = {r["table_name"]: r["row_count"] for r in catalog.sql_views(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    assert got["news"] == spark.read.parquet(os.path.join(data_dir, "sf0.001", "news.parquet")).count()
+    assert set(got) == {"news", "uncategorized_news", "category_mapping", "portion_log"}

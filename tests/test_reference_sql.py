@@ -43,6 +43,15 @@ CASES = {
     "top_sources_per_category": trends.TOP_SOURCES_PER_CATEGORY_SQL,
     "source_activity_span": trends.SOURCE_ACTIVITY_SPAN_SQL,
     "source_anomaly_days": trends.SOURCE_ANOMALY_DAYS_SQL.format(start=START, end=END),
+    "category_total": marts.CATEGORY_TOTAL_SQL,
+    "category_daily_average": marts.CATEGORY_DAILY_AVERAGE_SQL,
+    "category_last_day": marts.CATEGORY_LAST_DAY_SQL.format(last_day=LAST_DAY),
+    "category_peak_day": marts.CATEGORY_PEAK_DAY_SQL,
+    "category_weekday_count": marts.DAYS_TO_CATEGORY_STAT_SQL,
+    "source_total": marts.SOURCE_TOTAL_SQL,
+    "source_last_day": marts.SOURCE_LAST_DAY_SQL.format(last_day=LAST_DAY),
+    "category_metrics_join": marts.CATEGORY_STAT_SQL.format(last_day=LAST_DAY),
+    "source_metrics_join": marts.CATEGORY_TO_SOURCE_STAT_SQL.format(last_day=LAST_DAY),
 }
 
 TABLES = ["news", "raw_news", "uncategorized_news", "category_mapping", "portion_log"]
