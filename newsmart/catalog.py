@@ -623,3 +623,16 @@ def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = store.register_views(["news", "uncategorized_news", "category_mapping", "portion_log"])
     union = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in names)
     return spark.sql(union)
+
+
+# ---------------------------------------------------------------- coverage
+
+
+def category_source_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: number of sources, Herfindahl index and the top source's share."""
+    return trends.category_source_concentration(_news(spark, tables_dir))
+
+
+def tag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw portion: tags seen for the first time and how many the dictionary lacks."""
+    return dictionary.tag_first_seen(_raw(spark, tables_dir), _mapping(spark, tables_dir))

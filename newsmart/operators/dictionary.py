@@ -119,3 +119,36 @@ def fill_pending(mapping: DataFrame, assignments: DataFrame, tag_col: str = "tag
         F.coalesce(F.col("raw_category"), F.col("a.tag")).alias("raw_category"),
         F.when(keep_existing, F.col("canonical_category")).otherwise(F.col("a.category")).alias("canonical_category"),
     )
+
+
+def tag_first_seen(raw_items: DataFrame, mapping: DataFrame, tags_col: str = "Categories") -> DataFrame:
+    """Per portion: lower-cased tags seen for the first time, and how many the dictionary lacks.
+
+    A tag's first portion is the smallest portion whose items carry it. The
+    counts show how fast the tag vocabulary grows and how much of that growth
+    still needs a person to map it.
+    """
+    first = (
+        raw_items.select("portion", F.explode(tags_col).alias("tag"))
+        .where(F.col("tag").isNotNull())
+        .select("portion", normalize_tag("tag").alias("tag"))
+        .groupBy("tag")
+        .agg(F.min("portion").alias("portion"))
+    )
+    known = mapping.select(F.col("raw_category").alias("tag")).distinct().withColumn("_known", F.lit(True))
+    flagged = first.join(known, "tag", "left")
+    return flagged.groupBy("portion").agg(
+        F.count(F.lit(1)).alias("new_tags"),
+        F.count_if(F.col("_known").isNull()).alias("new_tags_not_in_dictionary"),
+    )
+
+
+# Reference SQL (DuckDB) over views raw_news and category_mapping.
+TAG_FIRST_SEEN_SQL = """
+WITH first AS (
+  SELECT lower(tag) AS tag, min(portion) AS portion
+  FROM (SELECT portion, unnest("Categories") AS tag FROM raw_news) WHERE tag IS NOT NULL GROUP BY 1)
+SELECT portion, count(*) AS new_tags,
+       count(*) FILTER (WHERE tag NOT IN (SELECT raw_category FROM category_mapping)) AS new_tags_not_in_dictionary
+FROM first GROUP BY 1
+"""

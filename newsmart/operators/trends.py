@@ -203,6 +203,35 @@ def daily_volume_forecast(news: DataFrame, as_of: str | dt.datetime, horizon: in
     )
 
 
+
+def category_source_concentration(news: DataFrame) -> DataFrame:
+    """How concentrated each category's coverage is across source hosts.
+
+    ``hhi`` is the Herfindahl index of the sources' shares (1 = one source,
+    near 0 = many equal ones); ``top_share`` is the largest source's share.
+    Rows with no host are left out.
+    """
+    per_source = (
+        news.select("canonical_category", url_host("url").alias("source_id"))
+        .where(F.col("source_id").isNotNull())
+        .groupBy("canonical_category", "source_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = per_source.groupBy("canonical_category").agg(
+        F.sum("n").alias("news_total"),
+        F.count(F.lit(1)).alias("sources"),
+        F.sum(F.col("n") * F.col("n")).alias("sum_sq"),
+        F.max("n").alias("largest"),
+    )
+    return totals.select(
+        "canonical_category",
+        "news_total",
+        "sources",
+        (F.col("sum_sq") / (F.col("news_total") * F.col("news_total"))).alias("hhi"),
+        (F.col("largest") / F.col("news_total")).alias("top_share"),
+    )
+
+
 _HOST_SQL = r"NULLIF(regexp_extract({col}, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)', 1), '')"
 _DAY_SQL = "CAST(timezone('UTC', published_datetime) AS DATE)"
 
@@ -280,3 +309,10 @@ stats AS (SELECT *, avg(qty) OVER (PARTITION BY source_id) AS mean, stddev_pop(q
 SELECT source_id, d AS published_date, CAST(qty AS BIGINT) AS news_qty, mean, sd, (qty - mean) / sd AS z
 FROM stats WHERE sd > 0 AND abs(qty - mean) > 3 * sd
 """
+
+CATEGORY_SOURCE_CONCENTRATION_SQL = f"""
+SELECT canonical_category, CAST(sum(n) AS BIGINT) AS news_total, count(*) AS sources,
+       sum(n * n) / (sum(n) * sum(n)) AS hhi, max(n) / sum(n) AS top_share
+FROM (SELECT canonical_category, {_HOST_SQL.format(col="url")} AS source_id, count(*) AS n FROM news GROUP BY 1, 2)
+WHERE source_id IS NOT NULL GROUP BY 1
+"""

@@ -7,7 +7,7 @@ import pytest
 from frames import diff
 
 from newsmart import catalog
-from newsmart.operators import audits, marts, trends
+from newsmart.operators import audits, dictionary, marts, trends
 
 LAST_DAY = marts.last_day_of(catalog.REPORT_AS_OF).isoformat()
 START, END = (d.isoformat() for d in catalog.ANOMALY_WINDOW)
@@ -52,6 +52,8 @@ CASES = {
     "source_last_day": marts.SOURCE_LAST_DAY_SQL.format(last_day=LAST_DAY),
     "category_metrics_join": marts.CATEGORY_STAT_SQL.format(last_day=LAST_DAY),
     "source_metrics_join": marts.CATEGORY_TO_SOURCE_STAT_SQL.format(last_day=LAST_DAY),
+    "category_source_concentration": trends.CATEGORY_SOURCE_CONCENTRATION_SQL,
+    "tag_first_seen": dictionary.TAG_FIRST_SEEN_SQL,
 }
 
 TABLES = ["news", "raw_news", "uncategorized_news", "category_mapping", "portion_log"]
