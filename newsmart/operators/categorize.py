@@ -57,17 +57,26 @@ def categorize(items: DataFrame, mapping: DataFrame, tags_col: str = "Categories
 
 
 def _categorize_by_join(items: DataFrame, pairs: DataFrame, tags_col: str, out_col: str) -> DataFrame:
-    with_id = items.withColumn("_item_id", F.monotonically_increasing_id())
-    exploded = with_id.select("_item_id", F.posexplode(tags_col).alias("_pos", "_tag")).where(F.col("_tag").isNotNull())
-    matched = (
+    """Large-dictionary lookup: resolve each distinct tag list once, then join back.
+
+    The category depends only on the tag list, so lists are de-duplicated
+    (partially, on every task) before the lookup, and items join back on the
+    list itself; nothing depends on row order.
+    """
+    lists = items.select(F.col(tags_col).alias("_tags")).where(F.col("_tags").isNotNull()).distinct()
+    exploded = lists.select("_tags", F.posexplode("_tags").alias("_pos", "_tag")).where(F.col("_tag").isNotNull())
+    resolved = (
         exploded.join(broadcast_if_small(pairs), normalize_tag("_tag") == F.col("raw_category"))
-        .groupBy("_item_id")
+        .groupBy("_tags")
         .agg(F.min_by("canonical_category", "_pos").alias("_first"))
     )
+    # One row per distinct list: broadcast when small, so a list carried by a
+    # large share of the items never concentrates on one task.
+    resolved = broadcast_if_small(resolved.checkpoint())
     return (
-        with_id.join(matched, "_item_id", "left")
+        items.join(resolved, items[tags_col] == resolved["_tags"], "left")
         .withColumn(out_col, F.coalesce(F.col("_first"), F.lit(UNKNOWN_CATEGORY)))
-        .drop("_item_id", "_first")
+        .drop("_tags", "_first")
     )
 
 
