@@ -24,6 +24,7 @@ from newsmart.functions import (
 )
 from newsmart.operators.dictionary import lookup_pairs
 from newsmart.operators.joins import broadcast_if_small
+from newsmart.sources import fs
 
 # Largest active dictionary inlined into the plan as a map literal. Larger
 # dictionaries are looked up with a join of the exploded tags instead.
@@ -72,6 +73,7 @@ def _categorize_by_join(items: DataFrame, pairs: DataFrame, tags_col: str, out_c
     )
     # One row per distinct list: broadcast when small, so a list carried by a
     # large share of the items never concentrates on one task.
+    fs.work_root(items.sparkSession)
     resolved = broadcast_if_small(resolved.checkpoint())
     return (
         items.join(resolved, items[tags_col] == resolved["_tags"], "left")

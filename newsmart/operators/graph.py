@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsmart.functions import UNKNOWN_CATEGORY, normalize_tag, utc_date
 from newsmart.operators.dictionary import mapping_active
+from newsmart.sources import fs
 
 
 def item_tag_sets(raw: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ def tag_category_propagation(pairs: DataFrame, mapping: DataFrame, max_rounds: i
     category), all at once from the previous round's labels. Stops when a
     round changes nothing or after ``max_rounds``.
     """
+    fs.work_root(pairs.sparkSession)
     edges = pairs.select(F.col("tag_a").alias("tag"), F.col("tag_b").alias("nbr"), F.col("items").alias("w")).unionByName(
         pairs.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("nbr"), F.col("items").alias("w"))
     ).checkpoint()
@@ -131,6 +133,7 @@ def story_clusters(news: DataFrame, max_rounds: int = 100, hot_rows: int = HOT_G
     is copied to the group's salt buckets. ``cluster_id`` is the smallest
     ``news_hash``.
     """
+    fs.work_root(news.sparkSession)
     memberships = _story_memberships(news, hot_rows).checkpoint()
     hot_groups = memberships.where("hot").select("grp").distinct().withColumn("_hot", F.lit(True)).checkpoint()
     labels = memberships.select("news_hash").distinct().withColumn("label", F.col("news_hash")).checkpoint()

@@ -29,6 +29,7 @@ from newsmart.functions import UNKNOWN_CATEGORY, tags_to_json
 from newsmart.operators import categorize as cat
 from newsmart.operators import dictionary
 from newsmart.operators.joins import broadcast_if_small
+from newsmart.sources import fs
 from newsmart.sources.store import TableStore
 
 BASE_TABLES = ["news", "uncategorized_news", "category_mapping", "portion_log"]
@@ -75,6 +76,7 @@ def read_state(store: TableStore) -> dict[str, DataFrame]:
 
 def stage_unread(store: TableStore, raw: DataFrame) -> DataFrame:
     """Unread raw rows, validated and categorised, checkpointed for reuse."""
+    fs.work_root(store.spark)
     state = read_state(store)
     unread = unread_portions(raw, state["portion_log"])
     return cat.stage_items(unread, state["category_mapping"]).checkpoint(eager=True)
@@ -128,6 +130,7 @@ def load_batch(store: TableStore, raw: DataFrame, now: dt.datetime | None = None
     quarantine, then pending tags, and the load record last.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
+    fs.work_root(store.spark)
     mapping = store.read("category_mapping", schemas.CATEGORY_MAPPING)
     staged = cat.stage_items(raw, mapping).checkpoint(eager=True)
     return _load_staged(store, staged, now)
@@ -165,6 +168,7 @@ def recategorize(store: TableStore) -> LoadRun:
     unknown tags are registered as pending. Rows with a null time or
     unreadable tags are skipped and stay.
     """
+    fs.work_root(store.spark)
     state = read_state(store)
     decoded = cat.quarantine_decode(state["uncategorized_news"])
     retried = cat.categorize(decoded, state["category_mapping"], tags_col="tags").checkpoint(eager=True)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsmart.operators.categorize import rejection_reason
 from newsmart.plans import load
-from newsmart.sources import landing
+from newsmart.sources import fs, landing
 from newsmart.sources.store import TableStore
 
 
@@ -36,6 +36,7 @@ def start_landing_load(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Load landing-folder portion files into the store as a restartable stream."""
+    fs.work_root(spark)
     reader = spark.readStream.option("recursiveFileLookup", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -91,6 +92,8 @@ def start_line_validation(
     and never duplicates rows.
     """
 
+    fs.work_root(lines_stream.sparkSession)
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         classified = batch.transform(classify_line_status).withColumn("epoch", F.lit(epoch_id).cast("long")).checkpoint(eager=True)
         classified.select("file_name", "line_no", "status", "reason").write.mode("overwrite").parquet(
