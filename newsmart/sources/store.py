@@ -86,6 +86,24 @@ class TableStore:
         """Start a table as a copy of another table's rows."""
         return self.replace(name, source)
 
+    def compact(self, name: str, rows_per_file: int = 2_000_000, sort_by: list[str] | None = None) -> str:
+        """Rewrite the current snapshot as a new one with evenly sized files.
+
+        Daily appends leave many small files; compaction merges them with
+        Spark's ``rebalance`` (adaptive execution sizes the partitions) and
+        caps files at ``rows_per_file`` rows. Sorting by ``sort_by`` inside
+        each file (for example by time) keeps Parquet row-group statistics
+        tight, so range filters skip more data. The old snapshot stays until
+        the new one has committed.
+        """
+        current = self.read(name)
+        laid_out = current.hint("rebalance")
+        if sort_by:
+            laid_out = laid_out.sortWithinPartitions(*sort_by)
+        path = fs.join(self._table_dir(name), f"snapshot={self._next_number(name)}")
+        laid_out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        return path
+
     def register_views(self, names: list[str]) -> list[str]:
         """Expose the current snapshots of the named tables to ``spark.sql`` as temporary views."""
         registered = []
