@@ -4,6 +4,7 @@ import os
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+import pytest
 
 from newsmart.sources import feeds
 
@@ -59,8 +60,9 @@ def _items(body):
     return None
 
 
-def test_feed_items_and_errors_match_standard_parser(spark, data_dir):
-    path = os.path.join(data_dir, "sf0.01", "feed_fetches.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_feed_items_and_errors_match_standard_parser(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder, "feed_fetches.parquet")
     fetches = spark.read.parquet(path)
     pdf = pd.read_parquet(path)
     expected, failed = [], {}
