@@ -54,9 +54,10 @@ def daily_refresh(
     raw = schemas.conform(raw_layer, schemas.RAW_NEWS).unionByName(schemas.conform(landed, schemas.RAW_NEWS))
     loaded = load.prepare_news(store, raw)
     retried = load.recategorize(store)
-    marts = refresh.refresh_marts(store.read("news"), as_of, store)
+    marts, news_files = refresh.refresh_marts_incremental(store, as_of)
     rows = [("collect_feeds", "portion", run.portion), ("collect_feeds", "items", run.items), ("collect_feeds", "failed_fetches", run.failed_fetches)]
     rows += [("prepare_news", k, int(v)) for k, v in loaded.counts.items()]
     rows += [("recategorize", k, int(v)) for k, v in retried.counts.items()]
+    rows += [("refresh_marts", "news_files_aggregated", news_files)]
     rows += [("refresh_marts", name, df.count()) for name, df in marts.items()]
     return spark.createDataFrame(rows, RUN_SUMMARY_DDL)
