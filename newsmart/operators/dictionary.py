@@ -53,9 +53,6 @@ def lookup_pairs(mapping: DataFrame) -> DataFrame:
     return mapping_active(mapping).groupBy("raw_category").agg(F.min("canonical_category").alias("canonical_category"))
 
 
-MAPPING_AUDIT_ISSUES = ["hash_mismatch", "not_lower_case", "sentinel", "pending"]
-
-
 def mapping_audit(mapping: DataFrame) -> DataFrame:
     """Dictionary rows that cannot take effect as written, with the first issue found."""
     issue = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -106,14 +105,6 @@ CATEGORY_TO_SOURCE_STAT = StructType(
 
 LOAD_COUNTS = StructType([StructField("metric", StringType(), False), StructField("value", LongType(), False)])
 
-VALIDATION = StructType(
-    [
-        StructField("accepted", BooleanType(), False),
-        StructField("reason", StringType(), True),
-    ]
-)
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, cast to its types, in its order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -83,7 +83,7 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], timeout: float, threads: i
 def fetch_feeds(feeds: DataFrame, partitions: int | None = None, timeout: float = 30.0, threads: int = 8) -> DataFrame:
     """Download every feed concurrently; each attempt gives one row, failures included.
 
-    Land the result once (for example with ``collect_run``): evaluating it
+    Land the result once (``plans.collect.collect_feeds`` does): evaluating it
     again downloads again.
     """
     urls = feeds.select("feed_url").where(F.col("feed_url").isNotNull())

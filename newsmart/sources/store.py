@@ -82,10 +82,6 @@ class TableStore:
             return
         df.write.mode("append").parquet(path)
 
-    def copy_from(self, name: str, source: DataFrame) -> str:
-        """Start a table as a copy of another table's rows."""
-        return self.replace(name, source)
-
     def compact(self, name: str, rows_per_file: int = 2_000_000, sort_by: list[str] | None = None) -> str:
         """Rewrite the current snapshot as a new one with evenly sized files.
 

@@ -55,9 +55,6 @@ def start_landing_load(
     return writer.start()
 
 
-LINE_STATUS_DDL = "file_name string, line_no int, status string, reason string"
-
-
 def classify_line_status(lines: DataFrame) -> DataFrame:
     """Status of each landing line: ignored, malformed, rejected (with reason) or accepted."""
     c = landing.classify_lines(lines)

@@ -141,3 +141,15 @@ def test_sql_views_expose_store_tables(spark, data_dir):
     got = {r["table_name"]: r["row_count"] for r in catalog.sql_views(spark, os.path.join(data_dir, "sf0.001")).collect()}
     assert got["news"] == spark.read.parquet(os.path.join(data_dir, "sf0.001", "news.parquet")).count()
     assert set(got) == {"news", "uncategorized_news", "category_mapping", "portion_log"}
+
+
+def test_weekday_sort_display_order(spark, data_dir):
+    import os
+
+    news = spark.read.parquet(os.path.join(data_dir, "sf0.01", "news.parquet"))
+    rows = marts.weekday_sort(marts.days_to_category_stat(news)).collect()
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    days = [r["day_of_week"] for r in rows]
+    seen = [d for i, d in enumerate(days) if d is not None and (i == 0 or days[i - 1] != d)]
+    assert seen == marts.WEEKDAY_DISPLAY_ORDER
+    assert days[-1] is None
