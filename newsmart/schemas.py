@@ -105,6 +105,7 @@ CATEGORY_TO_SOURCE_STAT = StructType(
 
 LOAD_COUNTS = StructType([StructField("metric", StringType(), False), StructField("value", LongType(), False)])
 
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, cast to its types, in its order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
