@@ -29,21 +29,20 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return fs.join(self.root, name)
 
-    def _snapshots(self, name: str) -> list[int]:
-        numbers = []
-        for entry in fs.list_names(self.spark, self._table_dir(name)):
-            m = _SNAPSHOT.match(entry)
-            if m and fs.exists(self.spark, fs.join(self._table_dir(name), entry, "_SUCCESS")):
-                numbers.append(int(m.group(1)))
-        return sorted(numbers)
+    def _numbers(self, name: str) -> list[int]:
+        """Snapshot numbers present in the table folder, committed or not."""
+        return sorted(int(m.group(1)) for e in fs.list_names(self.spark, self._table_dir(name)) if (m := _SNAPSHOT.match(e)))
 
     def _latest_number(self, name: str) -> int | None:
-        committed = self._snapshots(name)
-        return committed[-1] if committed else None
+        """The newest committed snapshot, probing from the newest folder down."""
+        for n in reversed(self._numbers(name)):
+            if fs.exists(self.spark, fs.join(self._table_dir(name), f"snapshot={n}", "_SUCCESS")):
+                return n
+        return None
 
     def _next_number(self, name: str) -> int:
-        used = [int(m.group(1)) for e in fs.list_names(self.spark, self._table_dir(name)) if (m := _SNAPSHOT.match(e))]
-        return (max(used) + 1) if used else 0
+        used = self._numbers(name)
+        return (used[-1] + 1) if used else 0
 
     def snapshot_path(self, name: str) -> str | None:
         n = self._latest_number(name)
