@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--raw", required=True, help="Parquet folder of the raw layer")
     run.add_argument("--feeds", required=True, help="Parquet folder of the feed list (column feed_url)")
     run.add_argument("--as-of", default=None, help="run instant, ISO-8601 (default: now)")
+    run.add_argument("--compact-over", type=int, default=None, help="compact news once it holds more files than this")
 
     report = sub.add_parser("report", help="run one catalog report over a folder of tables")
     report.add_argument("name", help="report name, for example category_stat")
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
             spark.read.parquet(args.raw),
             as_of,
             feed_list=spark.read.parquet(args.feeds),
+            compact_over_files=args.compact_over,
         )
         summary.show(100, truncate=False)
         return 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsmart import schemas
 from newsmart.plans import collect, load, refresh
-from newsmart.sources import landing
+from newsmart.sources import fs, landing
 from newsmart.sources.store import TableStore
 
 RUN_SUMMARY_DDL = "step string, metric string, value long"
@@ -28,9 +28,12 @@ def daily_refresh(
     as_of: str | dt.datetime,
     fetches: DataFrame | None = None,
     feed_list: DataFrame | None = None,
+    compact_over_files: int | None = None,
 ) -> DataFrame:
     """Run the four daily steps and return what each did as (step, metric, value) rows.
 
+    With ``compact_over_files``, ``news`` is compacted once its current
+    snapshot holds more files than that (the marts are then rebuilt in full).
     ``fetches`` is an already downloaded fetch run; without it the feeds of
     ``feed_list`` are downloaded. ``raw_layer`` holds the raw items of earlier
     portions; landed portions not yet loaded (today's and any left by a run
@@ -54,10 +57,14 @@ def daily_refresh(
     raw = schemas.conform(raw_layer, schemas.RAW_NEWS).unionByName(schemas.conform(landed, schemas.RAW_NEWS))
     loaded = load.prepare_news(store, raw)
     retried = load.recategorize(store)
+    compacted = 0
+    if compact_over_files is not None and len(fs.data_files(spark, store.snapshot_path("news"))) > compact_over_files:
+        store.compact("news", sort_by=["published_datetime"])
+        compacted = 1
     marts, news_files = refresh.refresh_marts_incremental(store, as_of)
     rows = [("collect_feeds", "portion", run.portion), ("collect_feeds", "items", run.items), ("collect_feeds", "failed_fetches", run.failed_fetches)]
     rows += [("prepare_news", k, int(v)) for k, v in loaded.counts.items()]
     rows += [("recategorize", k, int(v)) for k, v in retried.counts.items()]
-    rows += [("refresh_marts", "news_files_aggregated", news_files)]
+    rows += [("compact", "news_compacted", compacted), ("refresh_marts", "news_files_aggregated", news_files)]
     rows += [("refresh_marts", name, df.count()) for name, df in marts.items()]
     return spark.createDataFrame(rows, RUN_SUMMARY_DDL)

@@ -57,11 +57,13 @@ def test_daily_refresh_from_file_feeds(spark, scratch):
     assert stat["sport"]["max_news_day"] == dt.date(2024, 1, 1)
     assert store.read("portion_log").where(F.col("loaded_at").isNotNull()).count() == 1
     again = daily.daily_refresh(
-        spark, store, "file://" + os.path.join(scratch, "landing"), earlier, golden.AS_OF, feed_list=feed_list
+        spark, store, "file://" + os.path.join(scratch, "landing"), earlier, golden.AS_OF, feed_list=feed_list,
+        compact_over_files=0,
     )
     again_steps = {(r["step"], r["metric"]): r["value"] for r in again.collect()}
     assert again_steps[("collect_feeds", "portion")] == 1
     assert again_steps[("prepare_news", "news_added")] == 0
+    assert again_steps[("compact", "news_compacted")] == 1
     assert store.read("news").count() == 2
     assert marts.category_stat(store.read("news"), golden.AS_OF).count() == 2
 
