@@ -208,7 +208,7 @@ def quarantine_decode(quarantine: DataFrame) -> DataFrame:
 
 def quarantine_resolved(quarantine: DataFrame, news: DataFrame) -> DataFrame:
     """Keys of quarantined rows that are already loaded into news."""
-    return quarantine.select("news_hash").join(news.select("news_hash"), "news_hash", "left_semi")
+    return quarantine.select("news_hash").distinct().join(news.select("news_hash"), "news_hash", "left_semi")
 
 
 def quarantine_purge(quarantine: DataFrame, keys: DataFrame) -> DataFrame:
