@@ -7,9 +7,11 @@ table (``<folder>/<table>.parquet``: ``news``, ``raw_news``, ``raw_lines``,
 the tables they change into a fresh working store under the session's
 checkpoint folder, so the given folder is only ever read.
 
-Reports that need a run instant use ``REPORT_AS_OF``, the daily refresh that
-follows the last publication day of the bundled tables; call the operators
-directly to choose another.
+Reports that need a run instant use the session setting
+``newsmart.report.asOf`` (ISO-8601), by default ``REPORT_AS_OF``: the daily
+refresh that follows the last publication day of the bundled tables. The
+anomaly report's window likewise reads ``newsmart.report.windowStart`` and
+``newsmart.report.windowEnd`` (ISO dates).
 """
 
 from __future__ import annotations
@@ -32,6 +34,21 @@ from newsmart.sources.store import TableStore
 # Run instant of the daily refresh the reports are evaluated at.
 REPORT_AS_OF = "2024-04-01T00:30:00Z"
 
+# Reporting window of the anomaly report: the quarter the bundled tables cover.
+ANOMALY_WINDOW = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+
+
+def report_as_of(spark: SparkSession) -> str:
+    """The run instant reports are evaluated at (session setting or default)."""
+    return spark.conf.get("newsmart.report.asOf", REPORT_AS_OF)
+
+
+def report_window(spark: SparkSession) -> tuple[dt.date, dt.date]:
+    """The calendar window of the anomaly report (session settings or default)."""
+    start = spark.conf.get("newsmart.report.windowStart", ANOMALY_WINDOW[0].isoformat())
+    end = spark.conf.get("newsmart.report.windowEnd", ANOMALY_WINDOW[1].isoformat())
+    return dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -42,7 +59,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def category_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: total, mean per active day, busiest day and previous-day count."""
-    return refresh.publish_mart(spark, "category_stat", marts.category_stat(read_table(spark, tables_dir, "news"), REPORT_AS_OF))
+    return refresh.publish_mart(spark, "category_stat", marts.category_stat(read_table(spark, tables_dir, "news"), report_as_of(spark)))
 
 
 def days_to_category_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +69,7 @@ def days_to_category_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_to_source_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous-day and all-time news per source host and category."""
-    mart = marts.category_to_source_stat(read_table(spark, tables_dir, "news"), REPORT_AS_OF)
+    mart = marts.category_to_source_stat(read_table(spark, tables_dir, "news"), report_as_of(spark))
     return refresh.publish_mart(spark, "category_to_source_stat", mart)
 
 
@@ -68,7 +85,7 @@ def category_source_day_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def last_day_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News published on the calendar day before the run date."""
-    return marts.last_day_filter(read_table(spark, tables_dir, "news"), REPORT_AS_OF)
+    return marts.last_day_filter(read_table(spark, tables_dir, "news"), report_as_of(spark))
 
 
 def weekday_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +95,7 @@ def weekday_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows of the source mart."""
-    return marts.mart_preview(marts.category_to_source_stat(read_table(spark, tables_dir, "news"), REPORT_AS_OF))
+    return marts.mart_preview(marts.category_to_source_stat(read_table(spark, tables_dir, "news"), report_as_of(spark)))
 
 
 # ---------------------------------------------------------------- dictionary and categorisation
@@ -338,10 +355,6 @@ def feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trends
 
-# Reporting window of the anomaly report: the quarter the bundled tables cover.
-ANOMALY_WINDOW = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
-
-
 def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "news")
 
@@ -388,12 +401,12 @@ def source_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days a source published far more or fewer news than usual in the quarter."""
-    return trends.source_anomaly_days(_news(spark, tables_dir), *ANOMALY_WINDOW)
+    return trends.source_anomaly_days(_news(spark, tables_dir), *report_window(spark))
 
 
 def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's daily news per category from the last four weeks."""
-    return trends.daily_volume_forecast(_news(spark, tables_dir), REPORT_AS_OF)
+    return trends.daily_volume_forecast(_news(spark, tables_dir), report_as_of(spark))
 
 
 # ---------------------------------------------------------------- audits
@@ -540,7 +553,7 @@ def stream_source_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_marts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the three marts from one scan of news; returns each mart's row count."""
     store = TableStore(spark, fs.fresh_dir(spark, "marts"))
-    published = refresh.refresh_marts(_news(spark, tables_dir), REPORT_AS_OF, store)
+    published = refresh.refresh_marts(_news(spark, tables_dir), report_as_of(spark), store)
     rows = [(name, df.count()) for name, df in published.items()]
     return spark.createDataFrame(rows, "mart string, rows long")
 
@@ -558,7 +571,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     raw_layer = schemas.conform(_raw(spark, tables_dir), schemas.RAW_NEWS).unionByName(schemas.conform(earlier, schemas.RAW_NEWS))
     return daily.daily_refresh(
-        spark, store, landing_dir, raw_layer, REPORT_AS_OF, fetches=read_table(spark, tables_dir, "feed_fetches")
+        spark, store, landing_dir, raw_layer, report_as_of(spark), fetches=read_table(spark, tables_dir, "feed_fetches")
     )
 
 
@@ -584,7 +597,7 @@ def category_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News per category on the day before the run date."""
-    return marts.category_last_day(_news(spark, tables_dir), REPORT_AS_OF)
+    return marts.category_last_day(_news(spark, tables_dir), report_as_of(spark))
 
 
 def category_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -604,17 +617,17 @@ def source_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News per source host and category on the day before the run date."""
-    return marts.source_last_day(_news(spark, tables_dir), REPORT_AS_OF)
+    return marts.source_last_day(_news(spark, tables_dir), report_as_of(spark))
 
 
 def category_metrics_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category mart assembled from four separately computed metrics."""
-    return marts.category_stat_by_joins(_news(spark, tables_dir), REPORT_AS_OF)
+    return marts.category_stat_by_joins(_news(spark, tables_dir), report_as_of(spark))
 
 
 def source_metrics_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The source mart assembled from last-day and all-time counts."""
-    return marts.category_to_source_stat_by_joins(_news(spark, tables_dir), REPORT_AS_OF)
+    return marts.category_to_source_stat_by_joins(_news(spark, tables_dir), report_as_of(spark))
 
 
 def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,19 @@ def test_weekday_sort_display_order(spark, data_dir):
     seen = [d for i, d in enumerate(days) if d is not None and (i == 0 or days[i - 1] != d)]
     assert seen == marts.WEEKDAY_DISPLAY_ORDER
     assert days[-1] is None
+
+
+def test_report_instant_follows_the_session_setting(spark, data_dir):
+    import os
+
+    from newsmart import catalog
+
+    folder = os.path.join(data_dir, "sf0.01")
+    news = spark.read.parquet(os.path.join(folder, "news.parquet"))
+    spark.conf.set("newsmart.report.asOf", "2024-03-16T00:30:00Z")
+    try:
+        got = catalog.last_day_filter(spark, folder).count()
+    finally:
+        spark.conf.unset("newsmart.report.asOf")
+    expected = marts.last_day_filter(news, "2024-03-16T00:30:00Z").count()
+    assert got == expected and got != catalog.last_day_filter(spark, folder).count()
