@@ -3,10 +3,11 @@
 ``start_landing_load`` watches the landing folder with Spark's file source:
 every micro-batch numbers the lines of its new files, parses the portion
 files, loads them exactly like a batch load (first copy of a key wins, keys
-already present are never added again) and records malformed lines. The
-source's checkpoint guarantees no file is read twice; a batch that is
-replayed after a crash only re-adds what is missing, because every load step
-is idempotent.
+already present are never added again, portions in increasing order) and
+records malformed lines. The source's checkpoint guarantees no file is read
+twice; a batch that is replayed after a crash only re-adds what is missing,
+because every load step is idempotent and the load record says which
+portions are done.
 
 ``start_line_validation`` classifies every landing line as it arrives:
 accepted, rejected with a reason, malformed, or in a non-portion file, and
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsmart import schemas
 from newsmart.operators.categorize import rejection_reason
 from newsmart.plans import load
 from newsmart.sources import fs, landing
@@ -44,17 +46,32 @@ def start_landing_load(
 
     def load_files(batch: DataFrame, epoch_id: int) -> None:
         lines = landing.number_lines(batch).checkpoint(eager=True)
-        items = landing.scan_portions(lines, min_portion=0)
         bad = landing.malformed_lines(lines, min_portion=0).withColumn("epoch", F.lit(epoch_id).cast("long"))
         store.append("malformed_lines", bad.join(store.read("malformed_lines", bad.schema).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
-        raw = items.select(F.col("portion").cast("int").alias("portion"), "Categories", "Title", "Url", "PublishedDateTime")
-        load.load_batch(store, raw, dt.datetime.now(dt.timezone.utc))
+        raw = _raw_items(landing.scan_portions(lines, min_portion=0))
+        # Portions load in increasing order even when files arrive out of
+        # order: unloaded lower-numbered portions already in the folder are
+        # loaded with this batch; the load record then skips them when the
+        # stream delivers their files.
+        newest = raw.agg(F.max("portion")).first()[0]
+        if newest is not None:
+            log = store.read("portion_log", schemas.PORTION_LOG)
+            loaded = {r[0] for r in log.where(F.col("loaded_at").isNotNull()).select("portion").collect()}
+            in_batch = {r[0] for r in raw.select("portion").distinct().collect()}
+            waiting = sorted(p for p in landing.portion_files(spark, landing_dir).values() if p < newest and p not in loaded | in_batch)
+            if waiting:
+                raw = raw.unionByName(_raw_items(landing.scan_portions(landing.read_lines(spark, landing_dir, portions=waiting))))
+        load.prepare_news(store, raw, dt.datetime.now(dt.timezone.utc))
 
     writer = scanned.writeStream.foreachBatch(load_files).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _raw_items(scanned: DataFrame) -> DataFrame:
+    return scanned.select(F.col("portion").cast("int").alias("portion"), "Categories", "Title", "Url", "PublishedDateTime")
+
+
 def classify_line_status(lines: DataFrame) -> DataFrame:
     """Status of each landing line: ignored, malformed, rejected (with reason) or accepted."""
     c = landing.classify_lines(lines)
