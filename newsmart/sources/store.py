@@ -5,6 +5,9 @@ Readers use the highest snapshot that holds Spark's ``_SUCCESS`` marker, so a
 replacement becomes visible only after its write has committed, and a failed
 write leaves the previous snapshot in place. Appends add files to the current
 snapshot; a failed append commits nothing.
+
+One writer per table is assumed (the daily run is one job); readers may run
+at any time and always see a committed snapshot.
 """
 
 from __future__ import annotations
