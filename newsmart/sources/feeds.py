@@ -15,6 +15,7 @@ as UTC text.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import sys
 from collections.abc import Iterator
 
@@ -66,6 +67,23 @@ _ATOM_SCHEMA = (
 _ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.\-]*(?::[\w.\-]+)?)[\s/>]"
 
 
+_DECLARED_ENCODING = re.compile(rb"^\s*<\?xml[^>]*encoding=[\"']([A-Za-z0-9._-]+)[\"']")
+
+
+def _decode(raw: bytes, header_charset: str | None) -> str:
+    """Decode a document by its byte-order mark, HTTP charset or XML declaration, else UTF-8."""
+    if raw.startswith(b"\xef\xbb\xbf"):
+        return raw[3:].decode("utf-8", errors="replace")
+    declared = _DECLARED_ENCODING.match(raw[:256])
+    for charset in (header_charset, declared.group(1).decode("ascii") if declared else None, "utf-8"):
+        if charset:
+            try:
+                return raw.decode(charset, errors="replace")
+            except LookupError:
+                continue
+    return raw.decode("utf-8", errors="replace")
+
+
 def _fetch_partition(batches: Iterator[pd.DataFrame], timeout: float, threads: int) -> Iterator[pd.DataFrame]:
     import urllib.error
     import urllib.request
@@ -77,9 +95,9 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], timeout: float, threads: i
             req = urllib.request.Request(url, headers={"User-Agent": "newsmart-feed-fetcher"})
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 raw = resp.read()
-                charset = resp.headers.get_content_charset() or "utf-8"
+                charset = resp.headers.get_content_charset()
                 status = getattr(resp, "status", None) or 200
-            return (url, started, int(status), raw.decode(charset, errors="replace"), None)
+            return (url, started, int(status), _decode(raw, charset), None)
         except urllib.error.HTTPError as e:
             return (url, started, int(e.code), None, f"HTTP {e.code}")
         except Exception as e:

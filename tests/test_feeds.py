@@ -5,6 +5,7 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from newsmart.sources import feeds
 
@@ -123,3 +124,16 @@ def test_union_items_keeps_one_copy_of_equal_items(spark):
     a = spark.createDataFrame([(["x"], "t", "u1", None), (["x", "y"], "t", "u2", "2024-01-01T00:00:00Z")], "Categories array<string>, Title string, Url string, PublishedDateTime string")
     b = spark.createDataFrame([(["x"], "t", "u1", None), (["y", "x"], "t", "u2", "2024-01-01T00:00:00Z")], "Categories array<string>, Title string, Url string, PublishedDateTime string")
     assert feeds.union_items(a, b).count() == 3
+
+
+def test_fetch_decodes_by_the_declared_charset(spark, scratch):
+    # Made-up Russian feed stored in windows-1251, declared only in the XML prolog.
+    body = '<?xml version="1.0" encoding="windows-1251"?><rss version="2.0"><channel><item><title>Новости</title><link>https://a.example/1</link><category>Наука</category></item></channel></rss>'
+    path = os.path.join(scratch, "cp1251.xml")
+    with open(path, "wb") as f:
+        f.write(body.encode("windows-1251"))
+    fetched = feeds.fetch_feeds(spark.createDataFrame([("file://" + path,)], "feed_url string"), timeout=5)
+    row = fetched.first()
+    assert "Новости" in row["body"]
+    items = feeds.feed_items(fetched.withColumn("fetch_id", F.lit(1).cast("long"))).collect()
+    assert [(r["Title"], list(r["Categories"])) for r in items] == [("Новости", ["Наука"])]
