@@ -200,18 +200,22 @@ def entries_per_fetch(fetches: DataFrame) -> DataFrame:
 
 
 def feed_health(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per feed: fetch attempts, failures, last good fetch and mean entries per good fetch."""
-    failed = fetch_errors(fetches).select("fetch_id").withColumn("_failed", F.lit(True))
-    counted = entries_per_fetch(fetches)
-    per_fetch = fetches.select("fetch_id", "feed_url", "fetched_at").join(failed, "fetch_id", "left").join(
-        counted, "fetch_id", "left"
+    """Per feed: fetch attempts, failures, last good fetch and mean entries per good fetch.
+
+    Each document is parsed once; failures are exactly what ``fetch_errors``
+    reports.
+    """
+    p = _parsed(fetches)
+    entries = F.when(F.col("_kind") == "rss", F.size(F.coalesce(F.col("_rss.channel.item"), F.array()))).otherwise(
+        F.size(F.coalesce(F.col("_atom.entry"), F.array()))
     )
-    good = F.col("_failed").isNull()
+    per_fetch = p.select("feed_url", "fetched_at", F.col("_is_feed").alias("good"), entries.alias("entries"))
+    good = F.col("good")
     stats = per_fetch.groupBy("feed_url").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(~good).alias("failed"),
         F.max(F.when(good, F.col("fetched_at"))).alias("last_success"),
-        F.avg(F.when(good, F.coalesce(F.col("entries"), F.lit(0)))).alias("entries_per_fetch"),
+        F.avg(F.when(good, F.col("entries"))).alias("entries_per_fetch"),
     )
     return feeds.select("feed_url").join(stats, "feed_url", "left").select(
         "feed_url",
