@@ -125,3 +125,33 @@ def test_scan_of_landing_lines_keeps_values(spark, data_dir):
             assert r["Title"] == obj.get("Title") and r["Url"] == obj.get("Url")
             assert (None if r["Categories"] is None else list(r["Categories"])) == obj.get("Categories")
     assert landing is not None
+
+
+def test_running_counts_keep_state_across_restarts(spark, scratch):
+    import datetime as dt
+
+    from newsmart import schemas
+    from newsmart.operators import marts
+    from newsmart.sources.store import TableStore
+    from newsmart.streaming import counts
+
+    utc = dt.timezone.utc
+    folder = os.path.join(scratch, "news_in")
+    # Made-up news rows: a first file, then a later file with a late row for an old day.
+    first = [(f"h{i}", f"t{i}", f"https://a.example/{i}", dt.datetime(2024, 1, 1 + i % 3, tzinfo=utc), "sport") for i in range(6)]
+    second = [("h9", "t9", "https://b.example/9", dt.datetime(2024, 1, 1, tzinfo=utc), "sport"),
+              ("h10", "t10", "https://b.example/10", None, "economy")]
+    spark.createDataFrame(first, schemas.NEWS).write.parquet(os.path.join(folder, "part1"))
+    store = TableStore(spark, "file://" + os.path.join(scratch, "store"))
+    checkpoint = "file://" + os.path.join(scratch, "cp")
+
+    def run():
+        stream = spark.readStream.schema(schemas.NEWS).option("recursiveFileLookup", "true").parquet("file://" + folder)
+        counts.start_publishing(counts.category_day_counts(stream), store, "daily", checkpoint).awaitTermination()
+
+    run()
+    assert store.read("daily").agg({"news_qty": "sum"}).first()[0] == 6
+    spark.createDataFrame(second, schemas.NEWS).write.parquet(os.path.join(folder, "part2"))
+    run()
+    every = spark.createDataFrame(first + second, schemas.NEWS)
+    assert diff(store.read("daily").toPandas(), marts.category_daily_count(every).toPandas()) is None
