@@ -156,8 +156,9 @@ def register_unknown_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New news rows from the raw layer: one per key absent from news."""
-    staged = cat.stage_items(_raw(spark, tables_dir), _mapping(spark, tables_dir))
-    new_rows = cat.insert_if_absent(cat.news_candidates(staged), read_table(spark, tables_dir, "news"))
+    fs.work_root(spark)
+    candidates = cat.news_candidates(cat.stage_items(_raw(spark, tables_dir), _mapping(spark, tables_dir))).checkpoint()
+    new_rows = cat.insert_if_absent(candidates, read_table(spark, tables_dir, "news"))
     return schemas.conform(new_rows, schemas.NEWS)
 
 
