@@ -32,9 +32,13 @@ INLINE_DICTIONARY_LIMIT = 5000
 
 
 def _first_match_inline(tags: Column, pairs: list[tuple[str, str]]) -> Column:
+    """Category of the first tag in the map, walking the list once.
+
+    ``coalesce`` stops looking once a category is found, and no intermediate
+    array is built (faster than mapping every tag and filtering).
+    """
     lookup = F.create_map(*itertools.chain.from_iterable((F.lit(k), F.lit(v)) for k, v in pairs))
-    found = F.transform(tags, lambda t: F.try_element_at(lookup, F.lower(t)))
-    return F.get(F.filter(found, lambda c: c.isNotNull()), 0)
+    return F.aggregate(tags, F.lit(None).cast("string"), lambda found, t: F.coalesce(found, F.try_element_at(lookup, F.lower(t))))
 
 
 def categorize(items: DataFrame, mapping: DataFrame, tags_col: str = "Categories", out_col: str = "canonical_category") -> DataFrame:
