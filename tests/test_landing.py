@@ -105,3 +105,14 @@ def test_stream_loads_portions_in_order_when_files_arrive_out_of_order(spark, sc
     rows = store.read("news").collect()
     assert [(r["title"], r["canonical_category"]) for r in rows] == [("Cup final", "sport")]
     assert sorted(r["portion"] for r in store.read("portion_log").collect()) == [0, 1]
+
+
+def test_crlf_portion_files_read_like_lf_files(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    items = [json.dumps({"Categories": ["t"], "Title": f"item {i}", "Url": f"https://a.example/{i}", "PublishedDateTime": None}) for i in range(5)]
+    with open(os.path.join(folder, "0_news"), "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join(items) + "\r\n")
+    rows = landing.scan_portions(landing.read_lines(spark, "file://" + folder)).collect()
+    assert sorted((r["line_no"], r["Title"]) for r in rows) == [(i + 1, f"item {i}") for i in range(5)]
+    assert landing.malformed_lines(landing.read_lines(spark, "file://" + folder)).count() == 0
