@@ -61,3 +61,4 @@ def test_salted_story_clusters_equal_unsalted(spark):
 
     assert len(plain) > 0
     assert diff(salted, plain) is None
+
