@@ -7,8 +7,14 @@ command-line runs and tests. On a cluster, pass the same settings through
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
+_ARCHIVE = "newsmart-package.zip"
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -33,3 +39,21 @@ def build_session(master: str | None = None, app_name: str = "newsmart", shuffle
     for k, v in conf.items():
         builder = builder.config(k.replace("__", "."), v)
     return builder.getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Hand this package to the session's Python workers, once per session.
+
+    Functions that run in Python workers import the package there. Spark
+    copies the archive from the machine that runs the Spark driver to every
+    executor, so nothing has to be installed on the cluster.
+    """
+    context = spark.sparkContext
+    if _ARCHIVE in context._python_includes:
+        return
+    package = Path(__file__).parent
+    path = Path(tempfile.mkdtemp(prefix="newsmart-code-")) / _ARCHIVE
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(path))
