@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsmart.llm import bpe, contamination
 from newsmart.llm import near_duplicates as near
+from newsmart.llm import personal_data as pii
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str
     return bpe.decode(encoded, tokenizer_file).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and where it stands."""
+    found = pii.find_personal_data(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = ["email", "ip", "card", "phone"]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in [*base, "iban"]]
+    scores = F.transform("found", lambda s: s["score"])
+    return found.select("doc_id", *counts, F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed("found").alias("spans"), scores.alias("scores"))
