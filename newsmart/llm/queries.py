@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmart.llm import bpe, contamination
+from newsmart.llm import bpe, contamination, line_dedup, sharding
 from newsmart.llm import near_duplicates as near
 from newsmart.llm import personal_data as pii
 
@@ -53,3 +53,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in [*base, "iban"]]
     scores = F.transform("found", lambda s: s["score"])
     return found.select("doc_id", *counts, F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed("found").alias("spans"), scores.alias("scores"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that ten or more documents share."""
+    kept = line_dedup.drop_repeated_lines(_read(spark, tables_dir, "documents").select("doc_id", "text"), min_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents shuffled into 24 shards that the document's id decides on."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shard(docs, shards=24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard",
+        F.col("slot").cast("bigint").alias("slot"), "grown_shard",
+    )

@@ -14,16 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, even where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: Column, details: Callable[[Column, Column], list[Column]], size: Callable[[Column], Column] = F.length) -> Column:
     """One struct per match: its number ``i``, the ``gap`` before it, its ``size`` and what ``details(match, piece before)`` adds.
 
     ``size`` measures texts: in characters, or in any unit that adds up.
     """
-    pieces = F.split(text, pattern, -1)
-    one = lambda match, i: F.struct(
-        i.alias("i"), size(F.get(pieces, i)).alias("gap"), size(match).alias("size"), *details(match, F.get(pieces, i))
-    )
-    return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), one)
+
+    def between(pieces: Column) -> Column:
+        one = lambda match, i: F.struct(
+            i.alias("i"), size(F.get(pieces, i)).alias("gap"), size(match).alias("size"), *details(match, F.get(pieces, i))
+        )
+        return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), one)
+
+    return bound(F.split(text, pattern, -1), between)
 
 
 def placed(rows: DataFrame, *pattern_of: str) -> DataFrame:
