@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmart.llm import bpe, contamination, line_dedup, sharding
+from newsmart.llm import bpe, contamination, licenses, line_dedup, sharding
 from newsmart.llm import near_duplicates as near
 from newsmart.llm import personal_data as pii
 
@@ -69,3 +69,9 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard",
         F.col("slot").cast("bigint").alias("slot"), "grown_shard",
     )
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License statements in each document."""
+    found = licenses.scan_licenses(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
