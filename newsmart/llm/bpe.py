@@ -157,7 +157,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``text``, without added special tokens, padding or truncation. A null or
     empty text has no tokens. Existing columns of these names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "n_tokens")]
     rows = docs.select(*kept, F.lit(None).cast("binary").alias("token_ids"))
     rows = rows.mapInArrow(_encoded(_shared_definition(docs, tokenizer_file)), rows.schema)
     return rows.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
@@ -168,6 +168,6 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null ids give an empty text. An existing column ``decoded`` is replaced.
     """
-    kept = [c for c in encoded.columns if c != "decoded"]
+    kept = [F.col(f"`{c}`") for c in encoded.columns if c != "decoded"]
     rows = encoded.select(*kept, F.lit(None).cast("string").alias("decoded"))
     return rows.mapInArrow(_decoded(_shared_definition(encoded, tokenizer_file)), rows.schema)

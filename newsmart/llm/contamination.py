@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmart.llm import words
+from newsmart.llm.columns import set_aside
 from newsmart.session import ship_package
 from newsmart.sources import fs
 
@@ -132,7 +133,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, -(-chars // broadcast_chars))
     names = [c for c in docs.columns if c not in ("n_words", "n_hit", "hit_ranges", "items", "contaminated")]
-    found = docs.select(*names, F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<int>").alias("hit_ranges"), F.array().cast("array<string>").alias("items"))
+    found = docs.select(*[F.col(f"`{c}`") for c in names], F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<int>").alias("hit_ranges"), F.array().cast("array<string>").alias("items"))
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
         shared = spark.sparkContext.broadcast(Windows([tuple(r) for r in part.collect()], window))
@@ -146,7 +147,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` leaves clean, with their columns as they are."""
-    named = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
-    text = f"c{docs.columns.index('text')}"
-    clean = find_contamination(named.withColumnRenamed(text, "text"), benchmark, window).where(~F.col("contaminated"))
-    return clean.select(*[F.col("text" if f"c{i}" == text else f"c{i}").alias(n) for i, n in enumerate(docs.columns)])
+    return set_aside(docs, ["text"], lambda d: find_contamination(d, benchmark, window).where(~F.col("contaminated")))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmart.llm import bpe, contamination, licenses, line_dedup, sharding
+from newsmart.llm import bpe, contamination, language, licenses, line_dedup, sharding, toxicity
 from newsmart.llm import near_duplicates as near
 from newsmart.llm import personal_data as pii
 
@@ -75,3 +75,25 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License statements in each document."""
     found = licenses.scan_licenses(_read(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, by the checksum of their id, that models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled ones that are not held out."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
+    model = toxicity.train(docs.where(~_held_out()).join(labels, "doc_id"))
+    found = toxicity.score(docs.select("doc_id", _held_out().alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from the documents that are not held out."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    models = language.train(docs.where(~_held_out()))
+    found = language.identify(docs.select("doc_id", _held_out().alias("held_out"), "text"), models)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
