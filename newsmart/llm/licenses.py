@@ -1,7 +1,7 @@
 """License statements in texts by ordered signature rules.
 
 A rule is a regular expression for the wording of one license. It is tried only
-on texts that contain its keyword. Where detections overlap, one that lies
+on texts that contain its keywords. Where detections overlap, one that lies
 within another of the same or a higher priority is dropped, so "MIT License"
 inside a longer grant does not count twice. Runs on built-in SQL functions only.
 """
@@ -20,81 +20,83 @@ _WORD, _APART = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[\x00-\x2F\x3A-\x4
 
 # Phrases whose places are always reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+_PHRASE_KEYWORDS = {"cc by": "cc+by", "general public license": "licen+public", "all rights reserved": "reserved+rights"}
 
-# Label | keyword | wording, most specific rules first. A space stands for any
+# Label | keywords | wording, most specific rules first. A text must contain all
+# keywords, the rarest of which stands first. A space stands for any
 # run of spaces and punctuation, <v> for each listed version of the license.
 GRANTS = """
-apache-2.0 | apache | licensed under the apache license,? version 2
-mit-text | permission is hereby | permission is hereby granted,? free of charge,? to any person obtaining a copy
-bsd-text | redistribution and use | redistribution and use in source and binary forms,? with or without modification
-isc-text | permission to use | permission to use,? copy,? modify,? and(?:/or)? distribute this software for any purpose
-zlib-text | altered source | altered source versions must be plainly marked
-boost-text | boost software | distributed under the boost software license
-gpl-text | gnu general | redistribute it and/or modify it under the terms of the gnu general public license
-lgpl-text | gnu lesser | redistribute it and/or modify it under the terms of the gnu lesser general public license
-agpl-text | affero | redistribute it and/or modify it under the terms of the gnu affero general public license
-mpl-text | mozilla | subject to the terms of the mozilla public license
-epl-text | eclipse | made available under the terms of the eclipse public license
-cddl-text | cddl | subject to the terms of the common development and distribution license
+apache-2.0 | licen+apache | licensed under the apache license,? version 2
+mit-text | permission | permission is hereby granted,? free of charge,? to any person obtaining a copy
+bsd-text | redistribution | redistribution and use in source and binary forms,? with or without modification
+isc-text | permission | permission to use,? copy,? modify,? and(?:/or)? distribute this software for any purpose
+zlib-text | altered | altered source versions must be plainly marked
+boost-text | licen+boost | distributed under the boost software license
+gpl-text | licen+gnu | redistribute it and/or modify it under the terms of the gnu general public license
+lgpl-text | licen+gnu | redistribute it and/or modify it under the terms of the gnu lesser general public license
+agpl-text | licen+affero | redistribute it and/or modify it under the terms of the gnu affero general public license
+mpl-text | licen+mozilla | subject to the terms of the mozilla public license
+epl-text | licen+eclipse | made available under the terms of the eclipse public license
+cddl-text | licen+development | subject to the terms of the common development and distribution license
 unlicense | unencumbered | free and unencumbered software released into the public domain
-wtfpl | do what the | do what the fuck you want to public license
+wtfpl | licen+want | do what the fuck you want to public license
 cc0-text | waived | waived all copyright and related
-cc-text | creative | licensed under (?:a|the) creative commons [a-z -]{4,60}
-ogl-text | open government | contains public sector information licensed under the open government licen[cs]e
-gfdl-text | gnu free | under the terms of the gnu free documentation license
-artistic-text | artistic | under the terms of the artistic license
+cc-text | commons+creative | licensed under (?:a|the) creative commons [a-z -]{4,60}
+ogl-text | licen+government | contains public sector information licensed under the open government licen[cs]e
+gfdl-text | licen+gnu | under the terms of the gnu free documentation license
+artistic-text | licen+artistic | under the terms of the artistic license
 proprietary-text | proprietary | (?:confidential and proprietary|proprietary and confidential)
 no-redistribution | reproduction | no part of this (?:publication|work|book|document) may be reproduced
 unauthorized-copying | unauthori | unauthori[sz]ed copying of this file
 """
 NAMES = """
-apache-<v> | apache | apache license,? (?:version |v)?<v> | 1.0 1.1 2.0
-gpl-<v> | general public | gnu general public license,? (?:version |v)?<v> | 1 2 3 2.0 3.0
-lgpl-<v> | general public | gnu (?:lesser|library) general public license,? (?:version |v)?<v> | 2 2.1 3 3.0
-agpl-<v> | affero | gnu affero general public license,? (?:version |v)?<v> | 1 3 3.0
+apache-<v> | licen+apache | apache license,? (?:version |v)?<v> | 1.0 1.1 2.0
+gpl-<v> | licen+public | gnu general public license,? (?:version |v)?<v> | 1 2 3 2.0 3.0
+lgpl-<v> | licen+public | gnu (?:lesser|library) general public license,? (?:version |v)?<v> | 2 2.1 3 3.0
+agpl-<v> | licen+affero | gnu affero general public license,? (?:version |v)?<v> | 1 3 3.0
 gpl-<v> | gpl | gpl ?(?:v|version )?<v> | 1 2 3 2.0 3.0
 lgpl-<v> | lgpl | lgpl ?(?:v|version )?<v> | 2 2.1 3 3.0
 agpl-<v> | agpl | agpl ?(?:v|version )?<v> | 1 3 3.0
-gfdl-<v> | free documentation | gnu free documentation license,? (?:version |v)?<v> | 1.1 1.2 1.3
-mpl-<v> | mozilla | mozilla public license,? (?:version |v)?<v> | 1.0 1.1 2.0
-epl-<v> | eclipse | eclipse public license,? (?:version |v)?<v> | 1.0 2.0
-eupl-<v> | european union | european union public licen[cs]e,? (?:version |v)?<v> | 1.0 1.1 1.2
-cddl-<v> | distribution license | common development and distribution license,? (?:version |v)?<v> | 1.0 1.1
-cc-by-<v> | cc | cc by <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-sa-<v> | cc | cc by sa <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-<v> | cc | cc by nc <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nd-<v> | cc | cc by nd <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-sa-<v> | cc | cc by nc sa <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-nd-<v> | cc | cc by nc nd <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-<v> | creative | creative commons attribution <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-sa-<v> | creative | creative commons attribution share ?alike <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-<v> | creative | creative commons attribution non ?commercial <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nd-<v> | creative | creative commons attribution no ?deriv(?:ative)?s <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-sa-<v> | creative | creative commons attribution non ?commercial share ?alike <v> | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-nd-<v> | creative | creative commons attribution non ?commercial no ?deriv(?:ative)?s <v> | 1.0 2.0 2.5 3.0 4.0
+gfdl-<v> | licen+documentation | gnu free documentation license,? (?:version |v)?<v> | 1.1 1.2 1.3
+mpl-<v> | licen+mozilla | mozilla public license,? (?:version |v)?<v> | 1.0 1.1 2.0
+epl-<v> | licen+eclipse | eclipse public license,? (?:version |v)?<v> | 1.0 2.0
+eupl-<v> | licen+european | european union public licen[cs]e,? (?:version |v)?<v> | 1.0 1.1 1.2
+cddl-<v> | licen+development | common development and distribution license,? (?:version |v)?<v> | 1.0 1.1
+cc-by-<v> | cc+by | cc by <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-sa-<v> | cc+by | cc by sa <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-<v> | cc+by | cc by nc <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nd-<v> | cc+by | cc by nd <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-sa-<v> | cc+by | cc by nc sa <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-nd-<v> | cc+by | cc by nc nd <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-<v> | commons+creative | creative commons attribution <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-sa-<v> | commons+creative | creative commons attribution share ?alike <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-<v> | commons+creative | creative commons attribution non ?commercial <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nd-<v> | commons+creative | creative commons attribution no ?deriv(?:ative)?s <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-sa-<v> | commons+creative | creative commons attribution non ?commercial share ?alike <v> | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-nd-<v> | commons+creative | creative commons attribution non ?commercial no ?deriv(?:ative)?s <v> | 1.0 2.0 2.5 3.0 4.0
 cc0-<v> | cc0 | cc0 <v> | 1.0
-artistic-<v> | artistic | artistic license,? (?:version |v)?<v> | 1.0 2.0
-bsd-<v>-clause | clause | (?:bsd <v> clause|<v> clause bsd) | 0 2 3 4
-bsl-<v> | boost | boost software license,? (?:version |v)?<v> | 1.0
-odbl-<v> | open database | open database license,? (?:version |v)?<v> | 1.0
-ofl-<v> | open font | sil open font license,? (?:version |v)?<v> | 1.0 1.1
+artistic-<v> | licen+artistic | artistic license,? (?:version |v)?<v> | 1.0 2.0
+bsd-<v>-clause | clause+bsd | (?:bsd <v> clause|<v> clause bsd) | 0 2 3 4
+bsl-<v> | licen+boost | boost software license,? (?:version |v)?<v> | 1.0
+odbl-<v> | licen+database | open database license,? (?:version |v)?<v> | 1.0
+ofl-<v> | licen+font | sil open font license,? (?:version |v)?<v> | 1.0 1.1
 openrail | openrail | (?:creativeml )?openrail
-mit | mit | (?:the )?mit licen[cs]e
-isc | isc | isc licen[cs]e
-zlib | zlib | zlib licen[cs]e
-postgresql | postgresql | postgresql licen[cs]e
-python | python | python software foundation licen[cs]e
+mit | licen+mit | (?:the )?mit licen[cs]e
+isc | licen+isc | isc licen[cs]e
+zlib | licen+zlib | zlib licen[cs]e
+postgresql | licen+postgresql | postgresql licen[cs]e
+python | licen+python | python software foundation licen[cs]e
 """
 MENTIONS = """
-apache | apache | apache licen[cs]e
-gpl | general public | (?:gnu )?general public licen[cs]e
-lgpl | lesser | (?:gnu )?lesser general public licen[cs]e
-agpl | affero | (?:gnu )?affero general public licen[cs]e
-bsd | bsd | bsd licen[cs]e
-mpl | mozilla | mozilla public licen[cs]e
-epl | eclipse | eclipse public licen[cs]e
-creative-commons | creative | creative commons
-public-domain | public domain | (?:in|into|to) the public domain
+apache | licen+apache | apache licen[cs]e
+gpl | licen+public | (?:gnu )?general public licen[cs]e
+lgpl | licen+lesser | (?:gnu )?lesser general public licen[cs]e
+agpl | licen+affero | (?:gnu )?affero general public licen[cs]e
+bsd | licen+bsd | bsd licen[cs]e
+mpl | licen+mozilla | mozilla public licen[cs]e
+epl | licen+eclipse | eclipse public licen[cs]e
+creative-commons | commons+creative | creative commons
+public-domain | domain+public | (?:in|into|to) the public domain
 copyright | copyright | copyright (?:c )?(?:19|20)[0-9]{2}
 copyright | © | © ?(?:19|20)[0-9]{2}
 reserved | reserved | all rights reserved
@@ -104,7 +106,7 @@ spdx | spdx | spdx licen[cs]e identifier [a-z0-9.+-]{2,40}
 
 
 def _rules() -> list[tuple[str, int, str, str]]:
-    """(label, priority, keyword, pattern) of every signature."""
+    """(label, priority, keywords, pattern) of every signature."""
     rules = []
     for priority, table in ((3, GRANTS), (2, NAMES), (1, MENTIONS)):
         for line in table.strip().splitlines():
@@ -116,13 +118,15 @@ def _rules() -> list[tuple[str, int, str, str]]:
     return rules
 
 
-def _rule(label: str, priority: int, keyword: str, pattern: str) -> Column:
-    return F.struct(F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
+def _rule(label: str, priority: int, keywords: str, pattern: str) -> Column:
+    rarest, _, other = keywords.partition("+")
+    values = {"label": label, "priority": priority, "rarest": rarest, "other": other, "pattern": pattern}
+    return F.struct(*[F.lit(v).alias(k) for k, v in values.items()])
 
 
 def _phrase(phrase: str, label: str) -> Column:
     words = (_APART + "++").join(phrase.split())
-    return _rule(label, 0, phrase.split()[0], f"(?i)(?<!{_WORD}){words}(?!{_WORD})")
+    return _rule(label, 0, _PHRASE_KEYWORDS[phrase], f"(?i)(?<!{_WORD}){words}(?!{_WORD})")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -144,11 +148,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), F.struct(*others, F.regexp_count(text, F.lit(_WORD + "++")).cast("bigint").alias("n_words")).alias("doc"), text.alias("text")
     )
     rules = F.array(*[_phrase(*p) for p in PHRASES.items()], *[_rule(*r) for r in _rules()])
-    keywords = sorted({k for _, _, k, _ in _rules()} | {p.split()[0] for p in PHRASES})
-    needed = [k for k in keywords if not any(other != k and other in k for other in keywords)]
-    gated = lambda low: F.when(
-        reduce(Column.__or__, [F.contains(low, F.lit(k)) for k in needed]), F.filter(rules, lambda r: F.contains(low, r["keyword"]))
-    )
+    keywords = {k.split("+")[0] for k in [*_PHRASE_KEYWORDS.values(), *[r[2] for r in _rules()]]}
+    worth = lambda low: reduce(Column.__or__, [F.contains(low, F.lit(k)) for k in sorted(keywords)])
+    gated = lambda low: F.when(worth(low), F.filter(rules, lambda r: F.contains(low, r["rarest"]) & F.contains(low, r["other"])))
     tried = numbered.select("row", "doc", "text", F.explode_outer(spans.bound(F.lower("text"), gated)).alias("rule"))
     # Phrases are placed by words, signatures by characters.
     size = lambda t: F.when(F.col("rule.priority") == 0, F.regexp_count(t, F.lit(_WORD + "++"))).otherwise(F.length(t))
