@@ -3,9 +3,9 @@
 Each function takes a SparkSession and a folder holding one Parquet file per
 table (``<folder>/<table>.parquet``: ``news``, ``raw_news``, ``raw_lines``,
 ``category_mapping``, ``uncategorized_news``, ``portion_log``, ``feeds``,
-``feed_fetches``) and returns a DataFrame. Jobs that change tables first copy
-the tables they change into a fresh working store under the session's
-checkpoint folder, so the given folder is only ever read.
+``feed_fetches``) and returns a DataFrame. Jobs that change tables work on a
+fresh store under the session's checkpoint folder that starts from the given
+folder and keeps new rows itself, so the given folder is only ever read.
 
 Reports that need a run instant use the session setting
 ``newsmart.report.asOf`` (ISO-8601), by default ``REPORT_AS_OF``: the daily
@@ -225,17 +225,15 @@ def timestamp_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _work_store(spark: SparkSession, tables_dir: str, names: list[str], label: str) -> TableStore:
-    """A fresh store holding copies of the named tables; the given folder stays untouched."""
+    """A fresh store whose named tables start from the given folder; new rows go to the store, the folder stays untouched."""
     store = TableStore(spark, fs.fresh_dir(spark, label))
     for name in names:
-        store.replace(name, read_table(spark, tables_dir, name))
+        store.adopt(name, f"{tables_dir.rstrip('/')}/{name}.parquet")
     return store
 
 
 def _loaded_store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
-    store = TableStore(spark, fs.fresh_dir(spark, label))
-    tables = {name: read_table(spark, tables_dir, name) for name in load.BASE_TABLES}
-    return load.start_store(store, tables)
+    return _work_store(spark, tables_dir, load.BASE_TABLES, label)
 
 
 def prepare_news(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,8 +513,11 @@ def quarantine_category_suggest(spark: SparkSession, tables_dir: str) -> DataFra
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the folder read as a file stream."""
-    schema = read_table(spark, tables_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if fs.is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)  # streams watch folders, not files
 
 
 def stream_raw_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -632,11 +633,10 @@ def source_metrics_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The base tables of a store exposed to SQL by name, queried with ``spark.sql``."""
-    store = _loaded_store(spark, tables_dir, "views")
-    names = store.register_views(["news", "uncategorized_news", "category_mapping", "portion_log"])
-    union = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in names)
-    return spark.sql(union)
+    """The base tables exposed to SQL by name, queried with ``spark.sql``."""
+    for name in load.BASE_TABLES:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in load.BASE_TABLES))
 
 
 # ---------------------------------------------------------------- coverage

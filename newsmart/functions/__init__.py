@@ -7,7 +7,9 @@ from newsmart.functions.columns import (
     format_db_text,
     format_iso_seconds,
     format_iso_utc,
+    complete_json,
     is_active_category,
+    is_json_object,
     news_hash,
     normalize_tag,
     normalize_tags,
@@ -31,7 +33,9 @@ __all__ = [
     "format_db_text",
     "format_iso_seconds",
     "format_iso_utc",
+    "complete_json",
     "is_active_category",
+    "is_json_object",
     "news_hash",
     "normalize_tag",
     "normalize_tags",

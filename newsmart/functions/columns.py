@@ -25,7 +25,7 @@ WEEKDAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 # Shape of an ISO-8601 instant: optional fraction and a 'Z' or +-HH:MM offset.
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 # RFC-822 date after the optional weekday: day, month, year, time, numeric zone.
 RFC822_PATTERN = "d MMM yyyy HH:mm[:ss] Z"
@@ -44,7 +44,7 @@ RFC822_ZONES = {
     "PDT": "-0700",
 }
 RFC822_SHAPE = (
-    r"^(?:[A-Za-z]{3},\s*)?\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}(?::\d{2})? "
+    r"^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}(?::\d{2})? "
     r"(?:[+-]\d{4}|GMT|UT|[ECMP][SD]T)$"
 )
 
@@ -99,8 +99,9 @@ def parse_timestamp(text: Column | str) -> Column:
     t = _col(text)
     # Within the checked shape, Spark's own timestamp cast reads exactly this
     # ISO form (and rejects impossible dates) about twice as fast as a pattern.
-    iso = F.when(t.rlike(ISO_INSTANT_SHAPE), t.try_cast("timestamp"))
-    rfc_body = F.regexp_replace(t, r"^[A-Za-z]{3},\s*", "")
+    # Digits beyond the microsecond are cut.
+    iso = F.when(t.rlike(ISO_INSTANT_SHAPE), F.regexp_replace(t, r"(\.\d{6})\d+", "$1").try_cast("timestamp"))
+    rfc_body = F.regexp_replace(t, r"^[A-Za-z]{3}, ", "")
     zones = F.create_map(*[F.lit(x) for kv in RFC822_ZONES.items() for x in kv])
     zone_offset = F.try_element_at(zones, F.regexp_extract(rfc_body, r" ([A-Z]+)$", 1))
     numeric = F.when(
@@ -183,10 +184,31 @@ def tags_to_json(tags: Column | str) -> Column:
     return F.coalesce(F.to_json(_col(tags)), F.lit("[]"))
 
 
+def complete_json(text: Column | str) -> Column:
+    """The one JSON value that makes up the whole text, as a variant; null for anything else.
+
+    Spark's parser stops at the end of the first value, so the text is read as
+    a field of an object in which another field follows.
+    """
+    wrapped = F.concat(F.lit('{"v":'), _col(text), F.lit(',"end":1}'))
+    whole = F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))
+    return F.when(whole, F.try_variant_get(F.try_parse_json(wrapped), "$.v", "variant"))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the whole text is one JSON object, which may repeat a name."""
+    t = _col(text)
+    # Variants cannot hold repeated names; those objects are checked without one.
+    wrapped = F.concat(F.lit('{"v":'), t, F.lit(',"end":1}'))
+    names = F.json_object_keys(t)
+    repeated = (F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))) & (F.size(F.array_distinct(names)) < F.size(names))
+    return F.coalesce(F.schema_of_variant(complete_json(t)).startswith("OBJECT") | repeated, F.lit(False))
+
+
 def tags_from_json(text: Column | str) -> Column:
     """JSON text to a tag list; null unless the text is a JSON array of strings."""
     t = _col(text)
-    shape = F.schema_of_variant(F.try_parse_json(t))
+    shape = F.schema_of_variant(complete_json(t))
     return F.when(shape.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.from_json(t, "array<string>"))
 
 

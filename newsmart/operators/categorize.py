@@ -7,8 +7,6 @@ is the sentinel category, are "unmatched" and go to the quarantine.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,62 +21,30 @@ from newsmart.functions import (
     text_length,
 )
 from newsmart.operators.dictionary import lookup_pairs
-from newsmart.operators.joins import broadcast_if_small
 from newsmart.sources import fs
 
-# Largest active dictionary inlined into the plan as a map literal. Larger
-# dictionaries are looked up with a join of the exploded tags instead.
-INLINE_DICTIONARY_LIMIT = 5000
-
-
-def _first_match_inline(tags: Column, pairs: list[tuple[str, str]]) -> Column:
-    """Category of the first tag in the map, walking the list once.
-
-    ``coalesce`` stops looking once a category is found, and no intermediate
-    array is built (faster than mapping every tag and filtering).
-    """
-    lookup = F.create_map(*itertools.chain.from_iterable((F.lit(k), F.lit(v)) for k, v in pairs))
-    return F.aggregate(tags, F.lit(None).cast("string"), lambda found, t: F.coalesce(found, F.try_element_at(lookup, F.lower(t))))
-
 
 def categorize(items: DataFrame, mapping: DataFrame, tags_col: str = "Categories", out_col: str = "canonical_category") -> DataFrame:
     """Add the category of each item's first tag found in the active dictionary.
 
     The lookup is exact after lower-casing the item's tag (no trimming);
     dictionary tags are not lower-cased, so a tag with a capital never matches.
-    A small dictionary (the usual case) travels inside the plan as a map
-    literal and each row is resolved where it lies, with no shuffle. Beyond
-    ``INLINE_DICTIONARY_LIMIT`` tags the lookup becomes a join.
-    """
-    pairs_df = lookup_pairs(mapping)
-    sample = pairs_df.limit(INLINE_DICTIONARY_LIMIT + 1).collect()
-    if len(sample) <= INLINE_DICTIONARY_LIMIT:
-        if sample:
-            first = _first_match_inline(F.col(tags_col), [(r[0], r[1]) for r in sample])
-        else:
-            first = F.lit(None).cast("string")
-        return items.withColumn(out_col, F.coalesce(first, F.lit(UNKNOWN_CATEGORY)))
-    return _categorize_by_join(items, pairs_df, tags_col, out_col)
-
-
-def _categorize_by_join(items: DataFrame, pairs: DataFrame, tags_col: str, out_col: str) -> DataFrame:
-    """Large-dictionary lookup: resolve each distinct tag list once, then join back.
 
     The category depends only on the tag list, so lists are de-duplicated
-    (partially, on every task) before the lookup, and items join back on the
-    list itself; nothing depends on row order.
+    (partially, on every task), resolved by a hash join with the dictionary,
+    and joined back to the items on the list itself. The resolved lists are
+    checkpointed: adaptive execution then knows their size, broadcasts them if
+    they are small and otherwise splits a list that many items carry.
     """
-    lists = items.select(F.col(tags_col).alias("_tags")).where(F.col("_tags").isNotNull()).distinct()
+    lists = items.select(F.col(tags_col).alias("_tags")).where(F.size(tags_col) > 0).distinct()
     exploded = lists.select("_tags", F.posexplode("_tags").alias("_pos", "_tag")).where(F.col("_tag").isNotNull())
+    fs.work_root(items.sparkSession)
     resolved = (
-        exploded.join(broadcast_if_small(pairs), normalize_tag("_tag") == F.col("raw_category"))
+        exploded.join(lookup_pairs(mapping), normalize_tag("_tag") == F.col("raw_category"))
         .groupBy("_tags")
         .agg(F.min_by("canonical_category", "_pos").alias("_first"))
+        .checkpoint()
     )
-    # One row per distinct list: broadcast when small, so a list carried by a
-    # large share of the items never concentrates on one task.
-    fs.work_root(items.sparkSession)
-    resolved = broadcast_if_small(resolved.checkpoint())
     return (
         items.join(resolved, items[tags_col] == resolved["_tags"], "left")
         .withColumn(out_col, F.coalesce(F.col("_first"), F.lit(UNKNOWN_CATEGORY)))
@@ -181,21 +147,15 @@ def quarantine_candidates(staged: DataFrame) -> DataFrame:
     return first.select("news_hash", "title", "url", "published_datetime", F.col("tags_json").alias("categories"))
 
 
-# Most candidate keys probed against the target through a broadcast. A daily
-# batch is small next to the fact table: probing the target with the batch's
-# keys reads only its key column and never shuffles it. Larger batches use a
-# shuffled anti-join.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
+def insert_if_absent(candidates: DataFrame, target: DataFrame, key: str = "news_hash") -> DataFrame:
+    """Candidate rows whose key is not in the target table (keys compare exactly).
 
-def insert_if_absent(candidates: DataFrame, target: DataFrame, key: str = "news_hash",
-                     broadcast_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """Candidate rows whose key is not in the target table (keys compare exactly)."""
-    keys = candidates.select(key)
-    if keys.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        present = target.select(key).join(F.broadcast(keys), key, "left_semi")
-        return candidates.join(present, key, "left_anti")
-    return candidates.join(target.select(key), key, "left_anti")
+    The target is first reduced to the candidates' keys. Spark broadcasts those
+    when they are small, as in a daily load, and then reads only the key column
+    of the target and shuffles nothing of it.
+    """
+    present = target.select(key).join(candidates.select(key), key, "left_semi")
+    return candidates.join(present, key, "left_anti")
 
 
 def quarantine_decode(quarantine: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsmart.functions import UNKNOWN_CATEGORY, normalize_tag, utc_date
 from newsmart.operators.dictionary import mapping_active
+from newsmart.operators.components import connected_components
 from newsmart.sources import fs
 
 
@@ -98,67 +99,23 @@ def tag_category_propagation(pairs: DataFrame, mapping: DataFrame, max_rounds: i
     return learned.select("tag", F.col("category").alias("suggested_category"), "support")
 
 
-# Groups with more rows than this are joined to their label in salted buckets.
-HOT_GROUP_ROWS = 100_000
-SALT_BUCKETS = 32
-
-
-def _story_memberships(news: DataFrame, hot_rows: int) -> DataFrame:
-    """(news_hash, grp, salt) for every row in a group shared by two or more rows.
-
-    Rows of a group larger than ``hot_rows`` get one of ``SALT_BUCKETS`` salts,
-    so joins on the group spread a hot URL or title over many tasks.
-    """
-    by_url = news.select("news_hash", F.concat(F.lit("u|"), F.col("url")).alias("grp"))
-    title = F.lower(F.regexp_replace(F.col("title"), r"(?U)^\s+|\s+$", ""))
-    by_title = news.where(F.col("published_datetime").isNotNull()).select(
-        "news_hash",
-        F.concat(F.lit("t|"), utc_date("published_datetime").cast("string"), F.lit("|"), title).alias("grp"),
-    )
-    memberships = by_url.unionByName(by_title).where(F.col("grp").isNotNull())
-    sizes = memberships.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    salt = F.when(F.col("n") > hot_rows, F.pmod(F.xxhash64("news_hash"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0))
-    return memberships.join(sizes, "grp").select("news_hash", "grp", salt.cast("int").alias("salt"), (F.col("n") > hot_rows).alias("hot"))
-
-
-def story_clusters(news: DataFrame, max_rounds: int = 100, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def story_clusters(news: DataFrame) -> DataFrame:
     """News rows in clusters of at least two: rows with an equal URL, or an
     equal trimmed, lower-cased title on the same UTC day, transitively.
 
-    Connected components by min-label propagation over the row-group graph:
-    each group takes the smallest label of its rows, each row the smallest
-    label of its groups, until nothing changes. Rows in no shared group never
-    enter the iteration. Group labels are aggregated with partial ``min``;
-    when a hot group's label goes back to its rows, only that one label row
-    is copied to the group's salt buckets. ``cluster_id`` is the smallest
+    Every row is linked with the smallest key of each group it shares, so a
+    group costs one link per row however large it is, and the clusters are the
+    connected components of these links. ``cluster_id`` is the smallest
     ``news_hash``.
     """
     fs.work_root(news.sparkSession)
-    memberships = _story_memberships(news, hot_rows).checkpoint()
-    hot_groups = memberships.where("hot").select("grp").distinct().withColumn("_hot", F.lit(True)).checkpoint()
-    labels = memberships.select("news_hash").distinct().withColumn("label", F.col("news_hash")).checkpoint()
-    buckets = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
-    for _ in range(max_rounds):
-        group_label = memberships.join(labels, "news_hash").groupBy("grp").agg(F.min("label").alias("glabel"))
-        salted = group_label.join(hot_groups, "grp", "left").select("grp", "glabel", F.explode(buckets).alias("salt"))
-        nxt = (
-            memberships.join(salted, ["grp", "salt"])
-            .groupBy("news_hash")
-            .agg(F.min("glabel").alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "news_hash").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
-    # At most (rows / hot_rows) clusters can be hot, so their list is small
-    # enough to broadcast; only their rows are salted.
-    hot = sizes.where(F.col("cluster_size") > hot_rows).select("label").withColumn("_hot", F.lit(True))
-    rows = labels.join(F.broadcast(hot), "label", "left").select(
-        "news_hash",
-        "label",
-        F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64("news_hash"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0)).cast("int").alias("salt"),
-    )
-    salted_sizes = sizes.join(F.broadcast(hot), "label", "left").select("label", "cluster_size", F.explode(buckets).alias("salt"))
-    return rows.join(salted_sizes, ["label", "salt"]).select("news_hash", F.col("label").alias("cluster_id"), "cluster_size")
+    title = F.lower(F.regexp_replace(F.col("title"), r"(?U)^\s+|\s+$", ""))
+    day = utc_date("published_datetime")
+    by_url = news.select("news_hash", F.struct(F.lit("url").alias("kind"), F.lit(None).cast("date").alias("day"), F.col("url").alias("text")).alias("grp"))
+    by_title = news.where("published_datetime is not null").select("news_hash", F.struct(F.lit("title").alias("kind"), day.alias("day"), title.alias("text")).alias("grp"))
+    memberships = by_url.unionAll(by_title).where("grp.text is not null")
+    # Checkpointed, so that adaptive execution can split a hot URL or title in the joins below.
+    shared = memberships.groupBy("grp").agg(F.min("news_hash").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    members = connected_components(memberships.join(shared, "grp"), "news_hash", "first").checkpoint()
+    sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size")).checkpoint()
+    return members.join(sizes, "component").select(F.col("node").alias("news_hash"), F.col("component").alias("cluster_id"), "cluster_size")

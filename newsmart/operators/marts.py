@@ -102,13 +102,16 @@ def category_to_source_stat(news_or_counts: DataFrame, as_of: str | dt.datetime)
     return schemas.conform(out, schemas.CATEGORY_TO_SOURCE_STAT)
 
 
+def within_days(news: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """News published from ``first`` to ``last`` (UTC), as a half-open time range the scan can prune on."""
+    start, end = (dt.datetime.combine(d, dt.time(0), tzinfo=dt.timezone.utc) for d in (first, last + dt.timedelta(days=1)))
+    return news.where((F.col("published_datetime") >= F.lit(start)) & (F.col("published_datetime") < F.lit(end)))
+
+
 def last_day_filter(news: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """News published on the last day, as a half-open time range the scan can prune on."""
     day = last_day_of(as_of)
-    start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    ts = F.col("published_datetime")
-    return news.where((ts >= F.lit(start)) & (ts < F.lit(end)))
+    return within_days(news, day, day)
 
 
 WEEKDAY_DISPLAY_ORDER = ["Wed", "Tue", "Thu", "Sun", "Sat", "Mon", "Fri"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmart.functions import url_host, utc_date, utc_hour, weekday_name
-from newsmart.operators.marts import last_day_of
+from newsmart.operators.marts import last_day_of, within_days
 
 
 def _dated_daily(news: DataFrame) -> DataFrame:
@@ -134,9 +134,7 @@ def source_anomaly_days(news: DataFrame, start: dt.date, end: dt.date, threshold
     """
     n_days = (end - start).days + 1
     day = utc_date("published_datetime")
-    in_range = news.select(url_host("url").alias("source_id"), day.alias("published_date")).where(
-        F.col("source_id").isNotNull() & (F.col("published_date") >= F.lit(start)) & (F.col("published_date") <= F.lit(end))
-    )
+    in_range = within_days(news, start, end).select(url_host("url").alias("source_id"), day.alias("published_date")).where("source_id is not null")
     daily = in_range.groupBy("source_id", "published_date").agg(F.count(F.lit(1)).alias("news_qty"))
     means = daily.groupBy("source_id").agg(
         (F.sum("news_qty") / F.lit(n_days)).alias("mean"), F.count(F.lit(1)).alias("active")
@@ -177,7 +175,7 @@ def daily_volume_forecast(news: DataFrame, as_of: str | dt.datetime, horizon: in
     """
     last = last_day_of(as_of)
     first = last - dt.timedelta(days=7 * history_weeks - 1)
-    daily = _dated_daily(news).where((F.col("published_date") >= F.lit(first)) & (F.col("published_date") <= F.lit(last)))
+    daily = _dated_daily(within_days(news, first, last))
     categories = news.select("canonical_category").distinct()
     calendar = categories.select(
         "canonical_category", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("published_date")

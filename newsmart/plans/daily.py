@@ -49,12 +49,7 @@ def daily_refresh(
         run = collect.collect_feeds(spark, feed_list, landing_dir, store)
     # Every landed portion the load record does not mark as loaded, including
     # any landed by an earlier run that stopped before its load.
-    loaded = {r[0] for r in store.read("portion_log", schemas.PORTION_LOG).where(F.col("loaded_at").isNotNull()).select("portion").collect()}
-    unread = sorted(set(landing.portion_files(spark, landing_dir).values()) - loaded)
-    landed = landing.scan_portions(landing.read_lines(spark, landing_dir, portions=unread)).select(
-        "portion", "Categories", "Title", "Url", "PublishedDateTime"
-    )
-    raw = schemas.conform(raw_layer, schemas.RAW_NEWS).unionByName(schemas.conform(landed, schemas.RAW_NEWS))
+    raw = schemas.conform(raw_layer, schemas.RAW_NEWS).unionByName(load.unread_landed(store, landing_dir))
     loaded = load.prepare_news(store, raw)
     retried = load.recategorize(store)
     compacted = 0

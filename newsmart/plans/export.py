@@ -9,6 +9,7 @@ a new snapshot, visible once committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from newsmart import schemas
@@ -19,14 +20,16 @@ EXPORT = StructType(schemas.NEWS.fields + [StructField("published_date", DateTyp
 
 
 def export_news(news: DataFrame, store: TableStore, name: str = "news_by_day", max_records_per_file: int = 1_000_000) -> str:
-    """Write ``news`` partitioned by ``published_date`` and ``canonical_category``."""
+    """Write ``news`` partitioned by ``published_date`` and ``category``."""
     with_day = news.withColumn("published_date", utc_date("published_datetime"))
-    laid_out = with_day.hint("rebalance", "published_date", "canonical_category")
+    # Folder names cannot tell an empty category from a missing one, so the
+    # category also stays in the files; ``category`` only names the folders.
+    laid_out = with_day.withColumn("category", F.col("canonical_category")).hint("rebalance", "published_date", "category")
     snapshot = store._table_dir(name) + f"/snapshot={store._next_number(name)}"
     (
         laid_out.write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("published_date", "canonical_category")
+        .partitionBy("published_date", "category")
         .parquet(snapshot)
     )
     return snapshot

@@ -12,7 +12,7 @@ stopped midway converges to the result of one uninterrupted run.
 that now match move to ``news`` and are removed from the quarantine, which is
 written as a new snapshot.
 
-The staged batch is checkpointed once, so the several outputs of a run never
+The staged batch is written once, so the several outputs of a run never
 recompute it and never see the tables they have just appended to.
 """
 
@@ -28,8 +28,7 @@ from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY, tags_to_json
 from newsmart.operators import categorize as cat
 from newsmart.operators import dictionary
-from newsmart.operators.joins import broadcast_if_small
-from newsmart.sources import fs
+from newsmart.sources import fs, landing
 from newsmart.sources.store import TableStore
 
 BASE_TABLES = ["news", "uncategorized_news", "category_mapping", "portion_log"]
@@ -60,9 +59,7 @@ class LoadRun:
 def unread_portions(raw: DataFrame, portion_log: DataFrame) -> DataFrame:
     """Raw rows whose portion has no load time in the record (absent counts as unread)."""
     loaded = portion_log.where(F.col("loaded_at").isNotNull()).select(F.col("portion").cast("int").alias("portion"))
-    # One row per fetch run: broadcast it, so a portion holding a large share
-    # of the raw rows never lands on one task.
-    return raw.join(broadcast_if_small(loaded), "portion", "left_anti")
+    return raw.join(loaded, "portion", "left_anti")
 
 
 def read_state(store: TableStore) -> dict[str, DataFrame]:
@@ -75,11 +72,11 @@ def read_state(store: TableStore) -> dict[str, DataFrame]:
 
 
 def stage_unread(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Unread raw rows, validated and categorised, checkpointed for reuse."""
+    """Unread raw rows, validated and categorised, written once for reuse."""
     fs.work_root(store.spark)
     state = read_state(store)
     unread = unread_portions(raw, state["portion_log"])
-    return cat.stage_items(unread, state["category_mapping"]).checkpoint(eager=True)
+    return fs.written(cat.stage_items(unread, state["category_mapping"]), "staged")
 
 
 def _append_counted(store: TableStore, name: str, rows: DataFrame, label: str) -> int:
@@ -91,14 +88,14 @@ def _append_counted(store: TableStore, name: str, rows: DataFrame, label: str) -
 def append_news(store: TableStore, staged: DataFrame) -> int:
     """Append the first copy of every matched key not yet in ``news``."""
     news = store.read("news", schemas.NEWS)
-    new_rows = cat.insert_if_absent(cat.news_candidates(staged), news)
+    new_rows = cat.insert_if_absent(fs.written(cat.news_candidates(staged), "candidates"), news)
     return _append_counted(store, "news", schemas.conform(new_rows, schemas.NEWS), "news_added")
 
 
 def append_quarantine(store: TableStore, staged: DataFrame) -> int:
     """Append the first copy of every unmatched key not yet in the quarantine."""
     quarantine = store.read("uncategorized_news", schemas.UNCATEGORIZED_NEWS)
-    new_rows = cat.insert_if_absent(cat.quarantine_candidates(staged), quarantine)
+    new_rows = cat.insert_if_absent(fs.written(cat.quarantine_candidates(staged), "candidates"), quarantine)
     return _append_counted(store, "uncategorized_news", schemas.conform(new_rows, schemas.UNCATEGORIZED_NEWS), "quarantine_added")
 
 
@@ -132,7 +129,7 @@ def load_batch(store: TableStore, raw: DataFrame, now: dt.datetime | None = None
     now = now or dt.datetime.now(dt.timezone.utc)
     fs.work_root(store.spark)
     mapping = store.read("category_mapping", schemas.CATEGORY_MAPPING)
-    staged = cat.stage_items(raw, mapping).checkpoint(eager=True)
+    staged = fs.written(cat.stage_items(raw, mapping), "staged")
     return _load_staged(store, staged, now)
 
 
@@ -142,6 +139,22 @@ def prepare_news(store: TableStore, raw: DataFrame, now: dt.datetime | None = No
     return _load_staged(store, stage_unread(store, raw), now)
 
 
+def unread_landed(store: TableStore, landing_dir: str) -> DataFrame:
+    """Raw items of the landed portions that the load record does not mark as loaded.
+
+    Portions are fetch runs: their numbers are a short list, read on the Spark
+    driver to choose the files.
+    """
+    log = store.read("portion_log", schemas.PORTION_LOG).where(F.col("loaded_at").isNotNull())
+    unread = set(landing.portion_files(store.spark, landing_dir).values()) - {r["portion"] for r in log.select("portion").collect()}
+    return schemas.conform(landing.scan_portions(landing.read_lines(store.spark, landing_dir, portions=sorted(unread))), schemas.RAW_NEWS)
+
+
+def prepare_landed(store: TableStore, landing_dir: str) -> LoadRun:
+    """Load every landed portion that is not loaded yet."""
+    return prepare_news(store, unread_landed(store, landing_dir))
+
+
 def _load_staged(store: TableStore, staged: DataFrame, now: dt.datetime) -> LoadRun:
     unmatched = staged.where(F.col("canonical_category") == UNKNOWN_CATEGORY)
     summary = staged.agg(
@@ -152,7 +165,9 @@ def _load_staged(store: TableStore, staged: DataFrame, now: dt.datetime) -> Load
         F.count_if(F.col("reason").isNull() & (F.col("canonical_category") == UNKNOWN_CATEGORY)).alias("rows_unmatched"),
     ).first()
     run = LoadRun(dict(summary.asDict()))
-    store.append("rejects", schemas.conform(staged.where(F.col("reason").isNotNull()), schemas.REJECTS))
+    # What a stopped run has already recorded is not recorded again.
+    rejects = schemas.conform(staged.where(F.col("reason").isNotNull()), schemas.REJECTS)
+    store.append("rejects", rejects.exceptAll(store.read("rejects", schemas.REJECTS)))
     run.counts["news_added"] = append_news(store, staged)
     run.counts["quarantine_added"] = append_quarantine(store, staged)
     run.counts["tags_registered"] = register_tags(store, unmatched, "Categories")

@@ -54,17 +54,20 @@ FETCH_LOG = StructType(
 
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 
-_RSS_SCHEMA = (
+# What is read of a document: the items of an RSS channel and the entries of an Atom feed.
+_DOCUMENT_SCHEMA = (
     "channel struct<item: array<struct<guid: struct<_VALUE: string>, link: string, title: string,"
-    " category: array<struct<_VALUE: string>>, pubDate: string>>>, _corrupt_record string"
-)
-_ATOM_SCHEMA = (
-    "entry array<struct<id: string, title: struct<_VALUE: string>, category: array<struct<_term: string>>,"
+    " category: array<struct<_VALUE: string>>, pubDate: string>>>,"
+    " entry array<struct<id: string, title: struct<_VALUE: string>, category: array<struct<_term: string>>,"
     " published: string>>, _corrupt_record string"
 )
 
-# Name of the root element, after an optional XML declaration, comments and doctype.
-_ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.\-]*(?::[\w.\-]+)?)[\s/>]"
+# White space, comments and processing instructions, which may stand around the root element.
+_AROUND_ROOT = r"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
+# Prefix, name and attributes of the root element.
+_ROOT_PATTERN = r"(?s)^\x{FEFF}?" + _AROUND_ROOT + r"<(?:([\w.\-]+):)?([\w.\-]+)((?:\s[^>]*)?)>"
+_END_PATTERN = r"(?s)</(?:[\w.\-]+:)?(?:rss|feed)\s*>" + _AROUND_ROOT + "$"
+_ATOM_NAMESPACE = "http://www.w3.org/2005/Atom"
 
 
 _DECLARED_ENCODING = re.compile(rb"^\s*<\?xml[^>]*encoding=[\"']([A-Za-z0-9._-]+)[\"']")
@@ -74,7 +77,7 @@ def _decode(raw: bytes, header_charset: str | None) -> str:
     """Decode a document by its byte-order mark, HTTP charset or XML declaration, else UTF-8."""
     if raw.startswith(b"\xef\xbb\xbf"):
         return raw[3:].decode("utf-8", errors="replace")
-    declared = _DECLARED_ENCODING.match(raw[:256])
+    declared = _DECLARED_ENCODING.match(raw)
     for charset in (header_charset, declared.group(1).decode("ascii") if declared else None, "utf-8"):
         if charset:
             try:
@@ -101,7 +104,7 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], timeout: float, threads: i
         except urllib.error.HTTPError as e:
             return (url, started, int(e.code), None, f"HTTP {e.code}")
         except Exception as e:
-            return (url, started, None, None, f"{type(e).__name__}: {e}"[:500])
+            return (url, started, None, None, f"{type(e).__name__}: {e}")
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         for batch in batches:
@@ -121,29 +124,28 @@ def fetch_feeds(feeds: DataFrame, partitions: int | None = None, timeout: float
     return urls.mapInPandas(lambda it: _fetch_partition(it, timeout, threads), FETCH_RESULT)
 
 
-def _classified(fetches: DataFrame) -> DataFrame:
-    body = F.col("body")
-    root = F.regexp_extract(body, _ROOT_PATTERN, 1)
-    tail = F.rtrim(body)
-    kind = (
-        F.when((root == "rss") & tail.endswith("</rss>"), "rss")
-        .when(((root == "feed") | root.endswith(":feed")) & tail.endswith("feed>"), "atom")
-    )
-    return fetches.withColumn("_kind", kind)
-
-
 def _parsed(fetches: DataFrame) -> DataFrame:
-    c = _classified(fetches)
-    rss = F.from_xml(F.when(F.col("_kind") == "rss", F.col("body")), _RSS_SCHEMA, _XML_OPTIONS)
-    atom = F.from_xml(F.when(F.col("_kind") == "atom", F.col("body")), _ATOM_SCHEMA, _XML_OPTIONS)
-    return c.withColumn("_rss", rss).withColumn("_atom", atom).withColumn(
-        "_is_feed",
-        F.coalesce(
-            ((F.col("_kind") == "rss") & F.col("_rss").isNotNull() & F.col("_rss._corrupt_record").isNull())
-            | ((F.col("_kind") == "atom") & F.col("_atom").isNotNull() & F.col("_atom._corrupt_record").isNull()),
-            F.lit(False),
-        ),
-    )
+    """Fetches with ``_items``: the entries of a complete, well-formed feed document in raw form, null for anything else.
+
+    Each document is parsed once. An Atom feed is known by its namespace; a
+    prefix bound to it is taken off the element names first.
+    """
+    body = F.col("body")
+    prefix, name, attributes = (F.regexp_extract(body, _ROOT_PATTERN, i) for i in (1, 2, 3))
+    declared = F.concat(F.lit(r"\sxmlns"), F.when(prefix == "", "").otherwise(F.concat(F.lit(":"), prefix)), F.lit(r"\s*=\s*[\"']" + _ATOM_NAMESPACE + r"[\"']"))
+    is_atom = (name == "feed") & F.regexp_like(attributes, declared)
+    ended = body.rlike(_END_PATTERN)
+    kind = F.when((name == "rss") & (prefix == "") & ended, "rss").when(is_atom & ended, "atom")
+    plain = F.when(prefix == "", body).otherwise(F.regexp_replace(body, F.concat(F.lit("(</?)"), prefix, F.lit(":")), F.lit("$1")))
+    known = fetches.withColumn("_kind", kind).withColumn("_text", F.when(F.col("_kind").isNotNull(), plain))
+    document = known.withColumn("_document", F.from_xml("_text", _DOCUMENT_SCHEMA, _XML_OPTIONS))
+    texts = lambda categories, field: F.coalesce(F.transform(categories, lambda c: c[field]), F.array().cast("array<string>"))
+    item = lambda tags, title, url, date: F.struct(tags.alias("Categories"), title.alias("Title"), url.alias("Url"), date.alias("date"))
+    of_rss = lambda e: item(texts(e["category"], "_VALUE"), e["title"], F.coalesce(e["guid"]["_VALUE"], e["link"]), e["pubDate"])
+    of_atom = lambda e: item(texts(e["category"], "_term"), e["title"]["_VALUE"], e["id"], e["published"])
+    found = F.when(F.col("_kind") == "rss", F.transform("_document.channel.item", of_rss)).otherwise(F.transform("_document.entry", of_atom))
+    whole = F.col("_document").isNotNull() & F.col("_document._corrupt_record").isNull()
+    return document.withColumn("_items", F.when(whole, F.coalesce(found, F.array()))).drop("_kind", "_text", "_document")
 
 
 def fetch_errors(fetches: DataFrame) -> DataFrame:
@@ -154,49 +156,28 @@ def fetch_errors(fetches: DataFrame) -> DataFrame:
     HTML error page). A well-formed feed without entries is not an error.
     """
     p = _parsed(fetches)
-    reason = F.when(F.col("body").isNull(), "fetch_failed").when(~F.col("_is_feed"), "not_a_feed")
+    reason = F.when(F.col("body").isNull(), "fetch_failed").when(F.col("_items").isNull(), "not_a_feed")
     return p.select("fetch_id", "feed_url", F.col("http_status").cast("int").alias("http_status"), reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
 
-def _publication_text(text):
-    return format_iso_seconds(parse_timestamp(text))
-
-
 def feed_items(fetches: DataFrame) -> DataFrame:
     """One row per entry of every fetched feed document, with its 1-based position."""
-    p = _parsed(fetches).where("_is_feed")
-    rss = p.where(F.col("_kind") == "rss").select(
-        "fetch_id", F.posexplode("_rss.channel.item").alias("pos", "e")
-    ).select(
-        "fetch_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.coalesce(F.transform("e.category", lambda c: c["_VALUE"]), F.array().cast("array<string>")).alias("Categories"),
-        F.col("e.title").alias("Title"),
-        F.coalesce(F.col("e.guid._VALUE"), F.col("e.link")).alias("Url"),
-        _publication_text(F.col("e.pubDate")).alias("PublishedDateTime"),
-    )
-    atom = p.where(F.col("_kind") == "atom").select(
-        "fetch_id", F.posexplode("_atom.entry").alias("pos", "e")
-    ).select(
+    published = F.regexp_replace("e.date", r"^\s+|\s+$", "")
+    return _parsed(fetches).select("fetch_id", F.posexplode("_items").alias("pos", "e")).select(
         "fetch_id",
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.coalesce(F.transform("e.category", lambda c: c["_term"]), F.array().cast("array<string>")).alias("Categories"),
-        F.col("e.title._VALUE").alias("Title"),
-        F.col("e.id").alias("Url"),
-        _publication_text(F.col("e.published")).alias("PublishedDateTime"),
+        "e.Categories",
+        "e.Title",
+        "e.Url",
+        format_iso_seconds(parse_timestamp(published)).alias("PublishedDateTime"),
     )
-    return rss.unionByName(atom)
 
 
 def entries_per_fetch(fetches: DataFrame) -> DataFrame:
     """Number of entries of every fetch that yielded a feed document (0 for an empty feed)."""
-    p = _parsed(fetches).where("_is_feed")
-    n = F.when(F.col("_kind") == "rss", F.size(F.coalesce(F.col("_rss.channel.item"), F.array()))).otherwise(
-        F.size(F.coalesce(F.col("_atom.entry"), F.array()))
-    )
-    return p.select("fetch_id", n.cast("long").alias("entries"))
+    return _parsed(fetches).where("_items is not null").select("fetch_id", F.size("_items").cast("long").alias("entries"))
 
 
 def feed_health(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -206,10 +187,7 @@ def feed_health(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
     reports.
     """
     p = _parsed(fetches)
-    entries = F.when(F.col("_kind") == "rss", F.size(F.coalesce(F.col("_rss.channel.item"), F.array()))).otherwise(
-        F.size(F.coalesce(F.col("_atom.entry"), F.array()))
-    )
-    per_fetch = p.select("feed_url", "fetched_at", F.col("_is_feed").alias("good"), entries.alias("entries"))
+    per_fetch = p.select("feed_url", "fetched_at", F.col("_items").isNotNull().alias("good"), F.size("_items").alias("entries"))
     good = F.col("good")
     stats = per_fetch.groupBy("feed_url").agg(
         F.count(F.lit(1)).alias("fetches"),

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -27,6 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return bool(_fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it is missing."""
     fs = _fs(spark, path)
@@ -109,6 +113,13 @@ def work_root(spark: SparkSession) -> str:
     return str(sc._jsc.sc().getCheckpointDir().get())
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the work root and read from there, column by column as needed."""
+    folder = fresh_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     root = os.path.dirname(work_root(spark).rstrip("/"))

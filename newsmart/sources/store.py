@@ -4,7 +4,11 @@ Each table is a folder of numbered snapshots: ``<root>/<table>/snapshot=<n>``.
 Readers use the highest snapshot that holds Spark's ``_SUCCESS`` marker, so a
 replacement becomes visible only after its write has committed, and a failed
 write leaves the previous snapshot in place. Appends add files to the current
-snapshot; a failed append commits nothing.
+snapshot. If the Spark driver dies while an append commits, some of its files may be
+visible; loads only add keys that are missing, so a rerun completes it.
+
+A table can start from a Parquet folder that belongs to someone else: its first
+snapshot then only names that folder, and new rows go to the snapshot's own files.
 
 One writer per table is assumed (the daily run is one job); readers may run
 at any time and always see a committed snapshot.
@@ -21,6 +25,9 @@ from newsmart.sources import fs
 
 _SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 
+# File of a snapshot that names the folder it starts from.
+_BASE = "_base"
+
 
 class TableStore:
     """Named Parquet tables under one root folder."""
@@ -64,7 +71,18 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        base = fs.read_text(self.spark, fs.join(path, _BASE))
+        if base is None:
+            return reader.parquet(path)
+        given = reader.parquet(base)
+        return given.unionByName(reader.parquet(path)) if fs.data_files(self.spark, path) else given
+
+    def adopt(self, name: str, folder: str) -> None:
+        """Start a table from the Parquet file or folder given, which is read and never written to."""
+        path = fs.join(self._table_dir(name), f"snapshot={self._next_number(name)}")
+        fs.mkdirs(self.spark, path)
+        fs.write_text(self.spark, fs.join(path, _BASE), folder)
+        fs.write_text(self.spark, fs.join(path, "_SUCCESS"), "")
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new snapshot; it becomes current once committed.

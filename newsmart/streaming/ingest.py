@@ -6,8 +6,8 @@ files, loads them exactly like a batch load (first copy of a key wins, keys
 already present are never added again, portions in increasing order) and
 records malformed lines. The source's checkpoint guarantees no file is read
 twice; a batch that is replayed after a crash only re-adds what is missing,
-because every load step is idempotent and the load record says which
-portions are done.
+because every load step is idempotent and the store records which files are
+done.
 
 ``start_line_validation`` classifies every landing line as it arrives:
 accepted, rejected with a reason, malformed, or in a non-portion file, and
@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from newsmart import schemas
 from newsmart.operators.categorize import rejection_reason
@@ -29,6 +30,10 @@ from newsmart.sources import fs, landing
 from newsmart.sources.store import TableStore
 
 
+# Landing files the stream has loaded, one row per fetch run.
+LOADED_FILES = StructType([StructField("file_name", StringType())])
+
+
 def start_landing_load(
     spark: SparkSession,
     landing_dir: str,
@@ -48,20 +53,23 @@ def start_landing_load(
         lines = landing.number_lines(batch).checkpoint(eager=True)
         bad = landing.malformed_lines(lines, min_portion=0).withColumn("epoch", F.lit(epoch_id).cast("long"))
         store.append("malformed_lines", bad.join(store.read("malformed_lines", bad.schema).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
-        raw = _raw_items(landing.scan_portions(lines, min_portion=0))
+        done = {r[0] for r in store.read("loaded_files", LOADED_FILES).collect()}
+        scanned = landing.scan_portions(lines, min_portion=0).where(~F.col("file_name").isin(list(done)))
+        files = {r[0] for r in scanned.select("file_name").distinct().collect()}
+        raw = _raw_items(scanned)
         # Portions load in increasing order even when files arrive out of
         # order: unloaded lower-numbered portions already in the folder are
-        # loaded with this batch; the load record then skips them when the
-        # stream delivers their files.
+        # loaded with this batch and skipped when the stream delivers them.
+        # Files are recorded, not portions: a portion can have several files
+        # that arrive at different times.
         newest = raw.agg(F.max("portion")).first()[0]
         if newest is not None:
-            log = store.read("portion_log", schemas.PORTION_LOG)
-            loaded = {r[0] for r in log.where(F.col("loaded_at").isNotNull()).select("portion").collect()}
-            in_batch = {r[0] for r in raw.select("portion").distinct().collect()}
-            waiting = sorted(p for p in landing.portion_files(spark, landing_dir).values() if p < newest and p not in loaded | in_batch)
+            waiting = {n: p for n, p in landing.portion_files(spark, landing_dir).items() if p < newest and n not in done | files}
             if waiting:
-                raw = raw.unionByName(_raw_items(landing.scan_portions(landing.read_lines(spark, landing_dir, portions=waiting))))
-        load.prepare_news(store, raw, dt.datetime.now(dt.timezone.utc))
+                earlier = landing.scan_portions(landing.read_lines(spark, landing_dir, portions=sorted(waiting.values())))
+                raw = raw.unionByName(_raw_items(earlier.where(F.col("file_name").isin(list(waiting)))))
+            load.load_batch(store, raw, dt.datetime.now(dt.timezone.utc))
+            store.append("loaded_files", spark.createDataFrame([(n,) for n in sorted(files | waiting.keys())], LOADED_FILES))
 
     writer = scanned.writeStream.foreachBatch(load_files).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -137,3 +137,27 @@ def test_fetch_decodes_by_the_declared_charset(spark, scratch):
     assert "Новости" in row["body"]
     items = feeds.feed_items(fetched.withColumn("fetch_id", F.lit(1).cast("long"))).collect()
     assert [(r["Title"], list(r["Categories"])) for r in items] == [("Новости", ["Наука"])]
+
+
+RSS_FEED = '<rss version="2.0"><channel><title>t</title><item><title>A</title><link>u</link><pubDate> Fri, 05 Jan 2024 10:00:00 GMT\n</pubDate></item></channel></rss>'
+ATOM_FEED = '<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>u</id><title>A</title><published>2024-01-05T10:00:00Z</published></entry></feed>'
+PREFIXED_FEED = ATOM_FEED.replace("<", "<a:").replace("<a:/", "</a:").replace("xmlns=", "xmlns:a=")
+
+
+def test_every_well_formed_feed_is_read(spark):
+    """Made-up documents: what may stand around the root element, and what is no feed."""
+    around = ["{}\n", "{}\r\n\t ", "{}<!-- end -->", "{}\n<?done yes?>\n", '<?xml version="1.0"?>\n<?xml-stylesheet href="x"?>{}', "<!-- a - b -->\n{}", "\ufeff{}"]
+    good = [shape.format(feed) for feed in (RSS_FEED, ATOM_FEED, PREFIXED_FEED) for shape in around]
+    bad = [RSS_FEED[:-3], RSS_FEED + "</html>", ATOM_FEED.replace("2005/Atom", "2005/Other"), "<feed><entry/></feed>", "<html>\n</html>\n", RSS_FEED.replace("</item>", "")]
+    rows = [(i, body) for i, body in enumerate(good + bad)]
+    fetches = spark.createDataFrame(rows, "fetch_id long, body string").selectExpr("*", "'f' as feed_url", "200 as http_status", "now() as fetched_at")
+    items = {r.fetch_id: r for r in feeds.feed_items(fetches).collect()}
+    assert sorted(items) == list(range(len(good)))
+    assert {(r.Title, r.Url, r.PublishedDateTime) for r in items.values()} == {("A", "u", "2024-01-05T10:00:00Z")}
+    assert sorted(r.fetch_id for r in feeds.fetch_errors(fetches).collect()) == list(range(len(good), len(rows)))
+
+
+def test_long_bodies_are_classified(spark):
+    body = RSS_FEED.replace("<item>", "<item><description>" + "x &lt;/rss&gt; " * 100_000 + "</description>") + " " * 100_000
+    fetches = spark.createDataFrame([(1, body)], "fetch_id long, body string")
+    assert feeds.feed_items(fetches).count() == 1

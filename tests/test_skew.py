@@ -49,16 +49,11 @@ def test_hot_source_marts_and_clusters(spark):
     assert set(top[top["rank"] == 1].source_id) == {"hot.example"}
 
 
-def test_salted_story_clusters_equal_unsalted(spark):
-    rows = []
-    for i in range(2000):
-        url = "https://hot.example/same" if i % 3 == 0 else f"https://s.example/{i // 2}"
-        rows.append((f"h{i:05d}", f"title {i % 50}", url, dt.datetime(2024, 1, 1 + i % 5, 10, tzinfo=UTC), "c"))
+def test_long_chain_of_stories_is_one_cluster(spark):
+    """Rows i and i + 1 share a URL or a title in turn, so only the whole chain joins them."""
+    day = dt.datetime(2024, 1, 5, 10, tzinfo=UTC)
+    rows = [(f"h{i:03d}", f"title {(i + 1) // 2}", f"https://s.example/{i // 2}", day, "c") for i in range(230)]
     news = spark.createDataFrame(rows, "news_hash string, title string, url string, published_datetime timestamp, canonical_category string")
-    plain = graph.story_clusters(news).toPandas()
-    salted = graph.story_clusters(news, hot_rows=10).toPandas()
-    from frames import diff
-
-    assert len(plain) > 0
-    assert diff(salted, plain) is None
-
+    clusters = graph.story_clusters(news).toPandas()
+    assert len(clusters) == 230
+    assert set(clusters.cluster_id) == {"h000"} and set(clusters.cluster_size) == {230}
