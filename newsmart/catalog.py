@@ -25,7 +25,7 @@ from newsmart import functions as fn
 from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
-from newsmart.operators import audits, dictionary, graph, marts, sketches, suggest, trends
+from newsmart.operators import audits, dictionary, graph, history, marts, sketches, suggest, trends
 from newsmart.plans import collect, daily, export, load, refresh
 from newsmart.streaming import counts, ingest
 from newsmart.sources import feeds, fs, landing
@@ -650,3 +650,43 @@ def category_source_concentration(spark: SparkSession, tables_dir: str) -> DataF
 def tag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw portion: tags seen for the first time and how many the dictionary lacks."""
     return dictionary.tag_first_seen(_raw(spark, tables_dir), _mapping(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- looking back
+
+
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's category mart beside last week's; today's three marts are kept as snapshots of their date."""
+    as_of = report_as_of(spark)
+    day = marts.last_day_of(as_of) + dt.timedelta(days=1)
+    built = refresh.refresh_marts(_news(spark, tables_dir), as_of, TableStore(spark, fs.fresh_dir(spark, "marts")))
+    store = refresh.default_store(spark)
+    for name, mart in built.items():
+        store.replace(f"{name}_history/day={day}", mart)
+    return history.compare_with_last_week(built["category_stat"], read_table(spark, tables_dir, "category_stat_history"), day)
+
+
+def source_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which source reports stories first, who follows and how much later."""
+    return history.source_lead_lag(_news(spark, tables_dir))
+
+
+def feed_fetch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeouts, durations and last good document size per feed."""
+    return history.feed_fetch_latency(read_table(spark, tables_dir, "feed_fetches"), read_table(spark, tables_dir, "fetch_log"))
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the items of each loaded portion went; missing ones are listed in the session store's ``missing_items``."""
+    tables = [read_table(spark, tables_dir, name) for name in ("portion_log", "news", "uncategorized_news")]
+    items = fs.written(history.account_for_items(_raw(spark, tables_dir), *tables), "reconciliation")
+    refresh.default_store(spark).replace("missing_items", items.where("place = 'missing'").drop("place"))
+    return history.load_reconciliation(items)
+
+
+def recategorize_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News under today's dictionary, written as one new snapshot of the table."""
+    store = _work_store(spark, tables_dir, ["news"], "recategorize-news")
+    updated = fs.written(history.recategorize_news(store.read("news"), _raw(spark, tables_dir), _mapping(spark, tables_dir)), "recategorized")
+    store.replace("news", updated.drop("previous_category"))
+    return updated

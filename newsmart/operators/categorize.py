@@ -33,18 +33,14 @@ def categorize(items: DataFrame, mapping: DataFrame, tags_col: str = "Categories
     The category depends only on the tag list, so lists are de-duplicated
     (partially, on every task), resolved by a hash join with the dictionary,
     and joined back to the items on the list itself. The resolved lists are
-    checkpointed: adaptive execution then knows their size, broadcasts them if
-    they are small and otherwise splits a list that many items carry.
+    written first, so Spark knows their size: it broadcasts them if they are
+    small, and the items are not shuffled; otherwise adaptive execution splits
+    a list that many items carry.
     """
     lists = items.select(F.col(tags_col).alias("_tags")).where(F.size(tags_col) > 0).distinct()
     exploded = lists.select("_tags", F.posexplode("_tags").alias("_pos", "_tag")).where(F.col("_tag").isNotNull())
-    fs.work_root(items.sparkSession)
-    resolved = (
-        exploded.join(lookup_pairs(mapping), normalize_tag("_tag") == F.col("raw_category"))
-        .groupBy("_tags")
-        .agg(F.min_by("canonical_category", "_pos").alias("_first"))
-        .checkpoint()
-    )
+    matched = exploded.join(lookup_pairs(mapping), normalize_tag("_tag") == F.col("raw_category"))
+    resolved = fs.written(matched.groupBy("_tags").agg(F.min_by("canonical_category", "_pos").alias("_first")), "resolved-tags")
     return (
         items.join(resolved, items[tags_col] == resolved["_tags"], "left")
         .withColumn(out_col, F.coalesce(F.col("_first"), F.lit(UNKNOWN_CATEGORY)))

@@ -13,7 +13,7 @@ costs the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmart.functions import UNKNOWN_CATEGORY, normalize_tag, utc_date
@@ -99,6 +99,11 @@ def tag_category_propagation(pairs: DataFrame, mapping: DataFrame, max_rounds: i
     return learned.select("tag", F.col("category").alias("suggested_category"), "support")
 
 
+def story_title(title: Column | str = "title") -> Column:
+    """A title as stories compare it: without surrounding white space, lower-cased."""
+    return F.lower(F.regexp_replace(title, r"(?U)^\s+|\s+$", ""))
+
+
 def story_clusters(news: DataFrame) -> DataFrame:
     """News rows in clusters of at least two: rows with an equal URL, or an
     equal trimmed, lower-cased title on the same UTC day, transitively.
@@ -109,7 +114,7 @@ def story_clusters(news: DataFrame) -> DataFrame:
     ``news_hash``.
     """
     fs.work_root(news.sparkSession)
-    title = F.lower(F.regexp_replace(F.col("title"), r"(?U)^\s+|\s+$", ""))
+    title = story_title()
     day = utc_date("published_datetime")
     by_url = news.select("news_hash", F.struct(F.lit("url").alias("kind"), F.lit(None).cast("date").alias("day"), F.col("url").alias("text")).alias("grp"))
     by_title = news.where("published_datetime is not null").select("news_hash", F.struct(F.lit("title").alias("kind"), day.alias("day"), title.alias("text")).alias("grp"))
