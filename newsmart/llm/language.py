@@ -128,7 +128,7 @@ def _scored(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 letters = np.diff(np.concatenate([[0], np.cumsum(codes % (1 << _BITS) > 0)])[first])
                 length = np.maximum(np.diff(first), 1)
                 sums = [np.diff(np.concatenate([[0.0], np.cumsum(t[codes], dtype=np.float64)])[first]) for t in tables]
-                bits = -np.array(sums).reshape(len(tables), -1) / length
+                bits = -np.array(sums, float).reshape(len(tables), len(length)) / length
                 known = (letters > 0) & (len(tables) > 0)
                 best = bits.argmin(axis=0) if tables else np.zeros(len(length), int)
                 lowest = bits.min(axis=0) if tables else np.full(len(length), np.inf)
