@@ -86,7 +86,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled ones that are not held out."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _read(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    model = toxicity.train(docs.where(~_held_out()).join(labels, "doc_id"))
+    # Labels grow with the documents, so both are sorted and merged at every size.
+    model = toxicity.train(docs.where(~_held_out()).join(labels.hint("merge"), "doc_id"))
     found = toxicity.score(docs.select("doc_id", _held_out().alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
