@@ -27,7 +27,7 @@ CUT_WORDS, CHUNK_WORDS = 3, 64
 # Texts whose ids a worker remembers, in each of two generations.
 MEMORY_WORDS, MEMORY_CHUNKS, MEMORY_JOINS = 200_000, 20_000, 50_000
 # One character of each kind that may behave in its own way beside white space.
-_KINDS = ["a", "Z", "7", ".", "'", "'s", "-", "é", "́", "ß", "я", "語", "​", " ", "\U0001f600"]
+_KINDS = ["a", "Z", "7", ".", "'", "'s", "-", "\u00e9", "\u0301", "\u00df", "\u044f", "\u8a9e", "\u200b", "\u00a0", "\U0001f600"]
 
 
 class Memory(dict):
