@@ -38,6 +38,16 @@ def _mod_97(match: Column) -> Column:
     return F.aggregate(moved, F.lit(0), step) == 1
 
 
+# Characters of an account number by country, as registered for ISO 13616 or in use without registration.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data. ``hint`` is a cheap test that every text with a match passes."""
@@ -88,7 +98,8 @@ KINDS = [
     Kind(
         "iban",
         lambda t: t.rlike(r"[A-Z]{2}[0-9]{2}[ A-Z0-9]{11}"),
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        # The country tells where a number ends, so words and numbers after it are left alone.
+        f"(?<![A-Za-z0-9])(?:{_ACCOUNTS})(?![A-Za-z0-9])",
         _mod_97,
         0.8,
         r"(?i)iban|account|bank",

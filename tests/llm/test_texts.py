@@ -47,6 +47,17 @@ def test_account_numbers_and_context(docs_of):
     assert spans[0][0].score > spans[2][0].score and {r.row for r in rows} == {"own"}
 
 
+def test_account_numbers_end_where_their_country_says(docs_of):
+    """Published example numbers, followed by capitals and digits."""
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    after = ["", " Please pay", " BIC COBADEFFXXX", " 2024", " A", ", " + numbers[0]]
+    texts = [n + a for n in numbers for a in after]
+    found = {r.doc_id: [(s.start, s.end) for s in r.found if s.kind == "iban"] for r in personal_data.find_personal_data(docs_of(texts)).collect()}
+    for i, text in enumerate(texts):
+        size = len(numbers[i // len(after)])
+        assert found[i] == [(0, size)] + [(size + 2, len(text))] * (", " in text)
+
+
 def _phrases(text):
     words, starts, labels = WORD.findall(_lower(text)), [], set()
     for phrase, label in licenses.PHRASES.items():
