@@ -2,7 +2,7 @@
 
 One model per language gives the probability of each letter after the two
 before it. The language whose model needs the fewest bits per character wins; a
-text that even this model describes worse than any text of a known language is
+text that even this model describes far worse than the texts of its language is
 rejected.
 
 Characters are read in 128 classes: white space and everything else that is no
@@ -13,7 +13,7 @@ at two million entries, whatever it has read.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +27,8 @@ from newsmart.llm.columns import set_aside
 from newsmart.session import ship_package
 
 UNKNOWN = "und"
-# Documents whose bits per character set the limit for rejection.
-CALIBRATION_DOCUMENTS = 2000
+# A text is rejected if it needs LIMIT_FACTOR times the bits per character that this share of its language's texts stays within.
+LIMIT_QUANTILE, LIMIT_FACTOR = 0.99, 1.75
 _BITS = 7
 _CONTEXTS, _RUNS = 1 << 2 * _BITS, 1 << 3 * _BITS
 _DISCOUNT = 0.75
@@ -68,13 +68,13 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Models:
-    """Per language the sorted codes of the runs it has seen and their log2 probabilities, and the limit for rejection."""
+    """Per language the sorted codes of the runs it has seen and their log2 probabilities, and its limit for rejection."""
 
     languages: list[str]
     codes: list[np.ndarray]
     logs: list[np.ndarray]
     unseen: list[np.ndarray]  # by the last two characters, for runs that are not among the codes
-    limit: float = np.inf
+    limits: np.ndarray = field(default_factory=lambda: np.zeros(0))  # bits per character
 
     def tables(self) -> list[np.ndarray]:
         """One array per language with an entry for every possible run."""
@@ -134,8 +134,9 @@ def _scored(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 lowest = bits.min(axis=0) if tables else np.full(len(length), np.inf)
                 # Shares of the likelihoods, with the root of the length for its length: characters depend on one another.
                 share = 1 / np.exp2((lowest - bits) * np.sqrt(length)).sum(axis=0) if tables else np.zeros(len(length))
+                limits = models.limits[best] if tables else np.zeros(len(length))
                 names = [models.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-                found = [pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(lowest, mask=~known), pa.array(~known | (lowest > models.limit))]
+                found = [pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(lowest, mask=~known), pa.array(~known | (lowest > limits))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-4], *found], names=part.schema.names)
 
     return run
@@ -144,9 +145,10 @@ def _scored(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 def train(docs: DataFrame) -> Models:
     """Models of all languages in ``lang``, from every ``text`` with one.
 
-    Rows with a null in either column teach nothing. The limit for rejection is
-    the most bits per character that any of ``CALIBRATION_DOCUMENTS`` of these
-    texts needs, and half as much again.
+    Rows with a null in either column teach nothing. Each language has its own
+    limit for rejection, from the bits per character of all its texts: a high
+    quantile, so that a few odd texts do not move it, and a margin for texts
+    that are shorter or were not learned from.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -160,8 +162,11 @@ def train(docs: DataFrame) -> Models:
         models.codes.append(codes)
         models.logs.append(logs)
         models.unseen.append(unseen)
-    sample = identify(labelled.limit(CALIBRATION_DOCUMENTS), models).agg(F.max("lang_bits")).first()[0]
-    models.limit = 1.5 * sample if sample else np.inf
+    models.limits = np.full(len(models.languages), np.inf)
+    usual = identify(labelled, models).groupBy("lang").agg(F.percentile_approx("lang_bits", LIMIT_QUANTILE).alias("bits"))
+    found = {str(row.lang): row.bits for row in usual.collect()}
+    # A language without a single letter in its texts describes no text with letters.
+    models.limits = np.array([LIMIT_FACTOR * (found.get(language) or 0.0) for language in models.languages])
     return models
 
 

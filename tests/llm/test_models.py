@@ -44,6 +44,17 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.lang_pred == "und" for r in rows if r.expected == "und")
 
 
+def test_texts_of_other_languages_are_rejected(spark):
+    """Made-up languages; one text in the wrong one does not open the door to others like it."""
+    kinds = {"aa": ["ta", "ne", "ri", "se"], "bb": ["lo", "mu", "kon", "jul"]}
+    known = [(t, lang) for lang, syllables in kinds.items() for t in _sentences(syllables, 300, 1)]
+    models = language.train(spark.createDataFrame([(_sentences("vwxyzqgdp", 1, 5)[0], "aa"), *known], "text string, lang string"))
+    unseen = [(t, False) for syllables in kinds.values() for t in _sentences(syllables, 100, 2)]
+    unseen += [(t, True) for t in _sentences("vwxyzqgdp", 100, 2) + _sentences(["pra", "ghe", "wix", "dov"], 100, 2)]
+    rows = language.identify(spark.createDataFrame(unseen, "text string, other boolean"), models).collect()
+    assert all(r.lang_rejected == r.other for r in rows)
+
+
 def test_models_without_texts(spark):
     empty = spark.createDataFrame([], "text string, lang string, toxic int")
     texts = spark.createDataFrame([("some text",), (None,)], "text string")
