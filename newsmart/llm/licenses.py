@@ -41,12 +41,12 @@ cddl-text | licen+development | subject to the terms of the common development a
 unlicense | unencumbered | free and unencumbered software released into the public domain
 wtfpl | licen+want | do what the fuck you want to public license
 cc0-text | waived | waived all copyright and related
-cc-text | commons+creative | licensed under (?:a|the) creative commons [a-z -]{4,60}
+cc-text | commons+creative | licensed under (?:a|the) creative commons(?: [a-z]{1,30}){1,8}
 ogl-text | licen+government | contains public sector information licensed under the open government licen[cs]e
 gfdl-text | licen+gnu | under the terms of the gnu free documentation license
 artistic-text | licen+artistic | under the terms of the artistic license
 proprietary-text | proprietary | (?:confidential and proprietary|proprietary and confidential)
-no-redistribution | reproduction | no part of this (?:publication|work|book|document) may be reproduced
+no-redistribution | reproduced | no part of this (?:publication|work|book|document) may be reproduced
 unauthorized-copying | unauthori | unauthori[sz]ed copying of this file
 """
 NAMES = """

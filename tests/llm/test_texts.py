@@ -82,6 +82,38 @@ def test_license_rules_and_suppression(docs_of):
     assert [labels[i] for i in range(6)] == [["apache-2.0"], ["mit"], ["cc-by", "cc-by-nc-sa-4.0"], ["gpl", "lgpl-2.1"], [], ["spdx"]]
 
 
+def _shortest(parts):
+    """Texts that a parsed pattern matches: one for each choice of its alternatives, without what may be left out."""
+    texts = [""]
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                own = [chr(value)]
+            case "IN":
+                own = [chr(value[0][1][1] if str(value[0][0]) == "RANGE" else value[0][1])]
+            case "BRANCH":
+                own = [t for branch in value[1] for t in _shortest(branch)]
+            case "SUBPATTERN":
+                own = _shortest(value[3])
+            case "MAX_REPEAT" | "MIN_REPEAT" | "POSSESSIVE_REPEAT":
+                own = [t * value[0] for t in _shortest(value[2])] if value[0] else [""]
+            case "ASSERT_NOT":
+                own = [""]
+        texts = [t + o for t in texts for o in own]
+    return texts
+
+
+def test_every_license_rule_is_tried_on_its_own_wording():
+    for label, _, keywords, pattern in licenses._rules():
+        for text in _shortest(re._parser.parse(pattern)):
+            assert re.search(pattern, text), (label, text)
+            assert all(k in text.lower() for k in keywords.split("+")), (label, text)
+
+
+def test_license_statement_without_other_keywords(docs_of):
+    assert licenses.scan_licenses(docs_of(["No part of this publication may be reproduced."])).first().labels == ["no-redistribution"]
+
+
 def _contaminated(text, items, size):
     words, hit, names = WORD.findall(_lower(text)), set(), set()
     for name, item in items:
