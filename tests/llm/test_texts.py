@@ -114,6 +114,15 @@ def test_license_statement_without_other_keywords(docs_of):
     assert licenses.scan_licenses(docs_of(["No part of this publication may be reproduced."])).first().labels == ["no-redistribution"]
 
 
+def test_licenses_named_without_a_version(docs_of):
+    expected = {
+        "Licensed under the Business Source License": ["busl", "licensed"], "Server Side Public License": ["sspl"], "released under the GPL.": ["gpl"],
+        "Licensed under the Mozilla Public License": ["licensed", "mpl"], "available under the Very New Open Model License": ["licensed"], "an LGPL licensed library": ["lgpl"],
+    }
+    labels = {r.doc_id: r.labels for r in licenses.scan_licenses(docs_of(list(expected))).collect()}
+    assert [labels[i] for i in range(len(expected))] == list(expected.values())
+
+
 def _contaminated(text, items, size):
     words, hit, names = WORD.findall(_lower(text)), set(), set()
     for name, item in items:
