@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmart.llm import bpe, contamination, language, licenses, line_dedup, sharding, toxicity
+from newsmart.llm import bpe, contamination, language, licenses, line_dedup, phrases, pieces, sharding, toxicity
 from newsmart.llm import near_duplicates as near
 from newsmart.llm import personal_data as pii
 
@@ -98,3 +98,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = language.train(docs.where(~_held_out()))
     found = language.identify(docs.select("doc_id", _held_out().alias("held_out"), "text"), models)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(_read(spark, tables_dir, "documents"), max_words=5, min_count=100, top=2000)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of each document, their places in it and the text they decode to; the model lies in the folder TOKENIZER_DIR by default."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(_read(spark, tables_dir, "documents").select("doc_id", "text"), model_file)
+    digests = encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("token_spans", 256).alias("spans_sha256"), "token_ids")
+    return pieces.decode(digests, model_file).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "spans_sha256")
