@@ -26,7 +26,7 @@ from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
 from newsmart.operators import audits, dictionary, graph, history, marts, sketches, suggest, trends
-from newsmart.plans import collect, daily, export, load, refresh
+from newsmart.plans import collect, daily, delta, export, load, refresh
 from newsmart.streaming import counts, ingest
 from newsmart.sources import feeds, fs, landing
 from newsmart.sources.store import TableStore
@@ -344,6 +344,20 @@ def collect_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(F.col("portion").cast("int").alias("portion"), "Categories", "Title", "Url", "PublishedDateTime")
 
 
+def collect_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land only the stories that no earlier fetch brought, in a new landing folder; returns each with the fetch that brought it."""
+    store = TableStore(spark, fs.fresh_dir(spark, "delta"))
+    delta.collect_delta(store, read_table(spark, tables_dir, "feed_fetches"), fs.join(store.root, "landing"))
+    return delta.landed_stories(store)
+
+
+def feed_dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items of the older feed dialects; unreadable documents are listed in the session store's ``unreadable_documents``."""
+    fetches = read_table(spark, tables_dir, "legacy_fetches")
+    refresh.default_store(spark).replace("unreadable_documents", feeds.unreadable_documents(fetches))
+    return feeds.older_items(fetches)
+
+
 def feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download every feed of the feed list once; one row per attempt, failures included."""
     listed = read_table(spark, tables_dir, "feeds")

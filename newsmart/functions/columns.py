@@ -25,7 +25,7 @@ WEEKDAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 # Shape of an ISO-8601 instant: optional fraction and a 'Z' or +-HH:MM offset.
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 # RFC-822 date after the optional weekday: day, month, year, time, numeric zone.
 RFC822_PATTERN = "d MMM yyyy HH:mm[:ss] Z"
@@ -45,7 +45,7 @@ RFC822_ZONES = {
 }
 RFC822_SHAPE = (
     r"^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}(?::\d{2})? "
-    r"(?:[+-]\d{4}|GMT|UT|[ECMP][SD]T)$"
+    r"(?:[+-]\d{4}|GMT|UT|[ECMP][SD]T)\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -187,22 +187,29 @@ def tags_to_json(tags: Column | str) -> Column:
 def complete_json(text: Column | str) -> Column:
     """The one JSON value that makes up the whole text, as a variant; null for anything else.
 
-    Spark's parser stops at the end of the first value, so the text is read as
-    a field of an object in which another field follows.
+    Variants cannot hold an object that repeats a name; such texts give null too.
     """
-    wrapped = F.concat(F.lit('{"v":'), _col(text), F.lit(',"end":1}'))
-    whole = F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))
-    return F.when(whole, F.try_variant_get(F.try_parse_json(wrapped), "$.v", "variant"))
+    return F.when(_is_one_value(_col(text)), F.try_parse_json(_col(text)))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the whole text is one JSON value as far as its brackets and commas go.
+
+    Spark's parser stops at the end of the first value, so the text is read as a
+    field of an object in which another field follows, and as the one element of
+    an array: nothing that follows a value fits both.
+    """
+    as_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))) == F.array(F.lit("v"), F.lit("end"))
+    return as_field & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the whole text is one JSON object, which may repeat a name."""
+    """Whether the whole text is one JSON object, whose objects may repeat a name."""
     t = _col(text)
-    # Variants cannot hold repeated names; those objects are checked without one.
-    wrapped = F.concat(F.lit('{"v":'), t, F.lit(',"end":1}'))
-    names = F.json_object_keys(t)
-    repeated = (F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))) & (F.size(F.array_distinct(names)) < F.size(names))
-    return F.coalesce(F.schema_of_variant(complete_json(t)).startswith("OBJECT") | repeated, F.lit(False))
+    # Spark also reads single quotes and control characters, which JSON has neither in nor around its texts.
+    around = F.regexp_replace(F.regexp_replace(t, r"(?s)\\.", ""), r'"[^"\x00-\x1F]*+"', "")
+    strict = ~around.rlike(r"""["'\x00-\x08\x0B\x0C\x0E-\x1F]""")
+    return F.coalesce(F.json_object_keys(t).isNotNull() & _is_one_value(t) & strict, F.lit(False))
 
 
 def tags_from_json(text: Column | str) -> Column:

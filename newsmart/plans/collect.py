@@ -43,7 +43,7 @@ def land_run(spark: SparkSession, fetches: DataFrame, landing_dir: str, store: T
     errors = feed_source.fetch_errors(fetches).withColumn("portion", F.lit(int(portion)))
     store.append("fetch_errors", errors)
     store.append("portion_log", landing.landing_record(spark, portion, landed_at))
-    counted = landing.scan_portions(landing.read_lines(spark, landing_dir), portions=[portion]).count()
+    counted = landing.scan_portions(landing.read_lines(spark, landing_dir, portions=[portion])).count()
     return CollectRun(portion, counted, store.read("fetch_errors").where(F.col("portion") == portion).count())
 
 

@@ -28,7 +28,7 @@ from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY, tags_to_json
 from newsmart.operators import categorize as cat
 from newsmart.operators import dictionary
-from newsmart.sources import fs, landing
+from newsmart.sources import archives, fs, landing
 from newsmart.sources.store import TableStore
 
 BASE_TABLES = ["news", "uncategorized_news", "category_mapping", "portion_log"]
@@ -230,3 +230,18 @@ def initial_load(store: TableStore, raw: DataFrame, mapping: DataFrame, now: dt.
     """First full load: empty fact table, quarantine and record; every portion is read."""
     start_store(store, {"category_mapping": mapping})
     return prepare_news(store, raw, now)
+
+
+def load_archives(store: TableStore, folder: str, mapping: DataFrame, now: dt.datetime | None = None) -> LoadRun:
+    """First full load from publishers' archives, which lie in ``folder`` by dialect; all their entries are one portion.
+
+    What can't be read is listed in the table ``unreadable_entries``.
+    """
+    raw = None
+    for dialect in archives.ENDS:
+        if fs.data_files(store.spark, fs.join(folder, dialect)):
+            items, unreadable = archives.archive_items(store.spark, fs.join(folder, dialect), dialect)
+            store.append("unreadable_entries", unreadable.withColumn("dialect", F.lit(dialect)))
+            rows = schemas.conform(items.withColumn("portion", F.lit(0)), schemas.RAW_NEWS)
+            raw = rows if raw is None else raw.unionByName(rows)
+    return initial_load(store, store.spark.createDataFrame([], schemas.RAW_NEWS) if raw is None else raw, mapping, now)

@@ -1,35 +1,29 @@
-"""RSS 2.0 and Atom 1.0 feeds: fetching, checking and extracting items.
-
-Fetching is the only step that runs Python on the executors: the feed list
-is spread over tasks and each task downloads its feeds on a few threads, with
-a timeout, turning every failure into a row instead of an exception.
-
-Documents are parsed on the JVM with ``from_xml``: a document is a feed when
-it is well-formed XML whose root element is ``rss`` or ``feed``. Each RSS
-``item`` or Atom ``entry`` becomes one raw item: its category texts (RSS
-element text, Atom ``term``) in document order, its title, its URI (RSS
-``guid`` if present, else ``link``; Atom ``id``) and its publication instant
-as UTC text.
+"""Feeds: fetching, checking and extracting items.
+
+The feed list is spread over tasks; each task downloads its feeds on a few
+threads, with a timeout, turning every failure into a row instead of an
+exception. Documents are read where they lie, a batch at a time
+(``sources.documents``), and each entry becomes one raw item: its category
+texts in document order, its title, its URI and its publication instant as UTC
+text.
 """
 
 from __future__ import annotations
 
+import base64
+import binascii
 import datetime as dt
-import re
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from newsmart.functions import format_iso_seconds, parse_timestamp
-
-# The fetch code runs in Python workers; ship it by value so executors need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from newsmart.session import ship_package
+from newsmart.sources import documents
 
 FETCH_RESULT = StructType(
     [
@@ -52,39 +46,14 @@ FETCH_LOG = StructType(
     ]
 )
 
-_XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
-
-# What is read of a document: the items of an RSS channel and the entries of an Atom feed.
-_DOCUMENT_SCHEMA = (
-    "channel struct<item: array<struct<guid: struct<_VALUE: string>, link: string, title: string,"
-    " category: array<struct<_VALUE: string>>, pubDate: string>>>,"
-    " entry array<struct<id: string, title: struct<_VALUE: string>, category: array<struct<_term: string>>,"
-    " published: string>>, _corrupt_record string"
-)
-
-# White space, comments and processing instructions, which may stand around the root element.
-_AROUND_ROOT = r"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
-# Prefix, name and attributes of the root element.
-_ROOT_PATTERN = r"(?s)^\x{FEFF}?" + _AROUND_ROOT + r"<(?:([\w.\-]+):)?([\w.\-]+)((?:\s[^>]*)?)>"
-_END_PATTERN = r"(?s)</(?:[\w.\-]+:)?(?:rss|feed)\s*>" + _AROUND_ROOT + "$"
-_ATOM_NAMESPACE = "http://www.w3.org/2005/Atom"
-
+DOCUMENTS_AT_ONCE = 32
 
-_DECLARED_ENCODING = re.compile(rb"^\s*<\?xml[^>]*encoding=[\"']([A-Za-z0-9._-]+)[\"']")
+# Dialects that publishers are expected to serve, and those that only older ones still do.
+CURRENT_DIALECTS = ("rss2", "atom")
+OLDER_DIALECTS = {"rss": "rss", "rdf": "rdf", "atom03": "atom"}
 
-
-def _decode(raw: bytes, header_charset: str | None) -> str:
-    """Decode a document by its byte-order mark, HTTP charset or XML declaration, else UTF-8."""
-    if raw.startswith(b"\xef\xbb\xbf"):
-        return raw[3:].decode("utf-8", errors="replace")
-    declared = _DECLARED_ENCODING.match(raw)
-    for charset in (header_charset, declared.group(1).decode("ascii") if declared else None, "utf-8"):
-        if charset:
-            try:
-                return raw.decode(charset, errors="replace")
-            except LookupError:
-                continue
-    return raw.decode("utf-8", errors="replace")
+_ENTRY = pa.struct([("Categories", pa.list_(pa.string())), ("Title", pa.string()), ("Url", pa.string()), ("date", pa.string())])
+_ENTRIES_DDL = "array<struct<Categories: array<string>, Title: string, Url: string, date: string>>"
 
 
 def _fetch_partition(batches: Iterator[pd.DataFrame], timeout: float, threads: int) -> Iterator[pd.DataFrame]:
@@ -100,7 +69,7 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], timeout: float, threads: i
                 raw = resp.read()
                 charset = resp.headers.get_content_charset()
                 status = getattr(resp, "status", None) or 200
-            return (url, started, int(status), _decode(raw, charset), None)
+            return (url, started, int(status), documents.decode(raw, charset, errors="replace"), None)
         except urllib.error.HTTPError as e:
             return (url, started, int(e.code), None, f"HTTP {e.code}")
         except Exception as e:
@@ -118,34 +87,66 @@ def fetch_feeds(feeds: DataFrame, partitions: int | None = None, timeout: float
     Land the result once (``plans.collect.collect_feeds`` does): evaluating it
     again downloads again.
     """
+    ship_package(feeds.sparkSession)
     urls = feeds.select("feed_url").where(F.col("feed_url").isNotNull())
     if partitions:
         urls = urls.repartition(partitions)
     return urls.mapInPandas(lambda it: _fetch_partition(it, timeout, threads), FETCH_RESULT)
 
 
-def _parsed(fetches: DataFrame) -> DataFrame:
-    """Fetches with ``_items``: the entries of a complete, well-formed feed document in raw form, null for anything else.
+def _from_base64(document: str) -> str | None:
+    """Text of a document's bytes; None if they are not in the encoding they claim."""
+    try:
+        return documents.decode(base64.b64decode(document, validate=True))
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+
+
+def _read(text_of: Callable[[str], str | None]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace the last column, a document, by whether there was one, its dialect and its entries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part = batch.slice(start, DOCUMENTS_AT_ONCE)
+                texts = [raw.as_py() and text_of(raw.as_py()) for raw in part.column(part.num_columns - 1)]
+                found = [documents.read(text) if text else None for text in texts]
+                entries = [d and [dict(zip(_ENTRY.names, e)) for e in d.entries] for d in found]
+                new = [part.column(part.num_columns - 1).is_valid(), pa.array([d and d.dialect for d in found], pa.string()), pa.array(entries, pa.list_(_ENTRY))]
+                yield pa.RecordBatch.from_arrays(part.columns[:-1] + new, names=[*part.schema.names[:-1], "received", "dialect", "entries"])
 
-    Each document is parsed once. An Atom feed is known by its namespace; a
-    prefix bound to it is taken off the element names first.
+    return run
+
+
+def read_documents(fetches: DataFrame, kept: list[str], document: str = "body", text_of: Callable[[str], str | None] = str) -> DataFrame:
+    """The ``kept`` columns of each fetch with ``received``, ``dialect`` and ``entries``.
+
+    ``dialect`` and ``entries`` are null unless the document is complete and well-formed.
     """
-    body = F.col("body")
-    prefix, name, attributes = (F.regexp_extract(body, _ROOT_PATTERN, i) for i in (1, 2, 3))
-    declared = F.concat(F.lit(r"\sxmlns"), F.when(prefix == "", "").otherwise(F.concat(F.lit(":"), prefix)), F.lit(r"\s*=\s*[\"']" + _ATOM_NAMESPACE + r"[\"']"))
-    is_atom = (name == "feed") & F.regexp_like(attributes, declared)
-    ended = body.rlike(_END_PATTERN)
-    kind = F.when((name == "rss") & (prefix == "") & ended, "rss").when(is_atom & ended, "atom")
-    plain = F.when(prefix == "", body).otherwise(F.regexp_replace(body, F.concat(F.lit("(</?)"), prefix, F.lit(":")), F.lit("$1")))
-    known = fetches.withColumn("_kind", kind).withColumn("_text", F.when(F.col("_kind").isNotNull(), plain))
-    document = known.withColumn("_document", F.from_xml("_text", _DOCUMENT_SCHEMA, _XML_OPTIONS))
-    texts = lambda categories, field: F.coalesce(F.transform(categories, lambda c: c[field]), F.array().cast("array<string>"))
-    item = lambda tags, title, url, date: F.struct(tags.alias("Categories"), title.alias("Title"), url.alias("Url"), date.alias("date"))
-    of_rss = lambda e: item(texts(e["category"], "_VALUE"), e["title"], F.coalesce(e["guid"]["_VALUE"], e["link"]), e["pubDate"])
-    of_atom = lambda e: item(texts(e["category"], "_term"), e["title"]["_VALUE"], e["id"], e["published"])
-    found = F.when(F.col("_kind") == "rss", F.transform("_document.channel.item", of_rss)).otherwise(F.transform("_document.entry", of_atom))
-    whole = F.col("_document").isNotNull() & F.col("_document._corrupt_record").isNull()
-    return document.withColumn("_items", F.when(whole, F.coalesce(found, F.array()))).drop("_kind", "_text", "_document")
+    ship_package(fetches.sparkSession)
+    rows = fetches.select(*kept, document)
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(_read(text_of), f"{kinds}, received boolean, dialect string, entries {_ENTRIES_DDL}")
+
+
+def _parsed(fetches: DataFrame, *kept: str) -> DataFrame:
+    """Fetches with the ``entries`` of their RSS 2.0 or Atom 1.0 document, null for anything else."""
+    current = F.col("dialect").isin(*CURRENT_DIALECTS)
+    return read_documents(fetches, list(kept)).withColumn("entries", F.when(current, F.col("entries")))
+
+
+def _items(parsed: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry with its 1-based position and the raw item fields."""
+    published = F.regexp_replace("e.date", r"^\s+|\s+$", "")
+    return parsed.select(*kept, F.posexplode("entries").alias("pos", "e")).select(
+        kept[0],
+        (F.col("pos") + 1).cast("int").alias("position"),
+        *kept[1:],
+        "e.Categories",
+        "e.Title",
+        "e.Url",
+        format_iso_seconds(parse_timestamp(published)).alias("PublishedDateTime"),
+    )
 
 
 def fetch_errors(fetches: DataFrame) -> DataFrame:
@@ -155,29 +156,39 @@ def fetch_errors(fetches: DataFrame) -> DataFrame:
     not a complete, well-formed RSS or Atom document (a cut-off document, an
     HTML error page). A well-formed feed without entries is not an error.
     """
-    p = _parsed(fetches)
-    reason = F.when(F.col("body").isNull(), "fetch_failed").when(F.col("_items").isNull(), "not_a_feed")
+    p = _parsed(fetches, "fetch_id", "feed_url", "http_status")
+    reason = F.when(~F.col("received"), "fetch_failed").when(F.col("entries").isNull(), "not_a_feed")
     return p.select("fetch_id", "feed_url", F.col("http_status").cast("int").alias("http_status"), reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
 
 def feed_items(fetches: DataFrame) -> DataFrame:
-    """One row per entry of every fetched feed document, with its 1-based position."""
-    published = F.regexp_replace("e.date", r"^\s+|\s+$", "")
-    return _parsed(fetches).select("fetch_id", F.posexplode("_items").alias("pos", "e")).select(
-        "fetch_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "e.Categories",
-        "e.Title",
-        "e.Url",
-        format_iso_seconds(parse_timestamp(published)).alias("PublishedDateTime"),
-    )
+    """One row per entry of every fetched RSS 2.0 or Atom 1.0 document, with its 1-based position."""
+    return _items(_parsed(fetches, "fetch_id"), "fetch_id")
+
+
+def older_items(fetches: DataFrame) -> DataFrame:
+    """One row per entry of every RSS 0.9x, RSS 1.0 (RDF) and Atom 0.3 document.
+
+    ``fetches`` has ``fetch_id`` and ``document``, the received bytes as Base64.
+    ``dialect`` is ``rss``, ``rdf`` or ``atom``; other dialects give no rows.
+    """
+    names = F.create_map(*[F.lit(x) for pair in OLDER_DIALECTS.items() for x in pair])
+    found = read_documents(fetches, ["fetch_id"], "document", _from_base64)
+    older = found.where(F.col("dialect").isin(*OLDER_DIALECTS)).withColumn("dialect", names[F.col("dialect")])
+    return _items(older, "fetch_id", "dialect")
+
+
+def unreadable_documents(fetches: DataFrame) -> DataFrame:
+    """Fetches of older feeds without items to read: ``fetch_failed`` without a document, else ``not_a_feed``."""
+    found = read_documents(fetches, ["fetch_id", "feed_url"], "document", _from_base64).where("dialect is null")
+    return found.select("fetch_id", "feed_url", F.when(F.col("received"), "not_a_feed").otherwise("fetch_failed").alias("reason"))
 
 
 def entries_per_fetch(fetches: DataFrame) -> DataFrame:
     """Number of entries of every fetch that yielded a feed document (0 for an empty feed)."""
-    return _parsed(fetches).where("_items is not null").select("fetch_id", F.size("_items").cast("long").alias("entries"))
+    return _parsed(fetches, "fetch_id").where("entries is not null").select("fetch_id", F.size("entries").cast("long").alias("entries"))
 
 
 def feed_health(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -186,8 +197,8 @@ def feed_health(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
     Each document is parsed once; failures are exactly what ``fetch_errors``
     reports.
     """
-    p = _parsed(fetches)
-    per_fetch = p.select("feed_url", "fetched_at", F.col("_items").isNotNull().alias("good"), F.size("_items").alias("entries"))
+    p = _parsed(fetches, "feed_url", "fetched_at")
+    per_fetch = p.select("feed_url", "fetched_at", F.col("entries").isNotNull().alias("good"), F.size("entries").alias("entries"))
     good = F.col("good")
     stats = per_fetch.groupBy("feed_url").agg(
         F.count(F.lit(1)).alias("fetches"),

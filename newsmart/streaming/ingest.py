@@ -58,13 +58,14 @@ def start_landing_load(
         files = {r[0] for r in scanned.select("file_name").distinct().collect()}
         raw = _raw_items(scanned)
         # Portions load in increasing order even when files arrive out of
-        # order: unloaded lower-numbered portions already in the folder are
-        # loaded with this batch and skipped when the stream delivers them.
+        # order: other unloaded files of portions up to the newest that are
+        # already in the folder are loaded with this batch and skipped when
+        # the stream delivers them.
         # Files are recorded, not portions: a portion can have several files
         # that arrive at different times.
         newest = raw.agg(F.max("portion")).first()[0]
         if newest is not None:
-            waiting = {n: p for n, p in landing.portion_files(spark, landing_dir).items() if p < newest and n not in done | files}
+            waiting = {n: p for n, p in landing.portion_files(spark, landing_dir).items() if p <= newest and n not in done | files}
             if waiting:
                 earlier = landing.scan_portions(landing.read_lines(spark, landing_dir, portions=sorted(waiting.values())))
                 raw = raw.unionByName(_raw_items(earlier.where(F.col("file_name").isin(list(waiting)))))

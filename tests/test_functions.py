@@ -153,3 +153,22 @@ def test_jdbc_key_ranges_cover_the_key_space():
     assert four[0] == "k < '4'" and four[-1] == "k >= 'c'" and len(four) == 4
     many = key_range_predicates("k", 32)
     assert len(many) == 32 and many[0] == "k < '08'" and many[-1] == "k >= 'f8'"
+
+
+def test_landing_lines_are_one_json_object(spark):
+    """Made-up lines, right and subtly wrong."""
+    from newsmart.functions import is_json_object, tags_from_json
+
+    good = ['{}', ' {"a": [1, {"b": null}]} ', '{"b":{"a":1,"a":2}}', '{"a":1,"a":2}', '{"a":"it\'s \\"x\\" \\\\"}', '{"a":"' + "\\u0416" * 5000 + '"}']
+    bad = ['{"Title":"a"},"end":1}', "{'a':1}", '{"a":"b\x01"}', '{"a":1}{"a":2}', '{"a":1}]', "[1]", '"a"', "", '{"a":1', '{"a":1},{"b":2}', '{"a":1}, "x"', "{\x02}"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert [r.t for r in rows if r.ok] == good
+    tags = spark.createDataFrame([('["a"]',), ('["a"],"end":1}',), ("[]",), ('["a"]]',)], "t string").select(tags_from_json("t")).collect()
+    assert [r[0] for r in tags] == [["a"], None, [], None]
+
+
+def test_times_end_with_their_text(spark):
+    from newsmart.functions import parse_timestamp
+
+    rows = spark.createDataFrame([("2024-01-05T00:00:00Z\n",), ("Fri, 05 Jan 2024 10:00:00 GMT\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_timestamp("t")).collect()] == [None, None]
