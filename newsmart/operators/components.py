@@ -45,10 +45,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     fs.work_root(links.sparkSession)  # sees to a checkpoint folder
     a, b = F.col(left), F.col(right)
-    links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    # Written, not checkpointed: a checkpoint keeps the size that Spark guessed for its plan, and
+    # the guesses multiply with each step until planning takes longer than the work.
+    links = fs.written(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
     seen = None
     while True:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = fs.written(_small_star(_large_star(links)), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
