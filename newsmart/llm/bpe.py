@@ -25,7 +25,7 @@ from newsmart.session import ship_package
 # Words that decide on a cut, and the mean number of words between cuts (a power of two).
 CUT_WORDS, CHUNK_WORDS = 3, 64
 # Texts whose ids a worker remembers, in each of two generations.
-MEMORY_WORDS, MEMORY_CHUNKS, MEMORY_JOINS = 200_000, 20_000, 50_000
+MEMORY_WORDS, MEMORY_CHUNKS, MEMORY_JOINS = 150_000, 10_000, 20_000
 # One character of each kind that may behave in its own way beside white space.
 _KINDS = ["a", "Z", "7", ".", "'", "'s", "-", "\u00e9", "\u0301", "\u00df", "\u044f", "\u8a9e", "\u200b", "\u00a0", "\U0001f600"]
 
@@ -102,8 +102,13 @@ class Encoder:
     def _agreeing(self, joins: set[tuple[bytes, bytes]]) -> dict[tuple[bytes, bytes], bool]:
         """Whether the words on both sides of a cut give the same ids together as apart."""
         new = list(self.joins.missing(joins))
-        together, left, right = (self._encode([f(j) for j in new]) for f in (b"".join, lambda j: j[0], lambda j: j[1]))
-        self.joins.update((j, t == a + b) for j, t, a, b in zip(new, together, left, right))
+        together = self._encode([b"".join(j) for j in new])
+        if self.by_words:
+            self._learn(self.words, {side.strip() for j in new for side in j})
+            apart = [self.words[left.strip()] + self.words[right.strip()] for left, right in new]
+        else:
+            apart = map(bytes.__add__, *(self._encode([j[i] for j in new]) for i in (0, 1)))
+        self.joins.update((j, t == a) for j, t, a in zip(new, together, apart))
         return {j: self.joins[j] for j in joins}
 
     def _joined(self, chunks: list[bytes], agree: list[bool]) -> bytes:
@@ -126,6 +131,7 @@ def _encoded(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             for part in words.blocks(batch, "text"):
                 ids = pa.array(encoder.encode(part.column("text")), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=part.schema.names)
+        pa.default_memory_pool().release_unused()  # Spark keeps the worker for later stages
 
     return run
 
