@@ -30,8 +30,9 @@ from newsmart.sources import fs
 # No phrase runs over one of these; blanks and tabs only part words.
 BREAKS = bytes([*b".,;:!?", *range(0x0A, 0x0E)])
 SEPARATORS = BREAKS + b" \t"
-# Bits of the map of frequent fingerprints, as a power of two: 8 MB.
-MAP_BITS = 26
+# Fingerprints are counted by their first 32 bits, in buckets by the first 11, and remembered by the first 26 (8 MB).
+COUNT_BITS, BUCKET_BITS, MAP_BITS = 32, 11, 26
+_IN_BUCKET = COUNT_BITS - BUCKET_BITS
 
 
 class _Block:
@@ -64,11 +65,15 @@ class _Block:
 
 def _marked(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
     slot = prints >> np.uint64(64 - MAP_BITS)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _counted(sizes: list[int], shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each fingerprint occurs in a block, for runs whose parts of the last round are all frequent."""
+def _bucketed(sizes: list[int], least: int, shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The runs of words of each block whose parts of the last round are all frequent, as places in buckets.
+
+    A place takes three bytes and stands once for each occurrence, but never more
+    often than is needed to be frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,9 +85,37 @@ def _counted(sizes: list[int], shared) -> Callable[[Iterator[pa.RecordBatch]], I
                     prints, keep = block.fingerprints(size), block.unbroken(size)
                     for i in range(size - inner + 1 if inner else 0):
                         keep &= good[i : i + len(keep)]
-                    found.append(prints[keep])
-                prints, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
+                    found.append(prints[keep] >> np.uint64(64 - COUNT_BITS))
+                slots, counts = np.unique(np.concatenate(found), return_counts=True)
+                slots = np.repeat(slots, np.minimum(counts, least)).astype("<u4")
+                buckets, first = np.unique(slots >> _IN_BUCKET, return_index=True)
+                places = np.ascontiguousarray((slots & (1 << _IN_BUCKET) - 1).view(np.uint8).reshape(-1, 4)[:, :3])
+                offsets = (np.append(first, len(slots)) * 3).astype(np.int32)
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(offsets), pa.py_buffer(places)])
+                yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), packed], names=["bucket", "places"])
+
+    return run
+
+
+def _frequent(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each bucket's part of the map; rows come sorted by bucket, and a bucket's counts take 16 MB whatever it holds."""
+
+    def marks(bucket: int, counts: np.ndarray) -> pa.RecordBatch:
+        bits = np.packbits((counts >= least).reshape(-1, 1 << COUNT_BITS - MAP_BITS).any(axis=1), bitorder="little")
+        return pa.RecordBatch.from_pylist([{"bucket": bucket, "places": bits.tobytes()}], pa.schema([("bucket", pa.int32()), ("places", pa.binary())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(1 << _IN_BUCKET, np.int64)
+        for batch in batches:
+            for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("places").to_pylist()):
+                if bucket != current:
+                    if current is not None:
+                        yield marks(current, counts)
+                    current, counts[:] = bucket, 0
+                low, middle, high = np.frombuffer(packed, np.uint8).reshape(-1, 3).T.astype(np.int64)
+                np.add.at(counts, low | middle << 8 | high << 16, 1)
+        if current is not None:
+            yield marks(current, counts)
 
     return run
 
@@ -132,13 +165,15 @@ def _phrases(part: pa.RecordBatch, row: np.ndarray, phrase: pa.Array, n: np.ndar
     return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n", "first_doc"])
 
 
-def _mark(bits: np.ndarray, prints: DataFrame) -> np.ndarray:
-    """The map with the given fingerprints; what reaches the Spark driver is at most the map's own size twice."""
-    slot = F.shiftrightunsigned("print", 64 - MAP_BITS)
-    parts = prints.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-    found = parts.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
+def _round(rows: DataFrame, sizes: list[int], least: int, bits: np.ndarray) -> np.ndarray:
+    """The map with the frequent phrases of these sizes; as much as the map's own size reaches the Spark driver."""
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    kind = "bucket int, places binary"
+    buckets = rows.select("lang", "text").mapInArrow(_bucketed(sizes, least, shared), kind).repartition("bucket").sortWithinPartitions("bucket")
     bits = bits.copy()
-    bits[found["word"].to_numpy(dtype=np.int64)] |= found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    width = len(bits) >> BUCKET_BITS
+    for bucket, found in buckets.mapInArrow(_frequent(least), kind).toPandas().itertuples(index=False):
+        bits[bucket * width : (bucket + 1) * width] |= np.frombuffer(found, np.uint8)
     return bits
 
 
@@ -157,12 +192,10 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    bits = np.zeros(1 << MAP_BITS - 6, np.uint64)
+    bits = np.zeros(1 << MAP_BITS - 3, np.uint8)
     for sizes in ([1], [2], list(range(3, max_words + 1))):
         if sizes and max(sizes) <= max_words:
-            shared = spark.sparkContext.broadcast(bits)
-            counts = rows.select("lang", "text").mapInArrow(_counted(sizes, shared), "print bigint, n bigint")
-            bits = _mark(bits, counts.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+            bits = _round(rows, sizes, min_count, bits)
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(_written_out(max_words, spark.sparkContext.broadcast(bits)), f"lang string, phrase string, n bigint, first_doc {kind}")
     counted = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.min("first_doc").alias("first_doc"))
