@@ -25,7 +25,7 @@ from newsmart import functions as fn
 from newsmart import schemas
 from newsmart.functions import UNKNOWN_CATEGORY
 from newsmart.operators import categorize as cat
-from newsmart.operators import audits, dictionary, graph, history, marts, sketches, suggest, trends
+from newsmart.operators import audits, dictionary, graph, history, marts, sketches, stories, suggest, trends
 from newsmart.plans import collect, daily, delta, export, load, refresh
 from newsmart.streaming import counts, ingest
 from newsmart.sources import feeds, fs, landing
@@ -704,3 +704,26 @@ def recategorize_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated = fs.written(history.recategorize_news(store.read("news"), _raw(spark, tables_dir), _mapping(spark, tables_dir)), "recategorized")
     store.replace("news", updated.drop("previous_category"))
     return updated
+
+
+# ---------------------------------------------------------------- stories
+
+
+def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's three most widely reported stories in every category."""
+    return stories.daily_digest(_news(spark, tables_dir))
+
+
+def headline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every headline that a story has carried, from when to when."""
+    return stories.headline_history(_raw(spark, tables_dir), read_table(spark, tables_dir, "portion_log"))
+
+
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans between two fetches of a feed in which entries may have come and gone unseen."""
+    return stories.feed_gaps(read_table(spark, tables_dir, "feed_fetches"))
+
+
+def section_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched items categorised by their own tags, else by their feed's section."""
+    return stories.section_fallback(read_table(spark, tables_dir, "feed_fetches"), read_table(spark, tables_dir, "feed_sections"), _mapping(spark, tables_dir))

@@ -165,9 +165,10 @@ def _load_staged(store: TableStore, staged: DataFrame, now: dt.datetime) -> Load
         F.count_if(F.col("reason").isNull() & (F.col("canonical_category") == UNKNOWN_CATEGORY)).alias("rows_unmatched"),
     ).first()
     run = LoadRun(dict(summary.asDict()))
-    # What a stopped run has already recorded is not recorded again.
+    # What a stopped run has already recorded of these portions is not recorded again.
     rejects = schemas.conform(staged.where(F.col("reason").isNotNull()), schemas.REJECTS)
-    store.append("rejects", rejects.exceptAll(store.read("rejects", schemas.REJECTS)))
+    recorded = store.read("rejects", schemas.REJECTS).join(staged.select("portion").distinct(), "portion", "left_semi")
+    store.append("rejects", rejects.exceptAll(recorded))
     run.counts["news_added"] = append_news(store, staged)
     run.counts["quarantine_added"] = append_quarantine(store, staged)
     run.counts["tags_registered"] = register_tags(store, unmatched, "Categories")
