@@ -1,4 +1,4 @@
-"""Toxicity of texts by two Kneser-Ney models, one of toxic and one of ordinary texts.
+"""Toxicity of texts by how often toxic and ordinary texts hold their expressions.
 
 Expressions are the beginnings of words, so that all forms of a word count
 together, and an expression counts once for each document that holds it,
