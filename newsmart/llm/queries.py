@@ -85,9 +85,13 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled ones that are not held out."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    learned = docs.where(~_held_out())
     labels = _read(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    # Labels grow with the documents, so both are sorted and merged at every size.
-    model = toxicity.train(docs.where(~_held_out()).join(labels.hint("merge"), "doc_id"))
+    third = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    # Labels grow with the documents, so both are sorted and merged at every size; those that fit the curve are few.
+    counted = learned.where(~third).join(labels.hint("merge"), "doc_id")
+    fits = learned.join(F.broadcast(labels.where(third & ~_held_out()).limit(toxicity.CALIBRATION_DOCUMENTS)), "doc_id")
+    model = toxicity.train(counted, fits)
     found = toxicity.score(docs.select("doc_id", _held_out().alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 

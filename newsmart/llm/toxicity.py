@@ -1,15 +1,18 @@
-"""Toxicity of texts by how often toxic and ordinary texts hold their expressions.
-
-Expressions are the beginnings of words, so that all forms of a word count
-together, and an expression counts once for each document that holds it,
-however often. Each class gives it a probability from its discounted count
-there; both fall back on the counts of all documents, so an expression that is
-rare in both says next to nothing. A text is
-judged by the difference of its log-likelihoods per expression and by its most
-telling expression; a logistic curve turns these into a score.
-
-Counts are kept in a fixed number of slots that expressions hash to, which
-bounds the model whatever it has read.
+"""Toxicity of texts by two Kneser-Ney word models, one of toxic and one of ordinary texts.
+
+Each model gives the probability of a word after the one before it. Pairs of
+words that few texts hold fall back on the word alone, which counts by how many
+different words it follows; rare words fall back on the counts of both classes
+together, so they say next to nothing. An expression counts once for each text
+that holds it.
+
+A text is judged by the difference of its two log-likelihoods per word, by its
+most telling word and by its most telling pair; a logistic curve turns these
+into a score.
+
+Counts are a Spark table that grows with the texts. What the models say is kept
+as sorted hashes: they are sent to every task while they are few, and joined
+with the words of the texts beyond that.
 """
 
 from __future__ import annotations
@@ -19,126 +22,215 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmart.llm import words
 from newsmart.session import ship_package
+from newsmart.sources import fs
 
-STEM_CHARS = 5
 # Texts, at most, that fit the logistic curve.
 CALIBRATION_DOCUMENTS = 20_000
-_SLOT_BITS = 20
-_DISCOUNT = 0.5
-# Documents at the shared rate that each class is given of every expression.
-_SHARED_COUNT = 1.0
+# Expressions that are sent to every task, at most: 64 MB.
+BROADCAST_EXPRESSIONS = 4_000_000
+# A word says something on its own once it follows so many words, a pair once so many texts hold it.
+MIN_CONTEXTS, MIN_TEXTS = 3, 5
+_WORD_DISCOUNT, _PAIR_DISCOUNT = 0.7, 0.9
+_START = np.uint64(1)
+_TURN = 21
+# Columns of what the curve looks at.
+_MEAN, _WORD, _PAIR = _FEATURES = ("toxicity per word", "toxicity of a word", "toxicity of a pair")
+_CLASSES = ("toxic", "ordinary")
 
 
-def _expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word's beginning, and where each text's words start and the last end."""
-    raw, offsets = words.text_bytes(texts)
-    starts, ends = words.word_spans(raw, offsets, words.PUNCTUATION)
-    characters = np.append(np.flatnonzero((raw & 0xC0) != 0x80), [len(raw)] * STEM_CHARS)
-    cut = characters[np.searchsorted(characters, starts) + STEM_CHARS] if len(starts) else ends
-    hashes = words.span_hashes(raw, starts, np.minimum(cut, ends), words.PUNCTUATION)
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), np.searchsorted(starts, offsets)
+def _pair_key(before, word, left: Callable, right: Callable, either: Callable, differ: Callable):
+    """One hash for two: the first with the second's bits turned."""
+    return differ(before, either(left(word, _TURN), right(word, 64 - _TURN)))
 
 
-@dataclass
-class Model:
-    """Per slot the difference of the two log-probabilities; the logistic curve over a text's (mean, largest) difference."""
+def _expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of the word before each, and where each text's words start and the last end."""
+    found, first = words.word_hashes(texts, words.PUNCTUATION)
+    before = np.concatenate([[_START], found[:-1]]).astype(np.uint64)[: len(found)]
+    before[first[:-1][np.diff(first) > 0]] = _START
+    return found, before, first
+
+
+def _keys(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    turn = lambda shift: lambda x, n: shift(x, np.uint64(n))
+    return _pair_key(before, word, turn(np.left_shift), turn(np.right_shift), np.bitwise_or, np.bitwise_xor).view(np.int64)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every pair of neighbouring words once for each text that holds it."""
+    for batch in batches:
+        for part in words.blocks(batch, "text"):
+            word, before, first = _expressions(part.column("text"))
+            row = np.repeat(np.arange(len(part)), np.diff(first))
+            order = np.lexsort((_keys(word, before), row))
+            key, of = _keys(word, before)[order], row[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1])
+            held = order[new]
+            toxic = (part.column("toxic").to_numpy(zero_copy_only=False)[row[held]] > 0).astype(np.int64)
+            columns = [before[held].view(np.int64), word[held].view(np.int64), toxic, 1 - toxic]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", *_CLASSES])
+
+
+def _counts(labelled: DataFrame) -> DataFrame:
+    """Texts of each class by pair of words, for pairs in ``MIN_TEXTS`` texts or more; different words before
+    each word, where ``before`` is null; and texts by pair in total after each word, where ``word`` is null.
+    """
+    sums = [F.sum(c).alias(c) for c in _CLASSES]
+    pairs = labelled.mapInArrow(_pairs, "before bigint, word bigint, toxic bigint, ordinary bigint").groupBy("before", "word").agg(*sums)
+    nothing = F.lit(None).cast("bigint")
+    row = lambda before, word, count: F.struct(before.alias("before"), word.alias("word"), *[count(F.col(c)).alias(c) for c in _CLASSES])
+    same = lambda n: n
+    alone = row(nothing, F.col("word"), lambda n: (n > 0).cast("bigint"))
+    after = row(F.col("before"), nothing, same)
+    pair = F.when(F.col("toxic") + F.col("ordinary") >= MIN_TEXTS, row(F.col("before"), F.col("word"), same))
+    parts = pairs.select(F.explode(F.array(alone, after, pair)).alias("part")).where("part is not null")
+    return fs.written(parts.select("part.*").groupBy("before", "word").agg(*sums), "toxicity-counts")
+
+
+def _log_ratios(counts: DataFrame) -> DataFrame | None:
+    """Per ``key`` of a word or pair what it adds to the difference of the log-likelihoods, and how ``telling`` it is.
+
+    None if a class has no words.
+    """
+    alone = counts.where("before is null")
+    total = alone.agg(*[F.sum(c).alias(c) for c in _CLASSES], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in _CLASSES]).first()
+    if not (total.toxic and total.ordinary):
+        return None
+    share = (F.col("toxic") + F.col("ordinary")) / F.lit(float(total.toxic + total.ordinary))
+    left = lambda n, discount: F.greatest(n - F.lit(discount), F.lit(0.0))
+    single = lambda c: (left(F.col(c), _WORD_DISCOUNT) + F.lit(_WORD_DISCOUNT * total[f"{c}_kinds"]) * share) / F.lit(float(total[c]))
+    ratio = F.ln(F.col("toxic_p") / F.col("ordinary_p"))
+    known = F.when(F.col("toxic") + F.col("ordinary") >= MIN_CONTEXTS, ratio).otherwise(F.lit(0.0))
+    singles = alone.select("word", *_CLASSES, *[single(c).alias(f"{c}_p") for c in _CLASSES]).select("word", "toxic_p", "ordinary_p", known.alias("alone"))
+
+    pairs = counts.where("before is not null and word is not null")
+    kept = pairs.groupBy("before").agg(*[F.sum(left(F.col(c), _PAIR_DISCOUNT)).alias(f"{c}_kept") for c in _CLASSES])
+    # What a class keeps for pairs that it doesn't know; all of it after words that it doesn't know.
+    rest = lambda c: F.when(F.col(c) > 0, 1 - F.col(f"{c}_kept") / F.col(c)).otherwise(F.lit(1.0))
+    after = counts.where("word is null").drop("word").join(kept, "before")
+    after = after.select("before", *[F.greatest(F.col(c), F.lit(1)).alias(f"{c}_after") for c in _CLASSES], *[rest(c).alias(f"{c}_rest") for c in _CLASSES])
+    fallback = F.ln(F.col("toxic_rest") / F.col("ordinary_rest"))
+    paired = lambda c: left(F.col(c), _PAIR_DISCOUNT) / F.col(f"{c}_after") + F.col(f"{c}_rest") * F.col(f"{c}_p")
+    both = F.ln(paired("toxic") / paired("ordinary"))
+    key = _pair_key(F.col("before"), F.col("word"), F.shiftleft, F.shiftrightunsigned, Column.bitwiseOR, Column.bitwiseXOR)
+    rows = [
+        singles.where("alone != 0").select(F.col("word").alias("key"), F.col("alone").alias("added"), F.col("alone").alias("telling")),
+        after.select(F.col("before").alias("key"), fallback.alias("added"), F.lit(None).cast("double").alias("telling")),
+        pairs.join(singles, "word").join(after, "before").select(key.alias("key"), (both - F.col("alone") - fallback).alias("added"), both.alias("telling")),
+    ]
+    every = rows[0].unionAll(rows[1]).unionAll(rows[2]).groupBy("key").agg(F.sum("added").alias("added"), F.coalesce(F.max("telling"), F.lit(0.0)).alias("telling"))
+    return fs.written(every.select("key", F.col("added").cast("float"), F.col("telling").cast("float")), "toxicity-model")
 
-    difference: np.ndarray = field(default_factory=lambda: np.zeros(1 << _SLOT_BITS, np.float32))
-    centre: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    spread: np.ndarray = field(default_factory=lambda: np.ones(2))
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        slots, first = _expressions(texts)
-        values = np.append(self.difference[slots], np.float32(0)).astype(np.float64)
-        sums = np.diff(np.concatenate([[0.0], np.cumsum(values)])[first])
-        largest = np.maximum.reduceat(values, first[:-1]) if len(texts) else np.zeros(0)
-        length = np.diff(first)
-        return np.stack([sums / np.maximum(length, 1), np.where(length > 0, largest, 0.0)], axis=1)
+@dataclass
+class Model:
+    """The table of log ratios (none if nothing was learned) and the logistic curve over the features of a text."""
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        line = (features - self.centre) / self.spread @ self.weights[:2] + self.weights[2]
-        return 1 / (1 + np.exp(-np.clip(line, -30, 30)))
+    ratios: DataFrame | None = None
+    broadcast_expressions: int = BROADCAST_EXPRESSIONS
+    centre: np.ndarray = field(default_factory=lambda: np.zeros(len(_FEATURES)))
+    spread: np.ndarray = field(default_factory=lambda: np.ones(len(_FEATURES)))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(len(_FEATURES) + 1))
 
     def fit(self, features: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton's method, held back a little so that clear cases stay finite."""
         self.centre, self.spread = features.mean(axis=0), features.std(axis=0) + 1e-9
         rows = np.column_stack([(features - self.centre) / self.spread, np.ones(len(features))])
-        pull, self.weights = np.diag([1e-2, 1e-2, 1e-4]), np.zeros(3)
+        pull, self.weights = np.diag([1e-2] * features.shape[1] + [1e-4]), np.zeros(features.shape[1] + 1)
         for _ in range(50):
-            p = self.score(features)
+            p = 1 / (1 + np.exp(-np.clip(rows @ self.weights, -30, 30)))
             slope = (rows * (p * (1 - p))[:, None]).T @ rows + pull
             self.weights = self.weights - np.linalg.solve(slope, rows.T @ (p - toxic) + pull @ self.weights)
 
+    def curve(self) -> Column:
+        line = F.lit(float(self.weights[-1]))
+        for name, centre, spread, weight in zip(_FEATURES, self.centre, self.spread, self.weights):
+            line = line + (F.col(name) - F.lit(float(centre))) * F.lit(float(weight / spread))
+        return 1 / (1 + F.exp(-F.greatest(F.least(line, F.lit(30.0)), F.lit(-30.0))))
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slot the ordinary and the toxic documents that hold it, over all texts of a task."""
-    counts = np.zeros((2, 1 << _SLOT_BITS), np.int64)
-    for batch in batches:
-        for part in words.blocks(batch, "text"):
-            slots, first = _expressions(part.column("text"))
-            row = np.repeat(np.arange(len(part)), np.diff(first))
-            held = np.unique((row << _SLOT_BITS) | slots)
-            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[held >> _SLOT_BITS] > 0
-            for i, some in enumerate((held[~toxic], held[toxic])):
-                np.add.at(counts[i], *np.unique(some & ((1 << _SLOT_BITS) - 1), return_counts=True))
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c[used]) for c in counts]], names=["slot", "ordinary", "toxic"])
-
-
-def _features(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.blocks(batch, "text"):
-                mean, largest = shared.value.features(part.column("text")).T
-                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(mean), pa.array(largest)], names=["toxic", "mean", "largest"])
 
-    return run
+def _looked_up(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fill the last columns, the features, from the log ratios at hand."""
 
-
-def _scored(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
+        keys, added, telling = shared.value
         for batch in batches:
             for part in words.blocks(batch, "text"):
-                scores = pa.array(model.score(model.features(part.column("text"))))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], scores], names=part.schema.names)
+                word, before, first = _expressions(part.column("text"))
+                sums, most, length = np.zeros(len(word)), [], np.diff(first)
+                for wanted in (word.view(np.int64), _keys(word, before)):
+                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    known = keys[at] == wanted
+                    sums += np.where(known, added[at], 0)
+                    says = np.append(np.where(known, telling[at], 0), 0).astype(np.float64)
+                    most.append(np.where(length > 0, np.maximum(np.maximum.reduceat(says, first[:-1]), 0), 0.0))
+                mean = np.diff(np.concatenate([[0.0], np.cumsum(sums)])[first]) / np.maximum(length, 1)
+                yield pa.RecordBatch.from_arrays([*part.columns[: -len(_FEATURES)], *map(pa.array, [mean, *most])], names=part.schema.names)
 
     return run
 
 
-def train(labelled: DataFrame) -> Model:
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words and pairs of each row's text, each once with the number of times it occurs, and the text's length."""
+    for batch in batches:
+        for part in words.blocks(batch, "text"):
+            word, before, first = _expressions(part.column("text"))
+            ids = part.column("row").to_numpy()
+            for row, start, end in zip(ids, first[:-1], first[1:]):
+                for paired, found in enumerate((word[start:end].view(np.int64), _keys(word[start:end], before[start:end]))):
+                    keys, n = np.unique(found, return_counts=True)
+                    columns = [np.full(len(keys), row), keys, n / max(1, end - start), np.full(len(keys), paired == 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "key", "share", "paired"])
+
+
+def _with_features(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with the features of each text."""
+    zero = F.lit(0.0)
+    if model.ratios is None or not (size := model.ratios.count()):
+        return docs.withColumns(dict.fromkeys(_FEATURES, zero))
+    spark = docs.sparkSession
+    if size <= model.broadcast_expressions:
+        table = model.ratios.toPandas().sort_values("key")
+        shared = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("key", "added", "telling")))
+        rows = docs.withColumns(dict.fromkeys(_FEATURES, F.lit(None).cast("double")))
+        return rows.mapInArrow(_looked_up(shared), rows.schema)
+    # Written, so that a repeated task finds the same row numbers.
+    rows = fs.written(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row")), "toxicity-rows")
+    listed = rows.select("row", F.col("doc.text").alias("text")).mapInArrow(_listed, "row bigint, key bigint, share double, paired boolean")
+    most = lambda paired: F.greatest(F.max(F.when(F.col("paired") == paired, F.col("telling"))), zero)
+    sums = [F.sum(F.col("share") * F.col("added")).alias(_MEAN), most(False).alias(_WORD), most(True).alias(_PAIR)]
+    found = listed.join(model.ratios, "key").groupBy("row").agg(*sums)
+    return rows.join(found, "row", "left").select("doc.*", *[F.coalesce(F.col(f"`{c}`"), zero).alias(c) for c in _FEATURES])
+
+
+def train(labelled: DataFrame, fits: DataFrame | None = None, broadcast_expressions: int = BROADCAST_EXPRESSIONS) -> Model:
     """A model from rows of ``text`` and ``toxic`` (1 or 0).
 
-    Two thirds of the texts, by hash, are counted, all of them; up to
-    ``CALIBRATION_DOCUMENTS`` of the others fit the curve. Rows with a null in
-    either column are left out. If the texts that fit the curve are all of one
-    class, every score is that class; without texts it is 0.
+    All texts of ``labelled`` are counted, and up to ``CALIBRATION_DOCUMENTS``
+    rows of ``fits`` fit the curve; they must be others. Without ``fits``, a
+    third of ``labelled`` by hash takes this part. Rows with a null in either
+    column are left out. If the texts that fit the curve are all of one class,
+    every score is that class; without texts it is 0.
     """
-    spark = labelled.sparkSession
-    ship_package(spark)
-    rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic is not null and text is not null")
-    fits = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic")]
-    counts = rows.where(~fits).mapInArrow(_count, "slot bigint, ordinary bigint, toxic bigint").groupBy("slot").agg(*sums).toPandas()
-    model = Model()
-    if counts["toxic"].sum() and counts["ordinary"].sum():
-        both = (counts["ordinary"] + counts["toxic"]).to_numpy()
-        shared = both / both.sum()
-        ratio = lambda n: (np.maximum(n - _DISCOUNT, 0) + _SHARED_COUNT) / (n.sum() * shared + _SHARED_COUNT)
-        model.difference[counts["slot"]] = np.log(ratio(counts["toxic"].to_numpy())) - np.log(ratio(counts["ordinary"].to_numpy()))
-    sample = rows.where(fits).limit(CALIBRATION_DOCUMENTS)
-    known = sample.mapInArrow(_features(spark.sparkContext.broadcast(model)), "toxic int, mean double, largest double").toPandas()
+    ship_package(labelled.sparkSession)
+    usable = lambda rows: rows.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic is not null and text is not null")
+    counted = usable(labelled)
+    if fits is None:
+        third = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+        counted, fits = counted.where(~third), counted.where(third)
+    model = Model(_log_ratios(_counts(counted)), broadcast_expressions)
+    known = _with_features(usable(fits).limit(CALIBRATION_DOCUMENTS), model).select("toxic", *_FEATURES).toPandas()
     toxic = known["toxic"].to_numpy(dtype=float)
     if 0 < toxic.sum() < len(toxic):
-        model.fit(known[["mean", "largest"]].to_numpy(), toxic)
+        model.fit(known[list(_FEATURES)].to_numpy(), toxic)
     else:
-        model.weights[2] = 30.0 if toxic.sum() else -30.0
+        model.weights[-1] = 30.0 if toxic.sum() else -30.0
     return model
 
 
@@ -148,5 +240,5 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     A null text and one without words get the score of a text that says nothing.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "toxicity"], F.lit(None).cast("double").alias("toxicity"))
-    return rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(model)), rows.schema)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "toxicity"]
+    return _with_features(docs.select(*kept), model).select(*kept, model.curve().alias("toxicity"))

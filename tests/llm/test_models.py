@@ -78,6 +78,22 @@ def test_toxicity_of_unseen_texts(spark):
     assert all(0 <= r.toxicity <= 1 for r in found)
 
 
+def test_phrases_of_ordinary_words_are_toxic(spark):
+    """Made-up texts: the words are ordinary apart and toxic one after the other. A joined model scores like a broadcast one."""
+
+    def rows(seed):
+        draw = random.Random(seed)
+        for i, text in enumerate(_sentences("abcdefgh", 600, seed)):
+            toxic = i % 3 == 0
+            yield f"{text} {'get lost' if toxic else draw.choice(['lost get', 'get it lost'])} {text[:9]}", int(toxic)
+
+    labelled = spark.createDataFrame([*rows(1)], "text string, toxic int")
+    texts = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows(2), (None, 0), ("", 0)])], "id int, text string, toxic int")
+    found, joined = ({r.id: r for r in toxicity.score(texts, toxicity.train(labelled, broadcast_expressions=n)).collect()} for n in (10**6, 0))
+    assert sum((r.toxicity >= 0.3) == r.toxic for r in found.values()) >= 0.97 * len(found)
+    assert found.keys() == joined.keys() and all(abs(r.toxicity - joined[i].toxicity) < 1e-3 for i, r in found.items())
+
+
 def test_pipeline_stages(spark, scratch):
     texts = _sentences("aaeeiirst", 30, 3)
     shared = "subscribe to our letter"
