@@ -4,7 +4,7 @@ Each model gives the probability of a word after the one before it. Pairs of
 words that few texts hold fall back on the word alone, which counts by how many
 different words it follows; rare words fall back on the counts of both classes
 together, so they say next to nothing. An expression counts once for each text
-that holds it.
+that holds it. Words that no toxic text holds say nothing.
 
 A text is judged by the difference of its two log-likelihoods per word, by its
 most telling word and by its most telling pair; a logistic curve turns these
@@ -31,16 +31,19 @@ from newsmart.sources import fs
 
 # Texts, at most, that fit the logistic curve.
 CALIBRATION_DOCUMENTS = 20_000
-# Expressions that are sent to every task, at most: 64 MB.
-BROADCAST_EXPRESSIONS = 4_000_000
+# Expressions that are sent to every task, at most: 32 MB.
+BROADCAST_EXPRESSIONS = 2_000_000
 # A word says something on its own once it follows so many words, a pair once so many texts hold it.
 MIN_CONTEXTS, MIN_TEXTS = 3, 5
 _WORD_DISCOUNT, _PAIR_DISCOUNT = 0.7, 0.9
 _START = np.uint64(1)
 _TURN = 21
+# Tasks, at most, that share the pairs of one word.
+_SPREAD = 8
 # Columns of what the curve looks at.
 _MEAN, _WORD, _PAIR = _FEATURES = ("toxicity per word", "toxicity of a word", "toxicity of a pair")
 _CLASSES = ("toxic", "ordinary")
+_COUNTS = (*_CLASSES, "toxic_held", "ordinary_held")
 
 
 def _pair_key(before, word, left: Callable, right: Callable, either: Callable, differ: Callable):
@@ -61,36 +64,44 @@ def _keys(word: np.ndarray, before: np.ndarray) -> np.ndarray:
     return _pair_key(before, word, turn(np.left_shift), turn(np.right_shift), np.bitwise_or, np.bitwise_xor).view(np.int64)
 
 
+def _new(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(sorted_columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0)
+    return new
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of neighbouring words once for each text that holds it."""
+    """How many texts of each class hold a pair of neighbouring words, by block of texts."""
     for batch in batches:
         for part in words.blocks(batch, "text"):
             word, before, first = _expressions(part.column("text"))
             row = np.repeat(np.arange(len(part)), np.diff(first))
-            order = np.lexsort((_keys(word, before), row))
-            key, of = _keys(word, before)[order], row[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1])
-            held = order[new]
-            toxic = (part.column("toxic").to_numpy(zero_copy_only=False)[row[held]] > 0).astype(np.int64)
-            columns = [before[held].view(np.int64), word[held].view(np.int64), toxic, 1 - toxic]
+            pair, toxic = _keys(word, before), part.column("toxic").to_numpy(zero_copy_only=False) > 0
+            order = np.lexsort((row, pair))
+            held = order[_new(pair[order], row[order])]
+            # One row for each pair of the block, so that a common one is few rows.
+            first = np.flatnonzero(_new(pair[held]))
+            sums = [np.add.reduceat(of[row[held]].astype(np.int64), first) if len(first) else first for of in (toxic, ~toxic)]
+            columns = [before[held[first]].view(np.int64), word[held[first]].view(np.int64), *sums]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", *_CLASSES])
 
 
 def _counts(labelled: DataFrame) -> DataFrame:
-    """Texts of each class by pair of words, for pairs in ``MIN_TEXTS`` texts or more; different words before
-    each word, where ``before`` is null; and texts by pair in total after each word, where ``word`` is null.
+    """Texts of each class by pair of words, for pairs in ``MIN_TEXTS`` texts or more. Where ``before`` is null, the
+    different words before each word, and in ``toxic_held`` and ``ordinary_held`` how often texts hold the word.
     """
-    sums = [F.sum(c).alias(c) for c in _CLASSES]
-    pairs = labelled.mapInArrow(_pairs, "before bigint, word bigint, toxic bigint, ordinary bigint").groupBy("before", "word").agg(*sums)
-    nothing = F.lit(None).cast("bigint")
-    row = lambda before, word, count: F.struct(before.alias("before"), word.alias("word"), *[count(F.col(c)).alias(c) for c in _CLASSES])
-    same = lambda n: n
-    alone = row(nothing, F.col("word"), lambda n: (n > 0).cast("bigint"))
-    after = row(F.col("before"), nothing, same)
-    pair = F.when(F.col("toxic") + F.col("ordinary") >= MIN_TEXTS, row(F.col("before"), F.col("word"), same))
-    parts = pairs.select(F.explode(F.array(alone, after, pair)).alias("part")).where("part is not null")
-    return fs.written(parts.select("part.*").groupBy("before", "word").agg(*sums), "toxicity-counts")
+    total = lambda rows, columns: rows.agg(*[F.sum(c).alias(c) for c in columns])
+    blocks = labelled.mapInArrow(_pairs, "before bigint, word bigint, toxic bigint, ordinary bigint")
+    # The pairs of a word meet in few tasks, so its sums take few rows.
+    blocks = blocks.withColumn("share", F.pmod("before", F.lit(_SPREAD))).repartition("word", "share")
+    pairs = total(blocks.groupBy("word", "share", "before"), _CLASSES)
+    row = lambda before, counts: F.struct(before.alias("before"), F.col("word").alias("word"), *[n.alias(c) for c, n in zip(_COUNTS, counts)])
+    held = [F.col(c) for c in _CLASSES]
+    alone = row(F.lit(None).cast("bigint"), [*[(n > 0).cast("bigint") for n in held], *held])
+    pair = F.when(held[0] + held[1] >= MIN_TEXTS, row(F.col("before"), [*held, *held]))
+    parts = pairs.select(F.explode(F.array(alone, pair)).alias("part")).where("part is not null")
+    return fs.written(total(parts.select("part.*").groupBy("before", "word"), _COUNTS), "toxicity-counts")
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame | None:
@@ -106,23 +117,23 @@ def _log_ratios(counts: DataFrame) -> DataFrame | None:
     left = lambda n, discount: F.greatest(n - F.lit(discount), F.lit(0.0))
     single = lambda c: (left(F.col(c), _WORD_DISCOUNT) + F.lit(_WORD_DISCOUNT * total[f"{c}_kinds"]) * share) / F.lit(float(total[c]))
     ratio = F.ln(F.col("toxic_p") / F.col("ordinary_p"))
-    known = F.when(F.col("toxic") + F.col("ordinary") >= MIN_CONTEXTS, ratio).otherwise(F.lit(0.0))
+    known = F.when((F.col("toxic") > 0) & (F.col("toxic") + F.col("ordinary") >= MIN_CONTEXTS), ratio).otherwise(F.lit(0.0))
     singles = alone.select("word", *_CLASSES, *[single(c).alias(f"{c}_p") for c in _CLASSES]).select("word", "toxic_p", "ordinary_p", known.alias("alone"))
 
-    pairs = counts.where("before is not null and word is not null")
-    kept = pairs.groupBy("before").agg(*[F.sum(left(F.col(c), _PAIR_DISCOUNT)).alias(f"{c}_kept") for c in _CLASSES])
-    # What a class keeps for pairs that it doesn't know; all of it after words that it doesn't know.
-    rest = lambda c: F.when(F.col(c) > 0, 1 - F.col(f"{c}_kept") / F.col(c)).otherwise(F.lit(1.0))
-    after = counts.where("word is null").drop("word").join(kept, "before")
-    after = after.select("before", *[F.greatest(F.col(c), F.lit(1)).alias(f"{c}_after") for c in _CLASSES], *[rest(c).alias(f"{c}_rest") for c in _CLASSES])
+    pairs = counts.where("before is not null").select("before", "word", F.col("toxic").alias("toxic_texts"), F.col("ordinary").alias("ordinary_texts"))
+    kept = pairs.groupBy("before").agg(*[F.sum(f"{c}_texts").alias(f"{c}_pairs") for c in _CLASSES], *[F.sum(left(F.col(f"{c}_texts"), _PAIR_DISCOUNT)).alias(f"{c}_kept") for c in _CLASSES])
+    # A word is followed as often as it is held, and at least by its known pairs; texts start with a mark that isn't held.
+    followed = lambda c: F.greatest(F.coalesce(F.col(f"{c}_held"), F.lit(0)), F.col(f"{c}_pairs"), F.lit(1))
+    held = alone.select(F.col("word").alias("before"), "toxic_held", "ordinary_held")
+    after = kept.join(held, "before", "left").select("before", *[followed(c).alias(f"{c}_after") for c in _CLASSES], *[(1 - F.col(f"{c}_kept") / followed(c)).alias(f"{c}_rest") for c in _CLASSES])
     fallback = F.ln(F.col("toxic_rest") / F.col("ordinary_rest"))
-    paired = lambda c: left(F.col(c), _PAIR_DISCOUNT) / F.col(f"{c}_after") + F.col(f"{c}_rest") * F.col(f"{c}_p")
+    paired = lambda c: left(F.col(f"{c}_texts"), _PAIR_DISCOUNT) / F.col(f"{c}_after") + F.col(f"{c}_rest") * F.col(f"{c}_p")
     both = F.ln(paired("toxic") / paired("ordinary"))
     key = _pair_key(F.col("before"), F.col("word"), F.shiftleft, F.shiftrightunsigned, Column.bitwiseOR, Column.bitwiseXOR)
     rows = [
         singles.where("alone != 0").select(F.col("word").alias("key"), F.col("alone").alias("added"), F.col("alone").alias("telling")),
         after.select(F.col("before").alias("key"), fallback.alias("added"), F.lit(None).cast("double").alias("telling")),
-        pairs.join(singles, "word").join(after, "before").select(key.alias("key"), (both - F.col("alone") - fallback).alias("added"), both.alias("telling")),
+        pairs.join(singles, "word").where("toxic_texts > 0 or alone != 0").join(after, "before").select(key.alias("key"), (both - F.col("alone") - fallback).alias("added"), both.alias("telling")),
     ]
     every = rows[0].unionAll(rows[1]).unionAll(rows[2]).groupBy("key").agg(F.sum("added").alias("added"), F.coalesce(F.max("telling"), F.lit(0.0)).alias("telling"))
     return fs.written(every.select("key", F.col("added").cast("float"), F.col("telling").cast("float")), "toxicity-model")
@@ -196,7 +207,7 @@ def _with_features(docs: DataFrame, model: Model) -> DataFrame:
         return docs.withColumns(dict.fromkeys(_FEATURES, zero))
     spark = docs.sparkSession
     if size <= model.broadcast_expressions:
-        table = model.ratios.toPandas().sort_values("key")
+        table = model.ratios.toArrow().sort_by("key")
         shared = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("key", "added", "telling")))
         rows = docs.withColumns(dict.fromkeys(_FEATURES, F.lit(None).cast("double")))
         return rows.mapInArrow(_looked_up(shared), rows.schema)
