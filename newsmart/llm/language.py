@@ -5,9 +5,9 @@ before it. The language whose model needs the fewest bits per character wins; a
 text that even this model describes far worse than the texts of its language is
 rejected.
 
-Characters are read in 128 classes: white space and everything else that is no
-letter, a to z, and the other letters in the rest by hash. That bounds a model
-at two million entries, whatever it has read.
+Letters are read in lower case, each as itself; everything else is a space. A
+run of three letters is one 64-bit number, and a model is a few sorted arrays of
+such numbers: about 30 bytes for each different run that its language has.
 """
 
 from __future__ import annotations
@@ -29,16 +29,22 @@ from newsmart.session import ship_package
 UNKNOWN = "und"
 # A text is rejected if it needs LIMIT_FACTOR times the bits per character that this share of its language's texts stays within.
 LIMIT_QUANTILE, LIMIT_FACTOR = 0.99, 1.75
-_BITS = 7
-_CONTEXTS, _RUNS = 1 << 2 * _BITS, 1 << 3 * _BITS
+# Characters of a run, and the bits that hold any one of them.
+_ORDER, _BITS = 3, 21
+# Letters that a model spreads over which it has never seen: about as many as there are.
+_LETTERS = 1 << 17
 _DISCOUNT = 0.75
 
 
+def _letter(point: int) -> int:
+    """The lower-case form of a letter; 0 for everything else."""
+    return ord(chr(point).lower()[0]) if chr(point).isalpha() else 0
+
+
 @lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """The class of every character of the basic plane; 0 is no letter."""
-    lower = [chr(i).lower()[0] if chr(i).isalpha() else "" for i in range(1 << 16)]
-    return np.array([0 if not c else ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) * 40503 % 101 for c in lower], np.int32)
+def _letters() -> np.ndarray:
+    """The letter of every character of the basic plane."""
+    return np.array([_letter(point) for point in range(1 << 16)], np.int64)
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,91 +56,96 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.fill_null(texts, "").to_pylist()
     points = np.frombuffer("".join("\0\0" + t for t in plain).encode("utf-32-le", "surrogatepass"), np.uint32)
     starts = np.concatenate([[0], np.cumsum([len(t) + 2 for t in plain])])
-    kind = _classes()[np.minimum(points, 0xFFFF)]
+    kind = _letters()[np.minimum(points, 0xFFFF)]
     beyond = np.flatnonzero(points > 0xFFFF)
-    kind[beyond] = [27 + int(p) * 40503 % 101 if chr(p).isalpha() else 0 for p in points[beyond]]
+    kind[beyond] = [_letter(int(p)) for p in points[beyond]]
     keep = kind > 0
     keep[1:] |= kind[:-1] > 0
     lead = np.concatenate([starts[:-1], starts[:-1] + 1])
     keep[lead] = True
     kind = kind[keep]
     before = np.concatenate([[0], np.cumsum(keep)])[starts]
-    codes = np.zeros(len(kind), np.int32)
+    codes = np.zeros(len(kind), np.int64)
     codes[2:] = (kind[:-2] << 2 * _BITS) | (kind[1:-1] << _BITS) | kind[2:]
     real = np.ones(len(kind), bool)
     real[np.concatenate([before[:-1], before[:-1] + 1])] = False
     return codes[real], before - 2 * np.arange(len(before))
 
 
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
+    """The value of each wanted key among sorted ones."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
+
+
+@dataclass
+class Order:
+    """Sorted runs of one length with the share that each has after its context, and contexts with what they leave to shorter runs."""
+
+    runs: np.ndarray
+    shares: np.ndarray
+    contexts: np.ndarray
+    left: np.ndarray
+
+
 @dataclass
 class Models:
-    """Per language the sorted codes of the runs it has seen and their log2 probabilities, and its limit for rejection."""
+    """Per language its orders, the shortest runs first, and its limit for rejection."""
 
     languages: list[str]
-    codes: list[np.ndarray]
-    logs: list[np.ndarray]
-    unseen: list[np.ndarray]  # by the last two characters, for runs that are not among the codes
+    orders: list[list[Order]]
     limits: np.ndarray = field(default_factory=lambda: np.zeros(0))  # bits per character
 
-    def tables(self) -> list[np.ndarray]:
-        """One array per language with an entry for every possible run."""
-        full = [np.tile(u, _RUNS // _CONTEXTS) for u in self.unseen]
-        for table, codes, logs in zip(full, self.codes, self.logs):
-            table[codes] = logs
-        return full
 
+def _kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[Order]:
+    """The orders of a language from the sorted codes of its runs; shorter runs count by how many characters they follow."""
+    orders = []
+    for length in range(_ORDER, 0, -1):
+        contexts, of = np.unique(codes >> _BITS, return_inverse=True)
+        seen, followers = np.bincount(of, counts), np.bincount(of)
+        orders.append(Order(codes, ((counts - _DISCOUNT) / seen[of]).astype(np.float32), contexts, (_DISCOUNT * followers / seen).astype(np.float32)))
+        codes, counts = np.unique(codes & ((1 << _BITS * (length - 1)) - 1), return_counts=True)
+    return orders[::-1]
 
-def _kneser_ney(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log2 probabilities of the seen runs, and of an unseen run by its last two characters.
 
-    Lower orders count in how many contexts a character stands, not how often.
-    """
-    size, pairs = 1 << _BITS, _CONTEXTS
-    pair_contexts = np.bincount(codes % pairs, minlength=pairs).reshape(size, size)
-    single_contexts = np.count_nonzero(pair_contexts, axis=0)
-    one = (np.maximum(single_contexts - _DISCOUNT, 0) + _DISCOUNT * np.count_nonzero(single_contexts) / size) / max(1, single_contexts.sum())
-    total = pair_contexts.sum(axis=1, keepdims=True)
-    kinds = np.count_nonzero(pair_contexts, axis=1)[:, None]
-    two = np.where(total > 0, (np.maximum(pair_contexts - _DISCOUNT, 0) + _DISCOUNT * kinds * one[None, :]) / np.maximum(total, 1), one[None, :])
-    context = codes >> _BITS
-    seen, followers = np.bincount(context, counts, pairs), np.bincount(context, minlength=pairs)
-    three = (counts - _DISCOUNT + _DISCOUNT * followers[context] * two.reshape(-1)[codes % pairs]) / seen[context]
-    return np.log2(three).astype(np.float32), np.log2(two).reshape(-1).astype(np.float32)
+def _logs(orders: list[Order], codes: np.ndarray) -> np.ndarray:
+    """Log2 probability of the last character of each run after the others."""
+    p = np.full(len(codes), 1 / _LETTERS)
+    for length, order in enumerate(orders, 1):
+        run = codes & ((1 << _BITS * length) - 1)
+        p = _found(order.runs, order.shares, run, 0.0) + _found(order.contexts, order.left, run >> _BITS, 1.0) * p
+    return np.log2(p)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of each language in all texts of a task."""
-    counts: dict[str, np.ndarray] = {}
+    """Runs of each language by block of texts."""
     for batch in batches:
         for part in words.blocks(batch, "text"):
             codes, first = _runs(part.column("text"))
             languages = part.column("lang").dictionary_encode()
             of_code = np.repeat(languages.indices.to_numpy(zero_copy_only=False), np.diff(first))
             for i, language in enumerate(languages.dictionary.to_pylist()):
-                total = counts.setdefault(language, np.zeros(_RUNS, np.int64))
-                np.add.at(total, *np.unique(codes[of_code == i], return_counts=True))
-    for language, total in counts.items():
-        codes = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes), pa.string()), pa.array(codes, pa.int32()), pa.array(total[codes])], names=["lang", "code", "n"])
+                found, n = np.unique(codes[of_code == i], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(n)], names=["lang", "code", "n"])
 
 
 def _scored(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models: Models = shared.value
-        tables = models.tables()
         for batch in batches:
             for part in words.blocks(batch, "text"):
                 codes, first = _runs(part.column("text"))
                 letters = np.diff(np.concatenate([[0], np.cumsum(codes % (1 << _BITS) > 0)])[first])
                 length = np.maximum(np.diff(first), 1)
-                sums = [np.diff(np.concatenate([[0.0], np.cumsum(t[codes], dtype=np.float64)])[first]) for t in tables]
-                bits = -np.array(sums, float).reshape(len(tables), len(length)) / length
-                known = (letters > 0) & (len(tables) > 0)
-                best = bits.argmin(axis=0) if tables else np.zeros(len(length), int)
-                lowest = bits.min(axis=0) if tables else np.full(len(length), np.inf)
+                different, of = np.unique(codes, return_inverse=True)
+                sums = [np.diff(np.concatenate([[0.0], np.cumsum(_logs(orders, different)[of])])[first]) for orders in models.orders]
+                bits = -np.array(sums, float).reshape(len(sums), len(length)) / length
+                known = (letters > 0) & (len(sums) > 0)
+                best = bits.argmin(axis=0) if sums else np.zeros(len(length), int)
+                lowest = bits.min(axis=0) if sums else np.full(len(length), np.inf)
                 # Shares of the likelihoods, with the root of the length for its length: characters depend on one another.
-                share = 1 / np.exp2((lowest - bits) * np.sqrt(length)).sum(axis=0) if tables else np.zeros(len(length))
-                limits = models.limits[best] if tables else np.zeros(len(length))
+                share = 1 / np.exp2((lowest - bits) * np.sqrt(length)).sum(axis=0) if sums else np.zeros(len(length))
+                limits = models.limits[best] if sums else np.zeros(len(length))
                 names = [models.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
                 found = [pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(lowest, mask=~known), pa.array(~known | (lowest > limits))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-4], *found], names=part.schema.names)
@@ -153,15 +164,11 @@ def train(docs: DataFrame) -> Models:
     spark = docs.sparkSession
     ship_package(spark)
     labelled = docs.select("lang", "text").where("lang is not null and text is not null")
-    counts = labelled.mapInArrow(_count, "lang string, code int, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-    models = Models([], [], [], [])
+    counts = labelled.mapInArrow(_count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+    models = Models([], [])
     for language, rows in counts.sort_values(["lang", "code"]).groupby("lang"):
-        codes = rows["code"].to_numpy()
-        logs, unseen = _kneser_ney(codes, rows["n"].to_numpy())
         models.languages.append(str(language))
-        models.codes.append(codes)
-        models.logs.append(logs)
-        models.unseen.append(unseen)
+        models.orders.append(_kneser_ney(rows["code"].to_numpy(), rows["n"].to_numpy()))
     models.limits = np.full(len(models.languages), np.inf)
     usual = identify(labelled, models).groupBy("lang").agg(F.percentile_approx("lang_bits", LIMIT_QUANTILE).alias("bits"))
     found = {str(row.lang): row.bits for row in usual.collect()}

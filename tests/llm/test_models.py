@@ -55,6 +55,17 @@ def test_texts_of_other_languages_are_rejected(spark):
     assert all(r.lang_rejected == r.other for r in rows)
 
 
+def test_letters_of_every_script_count_as_themselves(spark):
+    """Made-up languages of the same word shapes, each in letters of its own, some beyond the basic plane."""
+    kinds = {"el": "αβγδε", "ru": "абвгд", "ka": "აბგდე", "zh": "的一是不了", "ad": "\U0001e922\U0001e923\U0001e924\U0001e925"}
+    known = [(t, lang) for lang, letters in kinds.items() for t in _sentences(letters, 30, 1)]
+    models = language.train(spark.createDataFrame(known, "text string, lang string"))
+    unseen = [(t.upper(), lang) for lang, letters in kinds.items() for t in _sentences(letters, 20, 2)]
+    unseen += [(t, "other") for t in _sentences("אבגדה", 20, 2)]
+    for r in language.identify(spark.createDataFrame(unseen, "text string, expected string"), models).collect():
+        assert r.lang_rejected if r.expected == "other" else (r.lang_pred == r.expected and not r.lang_rejected)
+
+
 def test_models_without_texts(spark):
     empty = spark.createDataFrame([], "text string, lang string, toxic int")
     texts = spark.createDataFrame([("some text",), (None,)], "text string")
