@@ -29,6 +29,8 @@ from newsmart.session import ship_package
 UNKNOWN = "und"
 # A text is rejected if it needs LIMIT_FACTOR times the bits per character that this share of its language's texts stays within.
 LIMIT_QUANTILE, LIMIT_FACTOR = 0.99, 1.75
+# Short texts vary more: the limit is higher by this much over the root of the length.
+_SHORT_MARGIN = 2.0
 # Characters of a run, and the bits that hold any one of them.
 _ORDER, _BITS = 3, 21
 # Letters that a model spreads over which it has never seen: about as many as there are.
@@ -145,7 +147,7 @@ def _scored(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 lowest = bits.min(axis=0) if sums else np.full(len(length), np.inf)
                 # Shares of the likelihoods, with the root of the length for its length: characters depend on one another.
                 share = 1 / np.exp2((lowest - bits) * np.sqrt(length)).sum(axis=0) if sums else np.zeros(len(length))
-                limits = models.limits[best] if sums else np.zeros(len(length))
+                limits = models.limits[best] * (1 + _SHORT_MARGIN / np.sqrt(length)) if sums else np.zeros(len(length))
                 names = [models.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
                 found = [pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(lowest, mask=~known), pa.array(~known | (lowest > limits))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-4], *found], names=part.schema.names)
