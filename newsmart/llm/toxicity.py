@@ -38,6 +38,8 @@ MIN_CONTEXTS, MIN_TEXTS = 3, 5
 _WORD_DISCOUNT, _PAIR_DISCOUNT = 0.7, 0.9
 _START = np.uint64(1)
 _TURN = 21
+# Rows of counted pairs that a task gathers before it sends them on: about 100 MB while they are sorted.
+_GATHERED = 1_000_000
 # Tasks, at most, that share the pairs of one word.
 _SPREAD = 8
 # Columns of what the curve looks at.
@@ -71,20 +73,37 @@ def _new(*sorted_columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _added_up(before: np.ndarray, word: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """One row for each pair, sorted, with the sums of its counts."""
+    order = np.lexsort((before, word))
+    before, word = before[order], word[order]
+    first = np.flatnonzero(_new(word, before))
+    return [before[first], word[first], *[np.add.reduceat(n[order], first) if len(first) else n for n in counts]]
+
+
+def _pairs_of(part: pa.RecordBatch) -> list[np.ndarray]:
+    """How many texts of each class hold a pair of neighbouring words."""
+    word, before, first = _expressions(part.column("text"))
+    row = np.repeat(np.arange(len(part)), np.diff(first))
+    pair, toxic = _keys(word, before), part.column("toxic").to_numpy(zero_copy_only=False) > 0
+    order = np.lexsort((row, pair))
+    held = order[_new(pair[order], row[order])]
+    return _added_up(before[held].view(np.int64), word[held].view(np.int64), *[of[row[held]].astype(np.int64) for of in (toxic, ~toxic)])
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each class hold a pair of neighbouring words, by block of texts."""
+    """The counts of ``_pairs_of``, added up over as many texts as fit ``_GATHERED``, so that a common pair is few rows."""
+    sent = lambda columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", *_CLASSES])
+    gathered: list[list[np.ndarray]] = []
     for batch in batches:
         for part in words.blocks(batch, "text"):
-            word, before, first = _expressions(part.column("text"))
-            row = np.repeat(np.arange(len(part)), np.diff(first))
-            pair, toxic = _keys(word, before), part.column("toxic").to_numpy(zero_copy_only=False) > 0
-            order = np.lexsort((row, pair))
-            held = order[_new(pair[order], row[order])]
-            # One row for each pair of the block, so that a common one is few rows.
-            first = np.flatnonzero(_new(pair[held]))
-            sums = [np.add.reduceat(of[row[held]].astype(np.int64), first) if len(first) else first for of in (toxic, ~toxic)]
-            columns = [before[held[first]].view(np.int64), word[held[first]].view(np.int64), *sums]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", *_CLASSES])
+            gathered.append(_pairs_of(part))
+            if sum(len(columns[0]) for columns in gathered) > _GATHERED:
+                gathered = [_added_up(*map(np.concatenate, zip(*gathered)))]
+                if len(gathered[0][0]) > _GATHERED // 2:
+                    yield sent(gathered.pop())
+    if gathered:
+        yield sent(_added_up(*map(np.concatenate, zip(*gathered))))
 
 
 def _counts(labelled: DataFrame) -> DataFrame:
