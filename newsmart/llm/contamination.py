@@ -2,8 +2,8 @@
 
 Every run of ``window`` consecutive words of a benchmark item is a window; an
 item of fewer words is one window as a whole. The hashes of all windows go to
-every executor as sorted arrays, documents are scanned for them, and each hit is verified
-against the words themselves.
+every executor as flat sorted arrays, documents are scanned for them, and each
+hit is verified against the words themselves.
 
 A set of windows is broadcast only up to a size bound; a larger benchmark is
 taken in several sets, each scanned in a pass of its own over all documents.
@@ -26,45 +26,55 @@ from newsmart.sources import fs
 WINDOW = 13
 # Characters of benchmark text that one pass broadcasts.
 BROADCAST_CHARS = 64_000_000
-_FILTER_BITS = 22
+# The bit table of a set of windows has eight places for each, up to 2**26.
+_FILTER_BITS = 26
 
 
 class Windows:
-    """The windows of a set of items, to look up runs of word hashes in."""
+    """The windows of a table of items (``item_id``, ``text``), to look up runs of word hashes in."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int):
-        self.names = sorted({name for name, _ in items})
-        place = {name: i for i, name in enumerate(self.names)}
-        raw, offsets = words.text_bytes(pa.array([text for _, text in items], pa.string()))
+    def __init__(self, items: pa.Table, size: int):
+        ids = items.column("item_id").to_numpy()
+        names, place = np.unique(ids, return_inverse=True)
+        self.names = names.tolist()
+        raw, offsets = words.text_bytes(items.column("text").cast(pa.large_string()).combine_chunks())
         starts, ends = words.word_spans(raw, offsets, words.PUNCTUATION)
         hashes = words.span_hashes(raw, starts, ends, words.PUNCTUATION)
         first = np.searchsorted(starts, offsets)
-        raw = words.lower_case(raw)
-        self.words = [raw[s:e].tobytes() for s, e in zip(starts, ends)]
-        found: dict[int, list[tuple[int, int, int]]] = {}
-        for (name, _), low, high in zip(items, first[:-1], first[1:]):
-            length = min(size, high - low)
-            for at in range(low, high - length + 1 if length else low):
-                key = int(words.window_hashes(hashes[at : at + length], length)[0])
-                found.setdefault(length, []).append((key, at, place[name]))
+        self.raw, self.starts, self.ends = words.lower_case(raw), starts.astype(np.int32), ends.astype(np.int32)
+        count = np.diff(first)
+        item = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        length = np.minimum(count, size)
         # By length: sorted hashes, each window's first word and item, and a bit table that turns most runs away.
         self.by_length = {}
-        for length, rows in found.items():
-            rows.sort()
-            keys = np.array([r[0] for r in rows], np.uint64)
-            bits = np.zeros(1 << _FILTER_BITS, bool)
-            bits[keys >> np.uint64(64 - _FILTER_BITS)] = True
-            self.by_length[int(length)] = (keys, np.array([r[1:] for r in rows], np.int64), bits)
+        for n in np.unique(length[count > 0]).tolist():
+            own = np.flatnonzero(length[item] == n)
+            keys = words.window_hashes(hashes[own], n)
+            own = own[: len(keys)]
+            whole = own + n <= first[1:][item[own]]
+            keys, own = keys[whole], own[whole]
+            order = np.argsort(keys, kind="stable")
+            keys, own = keys[order], own[order]
+            shift = np.uint64(64 - min(_FILTER_BITS, len(keys).bit_length() + 3))
+            bits = np.zeros(1 << (64 - int(shift)), bool)
+            bits[keys >> shift] = True
+            self.by_length[n] = (keys, own.astype(np.int32), place[item[own]].astype(np.int32), bits, shift)
+
+    def word(self, i: int) -> bytes:
+        return self.raw[self.starts[i] : self.ends[i]].tobytes()
 
     def hits(self, hashes: np.ndarray, word_at: Callable[[int], bytes]) -> Iterator[tuple[int, int, int]]:
         """(first word, length, item) of every occurrence of a window in a run of words."""
-        for length, (keys, rows, bits) in self.by_length.items():
+        for length, (keys, first, item, bits, shift) in self.by_length.items():
             runs = words.window_hashes(hashes, length)
-            for at in np.flatnonzero(bits[runs >> np.uint64(64 - _FILTER_BITS)]):
-                low, high = np.searchsorted(keys, runs[at], "left"), np.searchsorted(keys, runs[at], "right")
-                for first, item in rows[low:high]:
-                    if all(word_at(at + i) == self.words[first + i] for i in range(length)):
-                        yield int(at), length, int(item)
+            maybe = np.flatnonzero(bits[runs >> shift])
+            low, high = np.searchsorted(keys, runs[maybe], "left"), np.searchsorted(keys, runs[maybe], "right")
+            for k in np.flatnonzero(low < high):
+                at = int(maybe[k])
+                run = [word_at(at + i) for i in range(length)]
+                for found in range(low[k], high[k]):
+                    if all(run[i] == self.word(first[found] + i) for i in range(length)):
+                        yield at, length, int(item[found])
 
 
 def _merged(ranges: set[tuple[int, int]]) -> list[int]:
@@ -136,7 +146,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     found = docs.select(*[F.col(f"`{c}`") for c in names], F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<int>").alias("hit_ranges"), F.array().cast("array<string>").alias("items"))
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        shared = spark.sparkContext.broadcast(Windows([tuple(r) for r in part.collect()], window))
+        shared = spark.sparkContext.broadcast(Windows(part.toArrow(), window))
         if i:  # let go of the windows of the pass before
             folder = fs.fresh_dir(spark, "contamination")
             found.write.parquet(folder)
