@@ -33,15 +33,16 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     can group by. A column named ``fingerprint`` is replaced.
     """
     others = [c for c in docs.columns if c not in ("text", "fingerprint")]
-    numbered = docs.select(*others, F.monotonically_increasing_id().alias("_row"), "text")
-    terms = numbered.select(*others, "_row", F.explode(_terms(F.col("text"))).alias("_h"))
-    votes = [F.sum(F.shiftrightunsigned("_h", i).bitwiseAND(F.lit(_PAIR))).alias(f"_v{i}") for i in range(BITS // 2)]
-    counted = terms.groupBy(*others, "_row").agg(F.count("*").alias("_n"), *votes)
-    bit = lambda count, i: F.when(2 * count > F.col("_n"), F.shiftleft(F.lit(1).cast("bigint"), i)).otherwise(F.lit(0).cast("bigint"))
-    low = [bit(F.col(f"_v{i}").bitwiseAND(F.lit(0xFFFFFFFF)), i) for i in range(BITS // 2)]
-    high = [bit(F.shiftrightunsigned(f"_v{i}", 32), i + 32) for i in range(BITS // 2)]
+    aside = [f"aside {i}" for i in range(len(others))]
+    numbered = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in zip(others, aside)], F.monotonically_increasing_id().alias("row"), "text")
+    terms = numbered.select(*aside, "row", F.explode(_terms(F.col("text"))).alias("hash"))
+    votes = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_PAIR))).alias(f"votes{i}") for i in range(BITS // 2)]
+    counted = terms.groupBy(*aside, "row").agg(F.count("*").alias("n"), *votes)
+    bit = lambda count, i: F.when(2 * count > F.col("n"), F.shiftleft(F.lit(1).cast("bigint"), i)).otherwise(F.lit(0).cast("bigint"))
+    low = [bit(F.col(f"votes{i}").bitwiseAND(F.lit(0xFFFFFFFF)), i) for i in range(BITS // 2)]
+    high = [bit(F.shiftrightunsigned(f"votes{i}", 32), i + 32) for i in range(BITS // 2)]
     every = F.aggregate(F.array(*low, *high), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
-    return counted.select(*others, every.alias("fingerprint"))
+    return counted.select(*aside, every.alias("fingerprint")).toDF(*others, "fingerprint")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -61,16 +62,34 @@ def _signed(mask: int) -> int:
 
 
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Every pair of a query ``fingerprint`` and a ``found`` one that differ in at most ``radius`` bits, and their ``distance``.
+    """Every pair of a query ``fingerprint`` and a ``found`` one that differ in at most ``radius`` bits.
 
+    Also says their ``distance`` and in how many ``rows`` the found one stands.
     Of twice ``radius`` blocks at least half are equal in such a pair, so it
     meets in the table of some half of the blocks, where those blocks come
-    first. Each distinct fingerprint is looked up once, however many documents
-    have it; join its documents afterwards. Null fingerprints find nothing.
+    first; the first such table reports it. Each distinct fingerprint is looked
+    up once, however many documents have it. Null fingerprints find nothing.
     """
     tables = [_signed(sum(masks)) for masks in combinations(_blocks(radius), radius)]
     keys = lambda f: F.explode(F.array(*[F.struct(F.lit(t).alias("table"), F.col(f).bitwiseAND(F.lit(m)).alias("block")) for t, m in enumerate(tables)]))
-    side = lambda rows, name: rows.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct().select(name, keys(name).alias("k")).select(name, "k.*")
-    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("found")))
-    near = side(queries, "query").join(side(fingerprints, "found"), ["table", "block"]).where(distance <= radius)
-    return near.select(F.col("query").alias("fingerprint"), "found", distance.alias("distance")).distinct()
+    counted = lambda rows, name: rows.where("fingerprint is not null").groupBy(F.col("fingerprint").alias(name)).agg(F.count("*").alias("rows"))
+    asked = counted(queries, "query").select("query", keys("query").alias("k")).select("query", "k.*")
+    known = counted(fingerprints, "found").select("found", "rows", keys("found").alias("k")).select("found", "rows", "k.*")
+    differing = F.col("query").bitwiseXOR(F.col("found"))
+    first = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(m)) == 0, F.lit(t)) for t, m in enumerate(tables)])
+    near = asked.join(known, ["table", "block"]).where((F.bit_count(differing) <= radius) & (F.col("table") == first))
+    return near.select(F.col("query").alias("fingerprint"), "found", F.bit_count(differing).alias("distance"), "rows")
+
+
+def count_near(docs: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """``docs`` with ``n_near``: how many rows have a ``fingerprint`` that differs in at most ``radius`` bits, the row itself included.
+
+    Only rows for which ``asked`` holds are looked up; the others, and null
+    fingerprints, get null. A column ``n_near`` is replaced. ``docs`` is read
+    several times, so write it first if it is costly.
+    """
+    docs = docs.drop("n_near")
+    asks = F.coalesce(asked, F.lit(False))
+    near = within_radius(docs.where(asks), docs, radius).groupBy("fingerprint").agg(F.sum("rows").alias("n_near"))
+    counted = docs.where(asks).join(near, "fingerprint", "left").select(*[F.col(f"`{c}`") for c in docs.columns], "n_near")
+    return counted.unionAll(docs.where(~asks).withColumn("n_near", F.lit(None).cast("bigint")))

@@ -17,10 +17,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmart.llm.columns import set_aside
 from newsmart.llm.spans import bound
 from newsmart.sources import fs
 
 MIN_DOCUMENTS = 10
+# Repeated lines are dealt out in about so many shares; at most as many lines need more than one.
+SHARES = 10_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -82,21 +85,29 @@ class LineRuns:
         empty text is one blank line and becomes empty; blank lines always
         stay. Rows that repeat are treated alike, each in its own right.
         """
-        kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-        ids = [c for c in kept if c == "doc_id"]
-        # What is dropped from a text depends on the text alone; the id spreads copies of one text over the tasks.
-        keyed = docs.select(*kept).withColumn("_key", F.sha2(F.concat_ws("\n", *[F.col(c).cast("string") for c in ids], "text"), 256))
+        return set_aside(docs, ["doc_id", "text"], lambda rows: self._without_repeated(rows, min_documents), ("n_lines", "n_dropped"))
+
+    def _without_repeated(self, docs: DataFrame, min_documents: int) -> DataFrame:
+        n_lines = F.size(_lines(F.col("text"))).cast("bigint")
         runs = self.runs()
         if not runs:
-            return docs.select(*kept).withColumns({"n_lines": F.size(_lines(F.col("text"))).cast("bigint"), "n_dropped": F.lit(0).cast("bigint")})
-        frequent = self._read(runs.values()).where(F.col("documents") >= min_documents).select("line")
-        lines = keyed.select("_key", F.posexplode(_hashes(F.col("text"))).alias("at", "line")).where("line is not null")
-        dropped = lines.join(frequent.hint("merge"), "line").groupBy("_key").agg(F.collect_set("at").alias("_dropped"))
-        joined = keyed.join(dropped, "_key", "left").withColumn("_dropped", F.coalesce("_dropped", F.array().cast("array<int>")))
-        left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+            return docs.withColumns({"n_lines": n_lines, "n_dropped": F.lit(0).cast("bigint")})
+        # What is dropped from a text depends on the text alone; the id spreads copies of one text over the tasks.
+        ids = [F.col(c).cast("string") for c in docs.columns if c == "doc_id"]
+        keyed = docs.withColumn("key", F.sha2(F.concat_ws("\n", *ids, "text"), 256))
+        frequent = fs.written(self._read(runs.values()).where(F.col("documents") >= min_documents), "frequent-lines")
+        # A line in many documents is dealt to several tasks, in shares of equal size.
+        share_size = (frequent.agg(F.sum("documents")).first()[0] or 0) / SHARES + 1
+        shares = F.ceil(F.col("documents") / F.lit(share_size)).cast("int")
+        common = frequent.where(shares > 1).select("line", shares.alias("shares"))
+        lines = keyed.select("key", F.posexplode(_hashes(F.col("text"))).alias("at", "line")).where("line is not null")
+        lines = lines.join(F.broadcast(common), "line", "left").withColumn("share", F.pmod(F.hash("key"), F.coalesce("shares", F.lit(1))))
+        wanted = frequent.select("line", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+        dropped = lines.join(wanted.hint("merge"), ["line", "share"]).groupBy("key").agg(F.collect_set("at").alias("dropped"))
+        joined = keyed.join(dropped, "key", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
+        left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
         text = bound(_lines(F.col("text")), lambda lines: F.array_join(F.transform(left(lines), lambda i: F.get(lines, i)), "\n"))
-        found = joined.withColumns({"n_lines": F.size(_lines(F.col("text"))).cast("bigint"), "n_dropped": F.size("_dropped").cast("bigint"), "text": text})
-        return found.select(*kept, "n_lines", "n_dropped")
+        return joined.withColumns({"n_lines": n_lines, "n_dropped": F.size("dropped").cast("bigint"), "text": text})
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = 4) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from newsmart.llm import contamination, fingerprints, licenses, line_dedup, personal_data, sharding
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -163,7 +165,9 @@ def test_repeated_lines(spark, docs_of, scratch):
     held = [{key(line) for line in (t or "").split("\n")} for t in texts]
     often = {k for k in set().union(*held) if k and sum(k in h for h in held) >= 10}
     expected = [[line for line in (t or "").split("\n") if key(line) not in often] for t in texts]
-    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_repeated_lines(docs_of(texts, extra="line at"), 10, batches=5).collect()}
+    found = line_dedup.drop_repeated_lines(docs_of(texts, extra="line key share n_lines"), 10, batches=5).collect()
+    assert all((r.line, r.key, r.share) == ("own",) * 3 for r in found)
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in found}
     assert often and [got[i] for i in range(len(texts))] == [((t or "").count("\n") + 1, (t or "").count("\n") + 1 - len(e), "\n".join(e)) for t, e in zip(texts, expected)]
 
 
@@ -181,7 +185,9 @@ def test_fingerprints(docs_of):
     base = [f"w{draw.randrange(10**6)}" for _ in range(400)]
     near = base[:390] + ["other"] * 10
     texts = [" ".join(base), " ".join(near), " ".join(reversed(base)), " ".join(base), "", None, "x"]
-    f = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(docs_of(texts)).collect()}
+    found = fingerprints.fingerprint(docs_of(texts, extra="row hash n")).collect()
+    assert all((r.row, r.hash, r.n) == ("own",) * 3 for r in found)
+    f = {r.doc_id: r.fingerprint for r in found}
     distance = lambda a, b: ((f[a] ^ f[b]) & (2**64 - 1)).bit_count()
     assert f[0] == f[3] and f[4] == f[5] and distance(0, 1) < 12 < distance(0, 2)
 
@@ -196,6 +202,13 @@ def test_search_finds_all_within_the_radius(spark):
     assert found == {(signed(a), signed(b), (a ^ b).bit_count()) for a in values for b in values if (a ^ b).bit_count() <= 3}
 
 
+def test_near_fingerprints_are_counted(spark):
+    rows = [(0, 7), (1, 7), (2, 6), (3, 0), (4, -1), (5, None), (None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    near = {r.doc_id: r.n_near for r in fingerprints.count_near(docs, F.col("doc_id") != 1, 2).collect()}
+    assert near == {0: 4, 1: None, 2: 5, 3: 2, 4: 1, 5: None, None: None}
+
+
 def test_shards(spark, scratch):
     rows = [(i if i % 3 else 7, f"text {i}" if i % 5 else None, i) for i in range(900)] + [(None, "x", -1)] * 5
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot long").withColumnRenamed("slot", "own")
