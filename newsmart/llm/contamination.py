@@ -24,8 +24,8 @@ from newsmart.session import ship_package
 from newsmart.sources import fs
 
 WINDOW = 13
-# Characters of benchmark text that one pass broadcasts.
-BROADCAST_CHARS = 64_000_000
+# Characters of benchmark text that one pass broadcasts: about 160 MB in every worker.
+BROADCAST_CHARS = 32_000_000
 # The bit table of a set of windows has eight places for each, up to 2**26.
 _FILTER_BITS = 26
 
