@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from newsmart.functions import UNKNOWN_CATEGORY, normalize_tag, utc_date
 from newsmart.operators.dictionary import mapping_active
 from newsmart.operators.components import connected_components
+from newsmart.operators.filters import possible_matches
 from newsmart.sources import fs
 
 
@@ -121,6 +122,7 @@ def story_clusters(news: DataFrame) -> DataFrame:
     memberships = by_url.unionAll(by_title).where("grp.text is not null")
     # Checkpointed, so that adaptive execution can split a hot URL or title in the joins below.
     shared = memberships.groupBy("grp").agg(F.min("news_hash").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    members = connected_components(memberships.join(shared, "grp"), "news_hash", "first").checkpoint()
+    links = possible_matches(memberships, "grp", shared.select("grp")).join(shared, "grp")
+    members = connected_components(links, "news_hash", "first").checkpoint()
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size")).checkpoint()
     return members.join(sizes, "component").select(F.col("node").alias("news_hash"), F.col("component").alias("cluster_id"), "cluster_size")
