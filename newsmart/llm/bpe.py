@@ -24,6 +24,8 @@ from newsmart.session import ship_package
 
 # Words that decide on a cut, and the mean number of words between cuts (a power of two).
 CUT_WORDS, CHUNK_WORDS = 3, 64
+# Text bytes encoded at once: the arrays over them and the new texts of a block take many times that.
+BLOCK_BYTES = 1 << 18
 # Texts whose ids a worker remembers, in each of two generations.
 MEMORY_WORDS, MEMORY_CHUNKS, MEMORY_JOINS = 150_000, 10_000, 20_000
 # One character of each kind that may behave in its own way beside white space.
@@ -128,7 +130,7 @@ def _encoded(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         encoder = Encoder(definition.value)
         for batch in batches:
-            for part in words.blocks(batch, "text"):
+            for part in words.blocks(batch, "text", BLOCK_BYTES):
                 ids = pa.array(encoder.encode(part.column("text")), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=part.schema.names)
         pa.default_memory_pool().release_unused()  # Spark keeps the worker for later stages

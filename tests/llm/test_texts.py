@@ -2,12 +2,14 @@
 
 import random
 import re
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
-from newsmart.llm import contamination, fingerprints, licenses, line_dedup, personal_data, sharding
+from newsmart.llm import bpe, contamination, fingerprints, licenses, line_dedup, personal_data, sharding
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -222,3 +224,20 @@ def test_shards(spark, scratch):
     sharding.write_shards(placed, scratch + "/shards")
     assert spark.read.parquet(scratch + "/shards").count() == len(rows)
     assert sharding.shard(docs.limit(0)).count() == 0
+
+
+def test_token_ids_take_little_text_at_once(monkeypatch):
+    sizes = []
+
+    class Encoder:
+        def __init__(self, definition):
+            pass
+
+        def encode(self, texts):
+            sizes.append(sum(map(len, texts.to_pylist())))
+            return [b""] * len(texts)
+
+    monkeypatch.setattr(bpe, "Encoder", Encoder)
+    batch = pa.record_batch([pa.array(["x" * 1000] * 1000), pa.nulls(1000, pa.binary())], names=["text", "token_ids"])
+    assert sum(map(len, bpe._encoded(SimpleNamespace(value=""))(iter([batch])))) == 1000
+    assert sum(sizes) == 1_000_000 and max(sizes) <= 1 << 18
