@@ -10,7 +10,7 @@ they need to, but none is lost.
 The last scan looks only at occurrences whose fingerprint is frequent. Each is
 compared with the text that its block's first occurrence points to, so that
 phrases which share a fingerprint part again, and only then are phrases written
-out and counted as text.
+out and counted as text, first within each task.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SEPARATORS = BREAKS + b" \t"
 # Fingerprints are counted by their first 32 bits, in buckets by the first 11, and remembered by the first 26 (8 MB).
 COUNT_BITS, BUCKET_BITS, MAP_BITS = 32, 11, 26
 _IN_BUCKET = COUNT_BITS - BUCKET_BITS
+# Different phrases that a task adds up before it sends them.
+PHRASES_AT_ONCE = 400_000
 
 
 class _Block:
@@ -121,9 +123,9 @@ def _frequent(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _written_out(longest: int, shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each phrase of a block with a frequent fingerprint: text, count and smallest document; the empty phrase counts all words."""
+    """Each phrase with a frequent fingerprint: text, count and smallest document; the empty phrase counts all words."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.blocks(batch, "text"):
                 block = _Block(part)
@@ -157,7 +159,29 @@ def _written_out(longest: int, shared) -> Callable[[Iterator[pa.RecordBatch]], I
                 every = np.arange(len(part))
                 yield _phrases(part, every, pa.array([""] * len(part), pa.string()), total, every)
 
-    return run
+    return lambda batches: _added_up(of_blocks(batches))
+
+
+def _added_up(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each phrase of a task, or of as much of it as has ``PHRASES_AT_ONCE`` different ones."""
+    pending: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in found:
+        pending.append(batch)
+        rows += len(batch)
+        if rows > 2 * PHRASES_AT_ONCE:
+            pending = _summed(pending)
+            rows = sum(map(len, pending))
+            if rows > PHRASES_AT_ONCE:
+                yield from pending
+                pending, rows = [], 0
+    if pending:
+        yield from _summed(pending)
+
+
+def _summed(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    groups = pa.Table.from_batches(batches).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum"), ("first_doc", "min")])
+    return groups.select(["lang", "phrase", "n_sum", "first_doc_min"]).rename_columns(["lang", "phrase", "n", "first_doc"]).combine_chunks().to_batches()
 
 
 def _phrases(part: pa.RecordBatch, row: np.ndarray, phrase: pa.Array, n: np.ndarray, document: np.ndarray) -> pa.RecordBatch:
