@@ -35,3 +35,12 @@ def test_groups_linked_with_their_smallest_member_take_no_steps(spark, monkeypat
     links = [(i % 7, 7 + i) for i in range(60)]
     found = components.connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y")
     assert sorted(map(tuple, found.collect())) == _expected(links)
+
+
+def test_steps_end_with_the_first_that_leaves_only_stars(spark, monkeypatch):
+    steps, star = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda *links: steps.append(1) or star(*links))
+    links = [(1, 3), (2, 3), (2, 4), (4, 5)]
+    found = components.connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y")
+    assert sorted(map(tuple, found.collect())) == _expected(links)
+    assert len(steps) == 1
