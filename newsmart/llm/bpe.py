@@ -3,18 +3,20 @@
 A rolling hash over the last few words decides where a text is cut, so equal
 passages give equal chunks wherever they stand. Chunks seen before are taken
 from a bounded memory, others are put together from their words, and only new
-words reach the tokenizer. Where two chunks meet, the words on both sides are
+words reach the tokenizer, many in one text. Where two chunks meet, the words on both sides are
 encoded together; if that differs from what the chunks give, the chunks are
 merged and encoded as one, until the joins agree.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +30,8 @@ CUT_WORDS, CHUNK_WORDS = 3, 64
 BLOCK_BYTES = 1 << 18
 # Texts whose ids a worker remembers, in each of two generations.
 MEMORY_WORDS, MEMORY_CHUNKS, MEMORY_JOINS = 150_000, 10_000, 20_000
+# New words that reach the tokenizer in one text.
+WORDS_AT_ONCE = 1000
 # One character of each kind that may behave in its own way beside white space.
 _KINDS = ["a", "Z", "7", ".", "'", "'s", "-", "\u00e9", "\u0301", "\u00df", "\u044f", "\u8a9e", "\u200b", "\u00a0", "\U0001f600"]
 
@@ -44,8 +48,9 @@ class Memory(dict):
         if len(self) > self.size:
             self.old = dict(self)
             self.clear()
-        unknown = keys - self.keys()
-        again = unknown & self.old.keys()
+        # Not by set operations: those would run over all that is remembered.
+        unknown = {k for k in keys if k not in self}
+        again = {k for k in unknown if k in self.old}
         self.update((k, self.old[k]) for k in again)
         return unknown - again
 
@@ -59,6 +64,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.words, self.chunks, self.joins = Memory(MEMORY_WORDS), Memory(MEMORY_CHUNKS), Memory(MEMORY_JOINS)
         self.by_words = self._white_space_parts_words()
+        self.lengths = self._text_lengths(json.loads(definition)["model"])
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -70,9 +76,45 @@ class Encoder:
         tried = [(a, b, s) for a in _KINDS for b in _KINDS for s in (" ", "\n", "\t", "  ", "\r\n", " \x0b\x0c")]
         return self._encode([f"{s}{a}{s}{b}{s}".encode() for a, b, s in tried]) == [alone[a] + alone[b] for a, b, _ in tried]
 
-    def _learn(self, memory: Memory, keys: set[bytes]) -> None:
-        new = list(memory.missing(keys))
-        memory.update(zip(new, self._encode(new)))
+    def _text_lengths(self, model: dict) -> np.ndarray | None:
+        """Bytes of normalised text behind each id, or None if an id may stand for less than it spells."""
+        if not self.by_words or model["type"] != "BPE" or model.get("unk_token") or model.get("byte_fallback") or model.get("continuing_subword_prefix"):
+            return None
+        if any(self._spelled(chr(c)) != 1 for c in range(128) if c not in words.WHITE_SPACE):
+            return None
+        vocabulary, suffix = self.tokenizer.get_vocab(), model.get("end_of_word_suffix") or ""
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            lengths[i] = len(token.removesuffix(suffix))
+        return lengths
+
+    def _spelled(self, word: str) -> int:
+        """Bytes that ids have to spell; white space beyond ASCII becomes blanks, which they do not."""
+        normalizer = self.tokenizer.normalizer
+        return len((normalizer.normalize_str(word) if normalizer else word).replace(" ", "").encode())
+
+    def _encode_words(self, new: list[bytes]) -> list[bytes]:
+        """Ids of words, encoded in one text and parted where the ids have spelled a word."""
+        if self.lengths is None:
+            return self._encode(new)
+        found = []
+        for low in range(0, len(new), WORDS_AT_ONCE):
+            some = new[low : low + WORDS_AT_ONCE]
+            ids = self._encode([b" ".join(some)])[0]
+            each = self.lengths[np.frombuffer(ids, "<u4")]
+            spelled, wanted = np.cumsum(each), np.cumsum([len(w) if w.isascii() else self._spelled(w.decode()) for w in some])
+            at = np.searchsorted(spelled, wanted)
+            # No id spells more than its text, so if all lengths agree, so does every part.
+            if each.all() and len(spelled) and spelled[-1] == wanted[-1] and (spelled[at] == wanted).all():
+                ends = ((at + 1) * 4).tolist()
+                found += [ids[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+            else:
+                found += self._encode(some)
+        return found
+
+    def _learn_words(self, keys: set[bytes]) -> None:
+        new = list(self.words.missing(keys))
+        self.words.update(zip(new, self._encode_words(new)))
 
     def _learn_chunks(self, chunks: set[bytes]) -> None:
         new = self.chunks.missing(chunks)
@@ -80,7 +122,7 @@ class Encoder:
             self.chunks.update(zip(new, self._encode(list(new))))
             return
         split = {c: c.split() for c in new}
-        self._learn(self.words, set().union(*split.values()))
+        self._learn_words(set().union(*split.values()))
         ids = self.words.__getitem__
         self.chunks.update((c, b"".join(map(ids, w))) for c, w in split.items())
 
@@ -106,7 +148,7 @@ class Encoder:
         new = list(self.joins.missing(joins))
         together = self._encode([b"".join(j) for j in new])
         if self.by_words:
-            self._learn(self.words, {side.strip() for j in new for side in j})
+            self._learn_words({side.strip() for j in new for side in j})
             apart = [self.words[left.strip()] + self.words[right.strip()] for left, right in new]
         else:
             apart = map(bytes.__add__, *(self._encode([j[i] for j in new]) for i in (0, 1)))
@@ -138,15 +180,36 @@ def _encoded(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+class Decoder:
+    """Gives the text that the tokenizer gives for packed ids, special tokens included."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        tokens = [None] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            tokens[i] = token
+        self.tokens = pa.array(tokens, pa.string())
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(x or b"", "<u4") for x in packed.to_pylist()]
+        ids = np.concatenate(rows)
+        # Definitions without a decoder only put blanks between tokens; ids without a token are left to the library.
+        if self.tokenizer.decoder is None and ids.max(initial=0) < len(self.tokens):
+            found = self.tokens.take(pa.array(ids))
+            if not found.null_count:
+                offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), found), " ")
+        return pa.array(self.tokenizer.decode_batch([r.tolist() for r in rows], skip_special_tokens=False), pa.string())
+
+
 def _decoded(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
+        decoder = Decoder(definition.value)
         for batch in batches:
             for part in words.blocks(batch, "token_ids"):
-                ids = [np.frombuffer(x or b"", "<u4").tolist() for x in part.column("token_ids").to_pylist()]
-                texts = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], texts], names=part.schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], decoder.decode(part.column("token_ids"))], names=part.schema.names)
 
     return run
 

@@ -4,10 +4,12 @@ import random
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from newsmart.llm import bpe, contamination, fingerprints, licenses, line_dedup, personal_data, sharding
 
@@ -241,3 +243,30 @@ def test_token_ids_take_little_text_at_once(monkeypatch):
     batch = pa.record_batch([pa.array(["x" * 1000] * 1000), pa.nulls(1000, pa.binary())], names=["text", "token_ids"])
     assert sum(map(len, bpe._encoded(SimpleNamespace(value=""))(iter([batch])))) == 1000
     assert sum(sizes) == 1_000_000 and max(sizes) <= 1 << 18
+
+
+def test_new_words_reach_the_tokenizer_in_few_texts(tokenizer_file, monkeypatch):
+    """Made-up words, among them some that the tokenizer rewrites, parts or spells as a special token."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    encoder, library = bpe.Encoder(definition), Tokenizer.from_str(definition)
+    plain = [f"Word{i}'s({i})" + "éé語"[i % 4 :] for i in range(3000)]
+    odd = ["a\u00a0b", "\u2003", "\u0130x", "<|endoftext|>", "x<|endoftext|>y", "\ufb01", "\u0301", "\U0001f600"]
+    sent, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.append(len(texts)) or encode(texts))
+    for new in (plain, odd, [], [*plain[:50], *odd]):
+        expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(new, add_special_tokens=False)]
+        assert encoder._encode_words([w.encode() for w in new]) == expected
+        if new is plain:
+            assert sum(sent) <= 3
+
+
+def test_decoded_text_is_that_of_the_library(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    rows = [[], [5, 49407, 300], [1, 10_000_000, 2], list(range(2000))]
+    packed = pa.array([None, *(np.array(r, "<u4").tobytes() for r in rows)], pa.binary())
+    expected = Tokenizer.from_str(definition).decode_batch([[], *rows], skip_special_tokens=False)
+    decoder = bpe.Decoder(definition)
+    assert decoder.decode(packed).to_pylist() == expected
+    assert decoder.decode(packed.slice(0, 3)).to_pylist() == expected[:3]
