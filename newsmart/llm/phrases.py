@@ -3,14 +3,15 @@
 A phrase's fingerprint is a polynomial over its bytes, taken from running sums
 so that numpy hashes every phrase of a block in a few passes. Fingerprints are
 counted in rounds (words, then pairs, then longer phrases), because a phrase is
-only as frequent as the rarest phrase inside it. What passed a round is kept as
-a bit map of fixed size: once it fills up, later rounds count more phrases than
-they need to, but none is lost.
+only as frequent as the rarest phrase inside it. What passed a round is kept in
+a Bloom filter of fixed size: once it fills up, later rounds count more phrases
+than they need to, but none is lost.
 
 The last scan looks only at occurrences whose fingerprint is frequent. Each is
 compared with the text that its block's first occurrence points to, so that
 phrases which share a fingerprint part again, and only then are phrases written
-out and counted as text, first within each task.
+out and counted as text, first within each task. There is one task for each core,
+however many parts the table has, since every task sends its own count of a phrase.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ from newsmart.sources import fs
 # No phrase runs over one of these; blanks and tabs only part words.
 BREAKS = bytes([*b".,;:!?", *range(0x0A, 0x0E)])
 SEPARATORS = BREAKS + b" \t"
-# Fingerprints are counted by their first 32 bits, in buckets by the first 11, and remembered by the first 26 (8 MB).
-COUNT_BITS, BUCKET_BITS, MAP_BITS = 32, 11, 26
+# Fingerprints are counted by their first 32 bits, in buckets by the first 11, and remembered in a map of 2**28 bits (32 MB).
+COUNT_BITS, BUCKET_BITS, MAP_BITS = 32, 11, 28
 _IN_BUCKET = COUNT_BITS - BUCKET_BITS
-# Different phrases that a task adds up before it sends them.
+# One bit of the map for each factor stands for a frequent fingerprint.
+_MAP_FACTORS = (1 << BUCKET_BITS, 0x9E3779B1, 0x85EBCA77)
+# Different phrases that a task adds up before it sends the rarer ones.
 PHRASES_AT_ONCE = 400_000
 
 
@@ -65,9 +68,20 @@ class _Block:
         return self.piece[:count] == self.piece[size - 1 :][:count]
 
 
+def _map_bits(places: np.ndarray) -> Iterator[np.ndarray]:
+    """The bits that stand for places of a bucket, within the bucket's own part of the map."""
+    for factor in _MAP_FACTORS:
+        yield places.astype(np.uint32) * np.uint32(factor) >> np.uint32(32 - MAP_BITS + BUCKET_BITS)
+
+
 def _marked(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slot = prints >> np.uint64(64 - MAP_BITS)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    slots = (prints >> np.uint64(64 - COUNT_BITS)).astype(np.uint32)
+    part = slots >> np.uint32(_IN_BUCKET) << np.uint32(MAP_BITS - BUCKET_BITS)
+    marked = np.ones(len(prints), bool)
+    for bit in _map_bits(slots & np.uint32((1 << _IN_BUCKET) - 1)):
+        bit |= part
+        marked &= bits[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1 == 1
+    return marked
 
 
 def _bucketed(sizes: list[int], least: int, shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -103,8 +117,10 @@ def _frequent(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Each bucket's part of the map; rows come sorted by bucket, and a bucket's counts take 16 MB whatever it holds."""
 
     def marks(bucket: int, counts: np.ndarray) -> pa.RecordBatch:
-        bits = np.packbits((counts >= least).reshape(-1, 1 << COUNT_BITS - MAP_BITS).any(axis=1), bitorder="little")
-        return pa.RecordBatch.from_pylist([{"bucket": bucket, "places": bits.tobytes()}], pa.schema([("bucket", pa.int32()), ("places", pa.binary())]))
+        part = np.zeros(1 << MAP_BITS - BUCKET_BITS, bool)
+        for bit in _map_bits(np.flatnonzero(counts >= least)):
+            part[bit] = True
+        return pa.RecordBatch.from_pylist([{"bucket": bucket, "places": np.packbits(part, bitorder="little").tobytes()}], pa.schema([("bucket", pa.int32()), ("places", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counts = None, np.zeros(1 << _IN_BUCKET, np.int64)
@@ -139,9 +155,12 @@ def _written_out(longest: int, shared) -> Callable[[Iterator[pa.RecordBatch]], I
                 place = np.empty(len(part), np.int64)
                 place[order] = np.arange(len(part))
                 of_word = place[block.row]
+                good = np.ones(len(lengths) + 1, bool)
                 for size in range(1, longest + 1):
                     prints = block.fingerprints(size)
-                    at = np.flatnonzero(block.unbroken(size) & _marked(shared.value, prints))
+                    # Both phrases that are one word shorter have to be frequent too.
+                    good = block.unbroken(size) & _marked(shared.value, prints) & good[:-1] & good[1:]
+                    at = np.flatnonzero(good)
                     _, first, group, counts = np.unique(prints[at], return_index=True, return_inverse=True, return_counts=True)
                     same = block.lang[block.row[at]] == block.lang[block.row[at[first][group]]]
                     for i in range(size):
@@ -163,7 +182,7 @@ def _written_out(longest: int, shared) -> Callable[[Iterator[pa.RecordBatch]], I
 
 
 def _added_up(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each phrase of a task, or of as much of it as has ``PHRASES_AT_ONCE`` different ones."""
+    """One row for each phrase of a task; with more than ``PHRASES_AT_ONCE`` different ones, the rarer half goes out early."""
     pending: list[pa.RecordBatch] = []
     rows = 0
     for batch in found:
@@ -173,8 +192,11 @@ def _added_up(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = _summed(pending)
             rows = sum(map(len, pending))
             if rows > PHRASES_AT_ONCE:
-                yield from pending
-                pending, rows = [], 0
+                held = pa.Table.from_batches(pending)
+                order = pc.sort_indices(held, [("n", "ascending")])
+                yield from held.take(order[: rows // 2]).to_batches()
+                pending = held.take(order[rows // 2 :]).to_batches()
+                rows -= rows // 2
     if pending:
         yield from _summed(pending)
 
@@ -221,7 +243,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
         if sizes and max(sizes) <= max_words:
             bits = _round(rows, sizes, min_count, bits)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(_written_out(max_words, spark.sparkContext.broadcast(bits)), f"lang string, phrase string, n bigint, first_doc {kind}")
+    found = rows.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_written_out(max_words, spark.sparkContext.broadcast(bits)), f"lang string, phrase string, n bigint, first_doc {kind}")
     counted = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.min("first_doc").alias("first_doc"))
     return counted.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
 
